@@ -123,6 +123,21 @@ def build_product_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     return tables
 
 
+_SHARED: dict[tuple, ProductTables] = {}
+
+
+def shared_product_tables(spark: SparkSession, data_dir: str, basis: Basis = DEFAULT_BASIS) -> ProductTables:
+    """The product tables for ``data_dir``, built once per session and then reused.
+
+    The product table depends only on the rate tables, the supplied premiums and the
+    basis, so every monthly job of a session reads the same published tables.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), basis)
+    if key not in _SHARED:
+        _SHARED[key] = build_product_tables(spark, data_dir, basis=basis)
+    return _SHARED[key]
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------
