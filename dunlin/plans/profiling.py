@@ -102,3 +102,54 @@ def target_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelling features and the label."""
     return pr.feature_label_split(pr.encode_categories(_leads(spark, data_dir)))
+
+
+def response_model_job(spark: SparkSession, data_dir: str, model_dir: str | None = None, seed: int = 7) -> DataFrame:
+    """Train a response classifier on leads with id mod 5 != 0 and score the held-out
+    leads (id mod 5 = 0) by their chance of buying; the fitted model is saved."""
+    from dunlin.operators.modeling import score_holdout
+
+    model_dir = model_dir or run_dir(spark, "response_model")
+    leads = _leads(spark, data_dir)
+    feats = pr.feature_label_split(pr.encode_categories(leads), drop=("driving_license", "region_code",
+                                                                      "policy_sales_channel", "gender", "vintage"))
+    return score_holdout(feats, model_dir, seed)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+GROUPED_MEAN_SQL = """
+SELECT vehicle_age, vehicle_damage, count(response) AS n, avg(response::DOUBLE) AS mean_response
+FROM cross_sell_leads GROUP BY vehicle_age, vehicle_damage
+"""
+
+GROUPED_MEDIAN_SQL = """
+SELECT response, count(annual_premium) FILTER (WHERE NOT isnan(annual_premium)) AS n,
+       quantile_cont(annual_premium, 0.5) FILTER (WHERE NOT isnan(annual_premium)) AS median_premium
+FROM cross_sell_leads GROUP BY response
+"""
+
+VALUE_COUNTS_SQL = """
+WITH long AS (
+  SELECT 'gender' AS column_name, gender AS value FROM cross_sell_leads
+  UNION ALL SELECT 'vehicle_age', vehicle_age FROM cross_sell_leads
+  UNION ALL SELECT 'vehicle_damage', vehicle_damage FROM cross_sell_leads
+  UNION ALL SELECT 'driving_license', driving_license::VARCHAR FROM cross_sell_leads
+  UNION ALL SELECT 'previously_insured', previously_insured::VARCHAR FROM cross_sell_leads
+  UNION ALL SELECT 'response', response::VARCHAR FROM cross_sell_leads
+), c AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, n, n::DOUBLE / sum(n) OVER (PARTITION BY column_name) AS share,
+       row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)::INTEGER AS rank
+FROM c
+"""
+
+CATEGORICAL_PROFILE_SQL = """
+WITH long AS (
+  SELECT 'gender' AS column_name, gender AS value FROM cross_sell_leads
+  UNION ALL SELECT 'vehicle_age', vehicle_age FROM cross_sell_leads
+  UNION ALL SELECT 'vehicle_damage', vehicle_damage FROM cross_sell_leads
+), c AS (SELECT column_name, value, count(*) AS cnt FROM long WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY cnt DESC, value) AS rk FROM c)
+SELECT column_name, sum(cnt)::BIGINT AS n, count(*)::BIGINT AS n_distinct,
+       max(value) FILTER (WHERE rk = 1) AS top, max(cnt) FILTER (WHERE rk = 1)::BIGINT AS freq
+FROM r GROUP BY column_name
+"""

@@ -27,3 +27,11 @@ def id_card_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim totals per client written in Chinese financial numerals."""
     return q.amount_statements(read_table(spark, data_dir, "claims"), ["user_id"], "claim_mnt")
+
+
+# Reference SQL (DuckDB) of the re-keying report, used by the tests.
+CLIENT_REKEY_COLLISIONS_SQL = """
+SELECT md5(coalesce(name, '')) || '_' || coalesce(birthday, '') || '_' || coalesce(phone, '') AS row_key,
+       count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+FROM policy_holders GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
+"""

@@ -1,0 +1,51 @@
+"""Per-device first-visit state for the new-visitor flag repair.
+
+Each device id keeps one date (epoch days in the log's zone) in Spark's state store.
+Within a micro-batch the rows of one device are gathered from all their Arrow chunks
+and sorted by arrival ``seq`` before the state is applied, because the chunks carry no
+order of their own.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Iterator
+
+import pandas as pd
+
+STATE_SCHEMA = "anchor_day int, written_ms long"
+
+
+def repair_flags(ttl_ms: int | None = None):
+    """The state function for ``applyInPandasWithState``.
+
+    Without state: is_new '1' stores the message's day and stays '1'; any other value
+    stores the day before and stays.  With state: '1' becomes '0' when the day differs
+    from the stored one.  With ``ttl_ms``, state older than that (by processing time,
+    counted from when it was written, not when it was read) is treated as absent.
+    """
+
+    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        now = int(time.time() * 1000)
+        anchor = None
+        written = None
+        if state.exists:
+            anchor, written = state.get
+            if ttl_ms is not None and now - written > ttl_ms:
+                anchor = None
+        out = []
+        for day, flag in zip(pdf["day"].tolist(), pdf["is_new_raw"].tolist()):
+            if anchor is None:
+                anchor = day if flag == "1" else day - 1
+                written = now
+                out.append(flag)
+            elif flag == "1" and day != anchor:
+                out.append("0")
+            else:
+                out.append(flag)
+        state.update((int(anchor), int(written if written is not None else now)))
+        result = pdf.drop(columns=["day"]).assign(is_new=out)
+        yield result
+
+    return fn
