@@ -162,7 +162,7 @@ def decrement_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def life_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored life table: lives, deaths and illness claims by cell and year."""
-    t = build_product_tables(spark, data_dir, with_values=False)
+    t = shared_product_tables(spark, data_dir)
     return t.life.select(*KEY, "age", "qx", "qx_d", "qx_ci", "lx", "lx_d", "dx_d", "dx_ci")
 
 
@@ -174,27 +174,27 @@ _FACTOR_SPEC = ("sex string, ppp int, age_buy int, policy_year int, age int, ppp
 
 def pricing_factors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pricing factor table."""
-    t = build_product_tables(spark, data_dir, with_values=False)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(t.factors, _FACTOR_SPEC)
 
 
 def premium_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine present-value components of the gross premium per cell."""
-    t = build_product_tables(spark, data_dir, with_values=False)
+    t = shared_product_tables(spark, data_dir)
     return act.premium_components(t.factors, DEFAULT_BASIS.pricing_rate).select(
         *CELL, "t11", "v11", "w11", "q11", "s11", "x11", "y11", "t9", "v9")
 
 
 def gross_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the product end to end from the rate tables: one premium per cell."""
-    t = build_product_tables(spark, data_dir, with_values=False)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(t.premium, "sex string, ppp int, age_buy int, bpp int, sa double, "
                              "interest_rate double, prem double")
 
 
 def cash_value_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor rows plus an empty year-0 row per cell."""
-    t = build_product_tables(spark, data_dir, with_values=False)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(act.cash_value_base(t.factors),
                   "sex string, ppp int, age_buy int, bpp int, policy_year int, age int, ppp_flag int, "
                   "lx double, lx_d double, dx_d double, dx_ci double, expense double, db1 double, "
@@ -203,13 +203,13 @@ def cash_value_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_value_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium on the cash-value rate for each cell, given the supplied gross premium."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(t.cv_premium, "sex string, ppp int, age_buy int, prem decimal(14,6), prem_cv double")
 
 
 def cash_value_premium_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells whose computed cash-value premium differs from the supplied one by over 0.3%."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     supplied = read_table(spark, data_dir, "supplied_premiums").select(
         "sex", F.col("ppp").cast("int").alias("ppp"), F.col("age_buy").cast("int").alias("age_buy"), "prem_cv")
     return act.tolerance_reconcile(t.cv_premium, supplied, CELL, "prem_cv", "prem_cv", 0.003)
@@ -217,32 +217,32 @@ def cash_value_premium_check_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def cash_value_present_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net premium and benefit present values on the cash-value basis."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return t.cv_pvs.select(*KEY, "np_", "pvnp", "pvdb1", "pvdb2", "pvdb3", "pvdb4", "pvdb5")
 
 
 def cash_value_schedule_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cash-value table, year 0 included."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(t.cv_schedule, "sex string, ppp int, age_buy int, policy_year int, pvr double, rt double, "
                                  "np double, sur_ben double, cv_1a double, cv_1b double, cv_2 double")
 
 
 def reserve_present_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benefits in money and their present values on the reserve basis."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return t.rsv_pvs.select(*KEY, "b1", "b2", "b3", "b4", "b5", "pvdb1", "pvdb2", "pvdb3", "pvdb4", "pvdb5")
 
 
 def modified_net_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, first-year and renewal modified net premiums on the reserve basis."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return t.mnp.select(*KEY, "prem_rsv", "alpha", "beta", "np_", "pvnp")
 
 
 def reserve_schedule_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reserve table."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(t.rsv_schedule, "sex string, ppp int, age_buy int, policy_year int, rsv1 double, "
                                   "rsv2 double, rsv1_re double, rsv2_re double")
 
@@ -254,14 +254,14 @@ _PRODUCT_SPEC = ("sex string, ppp int, age_buy int, policy_year int, bpp int, sa
 
 def product_actuarial_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published product table: cash values, survival benefit and reserves by year."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(t.product, _PRODUCT_SPEC)
 
 
 def cell_schedule_job(spark: SparkSession, data_dir: str, sex: str = "M", ppp: int = 20,
                       age_buy: int = 25, n: int = 100) -> DataFrame:
     """One cell's yearly schedule, in year order."""
-    t = build_product_tables(spark, data_dir)
+    t = shared_product_tables(spark, data_dir)
     return select_typed(act.cell_schedule(t.product, sex, ppp, age_buy, n),
                   "policy_year int, cv_1a double, cv_1b double, sur_ben double, rsv1_re decimal(17,0), "
                   "rsv2_re double")
