@@ -265,3 +265,55 @@ def cell_schedule_job(spark: SparkSession, data_dir: str, sex: str = "M", ppp: i
     return select_typed(act.cell_schedule(t.product, sex, ppp, age_buy, n),
                   "policy_year int, cv_1a double, cv_1b double, sur_ben double, rsv1_re decimal(17,0), "
                   "rsv2_re double")
+
+
+def _reference_sql(final: str) -> str:
+    import os
+    with open(os.path.join(os.path.dirname(__file__), "pricing_reference.sql"), encoding="utf-8") as fh:
+        return fh.read() + "\n" + final
+
+
+# Reference SQL (DuckDB) of the pricing chain, used by the tests.
+DECREMENT_RATES_SQL = _reference_sql(
+    "SELECT sex, ppp, age_buy, policy_year, age, qx, kx, qx_ci, qx_d FROM decrements")
+LIFE_TABLE_SQL = _reference_sql(
+    "SELECT sex, ppp, age_buy, policy_year, age, qx, qx_d, qx_ci, lx, lx_d, dx_d, dx_ci FROM life")
+PRICING_FACTORS_SQL = _reference_sql(
+    "SELECT sex, ppp, age_buy, policy_year, age, ppp_flag, lx::DOUBLE AS lx, lx_d::DOUBLE AS lx_d, "
+    "dx_d::DOUBLE AS dx_d, dx_ci::DOUBLE AS dx_ci, cx, cx_, dx, ci_cx, ci_cx_, dx_d_, expense, db1, db2_factor, "
+    "db2, db3, db4, db5 FROM factors")
+PREMIUM_COMPONENTS_SQL = _reference_sql(
+    "SELECT sex, ppp, age_buy, t11, v11, w11, q11, s11, x11, y11, t9, t9 AS v9 FROM components")
+GROSS_PREMIUM_SQL = _reference_sql(
+    "SELECT sex, ppp, age_buy, (106 - age_buy)::INTEGER AS bpp, 10000.0 AS sa, 0.035 AS interest_rate, "
+    "10000.0 * (t11 + v11 + w11) / nullif(q11 - t9 - t9 - s11 - x11 - y11, 0) AS prem FROM components")
+
+
+def _valuation_sql(final: str) -> str:
+    import os
+    with open(os.path.join(os.path.dirname(__file__), "valuation_reference.sql"), encoding="utf-8") as fh:
+        return _reference_sql(fh.read() + "\n" + final)
+
+
+CASH_VALUE_PREMIUM_SQL = _valuation_sql("SELECT sex, ppp, age_buy, prem, prem_cv FROM cvprem")
+CASH_VALUE_PRESENT_VALUES_SQL = _valuation_sql(
+    "SELECT sex, ppp, age_buy, policy_year, np_, pvnp, pvdb1, pvdb2, pvdb3, pvdb4, pvdb5 FROM pv")
+CASH_VALUE_SCHEDULE_SQL = _valuation_sql(
+    "SELECT sex, ppp, age_buy, policy_year, pvr, rt, np, sur_ben, cv_1a, cv_1b, cv_2 FROM cvsched")
+RESERVE_PRESENT_VALUES_SQL = _valuation_sql(
+    "SELECT sex, ppp, age_buy, policy_year, b1, b2, b3, b4, b5, pvdb1, pvdb2, pvdb3, pvdb4, pvdb5 FROM rpv")
+MODIFIED_NET_PREMIUM_SQL = _valuation_sql(
+    "SELECT sex, ppp, age_buy, policy_year, prem_rsv, alpha, beta, np_r AS np_, pvnp_r AS pvnp FROM mnp")
+RESERVE_SCHEDULE_SQL = _valuation_sql(
+    "SELECT sex, ppp, age_buy, policy_year, rsv1, rsv2, rsv1_re, rsv2_re FROM rsched")
+PRODUCT_ACTUARIAL_TABLE_SQL = _valuation_sql(
+    "SELECT sex, ppp, age_buy, policy_year, (106 - age_buy)::INTEGER AS bpp, 10000.0 AS sa, cv_1a, cv_1b, sur_ben, np, "
+    "coalesce(rsv2_re, 0.0) AS rsv2_re, round(rsv1_re)::DECIMAL(17,0) AS rsv1_re, round(np_r)::DECIMAL(12,0) AS np_ "
+    "FROM rsched")
+CASH_VALUE_BASE_SQL = _valuation_sql(
+    "SELECT sex, ppp, age_buy, bpp, policy_year, age, ppp_flag, lx, lx_d, dx_d, dx_ci, expense, db1, db2_factor, db3, "
+    "db4 FROM cvbase")
+CELL_SCHEDULE_SQL = _valuation_sql(
+    "SELECT policy_year, cv_1a, cv_1b, sur_ben, round(rsv1_re)::DECIMAL(17,0) AS rsv1_re, "
+    "coalesce(rsv2_re, 0.0) AS rsv2_re FROM rsched WHERE sex = 'M' AND ppp = 20 AND age_buy = 25 "
+    "ORDER BY policy_year LIMIT 100")

@@ -1,13 +1,51 @@
-"""Collected reference SQL of the jobs (DuckDB dialect, tables as views by name)."""
+"""The reference SQL of the jobs (DuckDB dialect, input tables as views by name), keyed by
+job name, with the tables each reads."""
 
 from __future__ import annotations
 
-from dunlin.plans import profiling, quality
+from dunlin.plans import pricing, profiling, quality
+
+RATES = ["mortality_rates", "illness_rates", "expense_loadings"]
+PRODUCT = RATES + ["supplied_premiums"]
 
 ORACLES = {
+    "decrement_rates": pricing.DECREMENT_RATES_SQL,
+    "life_table": pricing.LIFE_TABLE_SQL,
+    "pricing_factors": pricing.PRICING_FACTORS_SQL,
+    "premium_components": pricing.PREMIUM_COMPONENTS_SQL,
+    "gross_premium": pricing.GROSS_PREMIUM_SQL,
+    "cash_value_base": pricing.CASH_VALUE_BASE_SQL,
+    "cash_value_premium": pricing.CASH_VALUE_PREMIUM_SQL,
+    "cash_value_present_values": pricing.CASH_VALUE_PRESENT_VALUES_SQL,
+    "cash_value_schedule": pricing.CASH_VALUE_SCHEDULE_SQL,
+    "reserve_present_values": pricing.RESERVE_PRESENT_VALUES_SQL,
+    "modified_net_premium": pricing.MODIFIED_NET_PREMIUM_SQL,
+    "reserve_schedule": pricing.RESERVE_SCHEDULE_SQL,
+    "product_actuarial_table": pricing.PRODUCT_ACTUARIAL_TABLE_SQL,
+    "cell_schedule": pricing.CELL_SCHEDULE_SQL,
     "grouped_mean": profiling.GROUPED_MEAN_SQL,
     "grouped_median": profiling.GROUPED_MEDIAN_SQL,
     "value_counts": profiling.VALUE_COUNTS_SQL,
     "categorical_profile": profiling.CATEGORICAL_PROFILE_SQL,
     "client_rekey_collisions": quality.CLIENT_REKEY_COLLISIONS_SQL,
 }
+
+TABLES = {name: PRODUCT for name in ORACLES}
+TABLES.update({"grouped_mean": ["cross_sell_leads"], "grouped_median": ["cross_sell_leads"],
+               "value_counts": ["cross_sell_leads"], "categorical_profile": ["cross_sell_leads"],
+               "client_rekey_collisions": ["policy_holders"]})
+
+JOBS = {
+    "decrement_rates": pricing.decrement_rates_job, "life_table": pricing.life_table_job,
+    "pricing_factors": pricing.pricing_factors_job, "premium_components": pricing.premium_components_job,
+    "gross_premium": pricing.gross_premium_job, "cash_value_base": pricing.cash_value_base_job,
+    "cash_value_premium": pricing.cash_value_premium_job,
+    "cash_value_present_values": pricing.cash_value_present_values_job,
+    "cash_value_schedule": pricing.cash_value_schedule_job,
+    "reserve_present_values": pricing.reserve_present_values_job,
+    "modified_net_premium": pricing.modified_net_premium_job, "reserve_schedule": pricing.reserve_schedule_job,
+    "product_actuarial_table": pricing.product_actuarial_table_job, "cell_schedule": pricing.cell_schedule_job,
+    "grouped_mean": profiling.grouped_mean_job, "grouped_median": profiling.grouped_median_job,
+    "value_counts": profiling.value_counts_job, "categorical_profile": profiling.categorical_profile_job,
+    "client_rekey_collisions": quality.client_rekey_job,
+}

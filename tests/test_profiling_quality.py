@@ -1,4 +1,3 @@
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,27 +47,3 @@ def test_crosstab_fills_missing_pairs(spark):
     assert out[("y", "1")] == (0, 0.0) and out[("x", "0")] == (1, 0.5)
 
 
-def _duck(data_dir, sql, tables):
-    con = duckdb.connect()
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.sql(sql).fetchall()
-
-
-def _norm(rows):
-    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
-
-
-@pytest.mark.parametrize("job,sql,tables", [
-    (profiling.grouped_mean_job, profiling.GROUPED_MEAN_SQL, ["cross_sell_leads"]),
-    (profiling.grouped_median_job, profiling.GROUPED_MEDIAN_SQL, ["cross_sell_leads"]),
-    (profiling.value_counts_job, profiling.VALUE_COUNTS_SQL, ["cross_sell_leads"]),
-    (profiling.categorical_profile_job, profiling.CATEGORICAL_PROFILE_SQL, ["cross_sell_leads"]),
-    (quality.client_rekey_job, quality.CLIENT_REKEY_COLLISIONS_SQL, ["policy_holders"]),
-])
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_jobs_match_reference_sql(spark, data_root, job, sql, tables, folder):
-    d = f"{data_root}/{folder}"
-    got = _norm(tuple(r) for r in job(spark, d).collect())
-    want = _norm(_duck(d, sql, tables))
-    assert got == want
