@@ -2,9 +2,11 @@
 
 ``from_json`` and ``try_parse_json`` accept text with junk after the closing brace, so
 they cannot tell a clean message from a damaged one on their own.  ``is_json_object``
-adds two wrapped parses: inside ``[ ... ]`` the text must be exactly one array element,
-and inside ``{"k": ... }`` it must be exactly one value.  Any trailing character breaks
-at least one of the two wrappers.
+uses two wrapped parses instead: inside ``[ ... ]`` the text must be exactly one array
+element, and inside ``{"k": ... }`` it must be exactly one value.  Any trailing
+character breaks at least one of the two wrappers (after the value the first wrapper
+accepts only ``]`` or ``,``, the second only ``}`` or ``,"key":``), and a text that
+starts with ``{`` and is exactly one value is exactly one object.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(col: Column) -> Column:
     """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_json_object(text: Column) -> Column:
@@ -24,7 +29,7 @@ def is_json_object(text: Column) -> Column:
     Arrays, scalars, truncated text, empty text and text with anything after the closing
     brace are not objects.  NULL text gives False.
     """
-    one_object = F.json_object_keys(text).isNotNull()
+    one_object = text.startswith("{")
     one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     one_value = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
     return F.coalesce(one_object & one_element & one_value, F.lit(False))

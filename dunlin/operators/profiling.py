@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from dunlin.operators.quantiles import quantile_table
+
 LEAD_NUMERIC = ["id", "age", "driving_license", "region_code", "previously_insured", "annual_premium",
                 "policy_sales_channel", "vintage", "response"]
 LEAD_TEXT = ["gender", "vehicle_age", "vehicle_damage"]
@@ -40,19 +42,22 @@ def _long(rows: list[Column]) -> Column:
 
 def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample standard deviation, min, quartiles (linear interpolation) and
-    max of each column over its non-NULL, non-NaN values."""
+    max of each column over its non-NULL, non-NaN values.  Moments come from one
+    aggregate pass; the quartiles are exact and computed without gathering a column."""
     aggs = []
     for c in cols:
         v = F.when(_present(df, c), F.col(c).cast("double"))
         aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
-                 F.min(v).alias(f"{c}__min"), F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-                 F.max(v).alias(f"{c}__max")]
+                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n"), F.col(f"{c}__mean").alias("mean"),
                      F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
-                     F.col(f"{c}__q")[0].alias("p25"), F.col(f"{c}__q")[1].alias("p50"),
-                     F.col(f"{c}__q")[2].alias("p75"), F.col(f"{c}__max").alias("max")) for c in cols]
-    return one.select(_long(rows))
+                     F.col(f"{c}__max").alias("max")) for c in cols]
+    moments = one.select(_long(rows))
+    q = quantile_table(df, cols, [0.25, 0.5, 0.75]).select("column_name", "q")
+    out = moments.join(q, "column_name", "left")
+    return out.select("column_name", "n", "mean", "std", "min", F.col("q")[0].alias("p25"),
+                      F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
@@ -145,9 +150,14 @@ def class_share_ranking(df: DataFrame, group: str = "age", label: str = "respons
 
 
 def grouped_median(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count)."""
+    """Exact median per group (mean of the two middle values for an even count), computed
+    without gathering a group's values in one place; groups without values get n = 0."""
     v = F.when(_present(df, col), F.col(col).cast("double"))
-    return df.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile(v, 0.5).alias(f"median_{col}"))
+    counts = df.groupBy(*keys).agg(F.count(v).alias("n"))
+    med = quantile_table(df.select(*keys, col), [col], [0.5], keys).select(
+        *keys, F.col("q")[0].alias(f"median_{col}"))
+    return counts.join(med, [counts[k].eqNullSafe(med[k]) for k in keys], "left").select(
+        *[counts[k] for k in keys], "n", f"median_{col}")
 
 
 def grouped_mean(df: DataFrame, keys: list[str], col: str) -> DataFrame:
@@ -156,11 +166,11 @@ def grouped_mean(df: DataFrame, keys: list[str], col: str) -> DataFrame:
 
 
 def quartiles(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None, float | None]]:
-    """Exact q1, median and q3 of each column in one pass; a handful of numbers per column
-    come back to the driver."""
-    row = df.agg(*[F.percentile(F.when(_present(df, c), F.col(c).cast("double")), [0.25, 0.5, 0.75]).alias(c)
-                   for c in cols]).first()
-    return {c: tuple(row[c]) if row[c] is not None else (None, None, None) for c in cols}
+    """Exact q1, median and q3 of each column; a handful of numbers per column come back
+    to the driver."""
+    rows = quantile_table(df, cols, [0.25, 0.5, 0.75]).collect()
+    got = {r.column_name: tuple(r.q) for r in rows}
+    return {c: got.get(c, (None, None, None)) for c in cols}
 
 
 def boxplot_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
@@ -226,30 +236,31 @@ def encode_categories(df: DataFrame, mappings: dict[str, dict[str, int]] = CATEG
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over the rows where both are present.
 
-    Built from ``covar_samp`` and pairwise ``stddev_samp`` in a single aggregate, so a
-    constant column or fewer than two rows gives NULL instead of an error.
+    Each row is unpivoted into one narrow ``(a, b, x, y)`` row per unordered pair, and a
+    grouped aggregate by pair (partial on the map side, so the shuffle carries one row
+    per pair per task) computes ``covar_samp / (stddev_samp * stddev_samp)``.  A constant
+    column or fewer than two rows gives NULL instead of an error.
     """
-    aggs, rows = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x = F.col(a).cast("double")
-            y = F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-            xa, yb = F.when(both, x), F.when(both, y)
-            key = f"{a}__{b}"
-            aggs += [F.count(xa).alias(f"{key}__n"),
-                     F.try_divide(F.covar_samp(xa, yb), F.stddev_samp(xa) * F.stddev_samp(yb)).alias(f"{key}__r")]
-    one = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            key = f"{a}__{b}"
-            r = F.when(F.col(f"{key}__n") >= 2, F.col(f"{key}__r"))
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"{key}__n").alias("n"),
-                                 r.alias("corr")))
-            if a != b:
-                rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                     F.col(f"{key}__n").alias("n"), r.alias("corr")))
-    return one.select(_long(rows))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    rows = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                                        F.col(b).cast("double").alias("y")) for a, b in pairs]))
+    long = df.select(rows.alias("p")).select("p.*")
+    long = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    g = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("r"))
+    both = F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
+                   F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b")))
+    out = g.select(F.explode(F.when(F.col("a") == F.col("b"), F.slice(both, 1, 1)).otherwise(both)).alias("k"),
+                   "n", F.when(F.col("n") >= 2, F.col("r")).alias("corr"))
+    names = df.sparkSession.createDataFrame(pairs, "a string, b string")
+    present = out.select("k.col_a", "k.col_b", "n", "corr")
+    # Pairs with no row where both are present still get a row (n = 0, NULL corr).
+    keys = names.select(F.explode(F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
+                                          F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b")))).alias("k"))
+    keys = keys.select("k.*").distinct()
+    return keys.join(present, ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "corr")
 
 
 def target_correlation_ranking(corr: DataFrame, target: str) -> DataFrame:

@@ -26,26 +26,23 @@ def repair_flags(ttl_ms: int | None = None):
     """
 
     def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        parts = list(chunks)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        pdf = pdf.sort_values("seq", kind="stable")
         now = int(time.time() * 1000)
-        anchor = None
-        written = None
+        anchor = written = None
         if state.exists:
             anchor, written = state.get
             if ttl_ms is not None and now - written > ttl_ms:
                 anchor = None
-        out = []
-        for day, flag in zip(pdf["day"].tolist(), pdf["is_new_raw"].tolist()):
-            if anchor is None:
-                anchor = day if flag == "1" else day - 1
-                written = now
-                out.append(flag)
-            elif flag == "1" and day != anchor:
-                out.append("0")
-            else:
-                out.append(flag)
-        state.update((int(anchor), int(written if written is not None else now)))
-        result = pdf.drop(columns=["day"]).assign(is_new=out)
-        yield result
+        flags = pdf["is_new_raw"]
+        if anchor is None:
+            first_day, first_flag = int(pdf["day"].iloc[0]), flags.iloc[0]
+            anchor = first_day if first_flag == "1" else first_day - 1
+            written = now
+        is_one = flags == "1"
+        repaired = flags.where(~is_one | (pdf["day"] == anchor), "0")
+        state.update((int(anchor), int(written)))
+        yield pdf.drop(columns=["day"]).assign(is_new=repaired)
 
     return fn
