@@ -151,3 +151,44 @@ claim_incidence_job = kpi_job("claim_incidence")
 new_business_margin_job = kpi_job("new_business_margin")
 high_net_worth_share_job = kpi_job("high_net_worth_share")
 regional_summary_job = kpi_job("regional_summary")
+
+
+def _portfolio_sql(final: str, month: str = DEFAULT_MONTH) -> str:
+    import os
+
+    from dunlin.plans.pricing import _valuation_sql
+    with open(os.path.join(os.path.dirname(__file__), "portfolio_reference.sql"), encoding="utf-8") as fh:
+        return _valuation_sql(fh.read().replace("{month}", month) + "\n" + final.replace("{month}", month))
+
+
+# Reference SQL (DuckDB) of the monthly jobs for the default report month, used by the tests.
+POLICY_VALUATION_MONTH_SQL = _portfolio_sql(
+    "SELECT pol_no, user_id, sex, age_buy, ppp, policy_year, buy_datetime, insur_code, insur_name, direction, "
+    "cv_1a, cv_1b, sur_ben, np, rsv1_re, rsv2_re, np_, prem_std, prem_thismonth, month FROM this_month")
+PREMIUM_GROWTH_SQL = _portfolio_sql(
+    "SELECT '{month}' AS month, "
+    "sum(prem_thismonth) FILTER (WHERE month = '{month}')::DECIMAL(24,6) AS prem_this, "
+    "sum(prem_thismonth) FILTER (WHERE month <> '{month}')::DECIMAL(24,6) AS prem_last, "
+    "(sum(prem_thismonth) FILTER (WHERE month = '{month}') - sum(prem_thismonth) FILTER (WHERE month <> '{month}'))"
+    "::DOUBLE / nullif(sum(prem_thismonth) FILTER (WHERE month <> '{month}'), 0)::DOUBLE AS growth FROM valuation")
+FIRST_YEAR_PREMIUM_SHARE_SQL = _portfolio_sql(
+    "SELECT '{month}' AS month, sum(prem_std)::DECIMAL(24,6) AS first_prem, sum(prem_std * k)::DECIMAL(24,6) AS "
+    "total_prem, sum(prem_std)::DOUBLE / nullif(sum(prem_std * k), 0)::DOUBLE AS share FROM paid")
+NEW_BUSINESS_AVG_PREMIUM_SQL = _portfolio_sql(
+    "SELECT insur_code, insur_name, count(*) AS n_policies, sum(p)::DOUBLE / count(*) AS prem_per_pol "
+    "FROM new_business GROUP BY insur_code, insur_name")
+CLAIM_INCIDENCE_SQL = _portfolio_sql(
+    "SELECT insur_code, insur_name, age, sg_cnt, sc_cnt, sum(cnt) OVER (PARTITION BY insur_code, insur_name) "
+    "AS all_cnt, sg_cnt::DOUBLE / nullif(sum(cnt) OVER (PARTITION BY insur_code, insur_name), 0) AS sg_rate, "
+    "sc_cnt::DOUBLE / nullif(sum(cnt) OVER (PARTITION BY insur_code, insur_name), 0) AS sc_rate FROM incidence")
+NEW_BUSINESS_MARGIN_SQL = _portfolio_sql(
+    "SELECT t.insur_code, t.insur_name, sum(t.prem_std * s.nbev)::DOUBLE / nullif(sum(t.prem_std), 0)::DOUBLE AS nbev "
+    "FROM this_month t JOIN supplied_premiums s ON s.sex = t.sex AND s.ppp = t.ppp AND s.age_buy = t.age_buy "
+    "GROUP BY t.insur_code, t.insur_name")
+HIGH_NET_WORTH_SHARE_SQL = _portfolio_sql(
+    "SELECT '{month}' AS month, count(*) AS n_rows, count(*) FILTER (WHERE h.income >= 10000000) AS n_high, "
+    "count(*) FILTER (WHERE h.income >= 10000000)::DOUBLE / nullif(count(*), 0) AS high_net_rate "
+    "FROM this_month t JOIN policy_holders h ON h.user_id = t.user_id")
+REGIONAL_SUMMARY_SQL = _portfolio_sql(
+    "SELECT direction, count(*) AS sum_users, sum(prem_thismonth)::DECIMAL(24,6) AS sum_prem, sum(cv_1b) AS sum_cv_1b, "
+    "sum(sur_ben) AS sum_sur_ben, sum(rsv2_re) AS sum_rsv2_re FROM this_month GROUP BY direction")

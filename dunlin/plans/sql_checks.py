@@ -3,10 +3,21 @@ job name, with the tables each reads."""
 
 from __future__ import annotations
 
-from dunlin.plans import pricing, profiling, quality
+from dunlin.plans import portfolio, pricing, profiling, quality
 
 RATES = ["mortality_rates", "illness_rates", "expense_loadings"]
 PRODUCT = RATES + ["supplied_premiums"]
+PORTFOLIO = PRODUCT + ["policy_holders", "policies", "claims"]
+MONTHLY = {
+    "policy_valuation_month": (portfolio.POLICY_VALUATION_MONTH_SQL, portfolio.valuation_month_job),
+    "premium_growth": (portfolio.PREMIUM_GROWTH_SQL, portfolio.premium_growth_job),
+    "first_year_premium_share": (portfolio.FIRST_YEAR_PREMIUM_SHARE_SQL, portfolio.first_year_premium_share_job),
+    "new_business_avg_premium": (portfolio.NEW_BUSINESS_AVG_PREMIUM_SQL, portfolio.new_business_avg_premium_job),
+    "claim_incidence": (portfolio.CLAIM_INCIDENCE_SQL, portfolio.claim_incidence_job),
+    "new_business_margin": (portfolio.NEW_BUSINESS_MARGIN_SQL, portfolio.new_business_margin_job),
+    "high_net_worth_share": (portfolio.HIGH_NET_WORTH_SHARE_SQL, portfolio.high_net_worth_share_job),
+    "regional_summary": (portfolio.REGIONAL_SUMMARY_SQL, portfolio.regional_summary_job),
+}
 
 ORACLES = {
     "decrement_rates": pricing.DECREMENT_RATES_SQL,
@@ -49,3 +60,8 @@ JOBS = {
     "value_counts": profiling.value_counts_job, "categorical_profile": profiling.categorical_profile_job,
     "client_rekey_collisions": quality.client_rekey_job,
 }
+
+for _name, (_sql, _job) in MONTHLY.items():
+    ORACLES[_name] = _sql
+    TABLES[_name] = PORTFOLIO
+    JOBS[_name] = _job
