@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dunlin.operators import cdc
 from dunlin.session import run_dir
-from dunlin.sources.tables import read_table, select_typed
+from dunlin.sources.tables import read_table, select_typed, spread
 
 CAPTURE_SPEC = ("seq bigint, op string, db string, table_name string, before map<string,string>, "
                 "after map<string,string>, ts_ms bigint")
@@ -17,7 +17,7 @@ CAPTURE_SPEC = ("seq bigint, op string, db string, table_name string, before map
 
 def _captured(spark: SparkSession, data_dir: str, startup: str = "initial", database: str = "shop_db",
               tables: list[str] | None = None) -> DataFrame:
-    return cdc.capture_changes(read_table(spark, data_dir, "db_changes").select("seq", "value"),
+    return cdc.capture_changes(spread(read_table(spark, data_dir, "db_changes").select("seq", "value")),
                                database, tables, startup)
 
 

@@ -88,3 +88,18 @@ def split_spec(spec: str) -> list[tuple[str, str]]:
 def select_typed(df: DataFrame, spec: str) -> DataFrame:
     """Select the columns of ``spec`` in its order, cast to its types."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in split_spec(spec)])
+
+
+def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
+    """Spread a batch input over the cluster's task slots when it arrives in fewer splits.
+
+    CPU-heavy parsing runs where the rows are; a table stored as one large file or row
+    group is read by one or two tasks.  When the input has fewer partitions than there
+    are slots, a round-robin repartition spreads the rows first.  Inputs that already
+    have enough splits (the normal case for large tables) are left as they are, so no
+    shuffle is added at scale.
+    """
+    target = slots or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
