@@ -313,21 +313,18 @@ def dim_field_versions(cells: DataFrame, lifecycle: DataFrame, sink_table: str,
     return j.groupBy("row_key", "value", "seq", "ts_ms").agg(F.min("_after").alias("killed_at"))
 
 
-def enrich_comments(comments: DataFrame, captured: DataFrame, rule_changes: DataFrame,
-                    dim_table: str = "dim_base_dic") -> DataFrame:
-    """Each comment with the dictionary name of its rating code, as the dictionary
-    dimension stood at the comment's change time.
-
-    The lookup is an as-of join on the rating code: a comment at time t sees the
-    dictionary writes of its code made at or before t and not dropped by t, and takes the
-    one with the largest seq.  Codes have few versions (the dictionary is small), so the
-    equi-join stays narrow; comments with an unknown or NULL code drop.
+def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each comment with the dictionary name of its rating code as the dictionary stood at
+    the comment's change time.
+
+    ``versions`` are the dictionary's ``dic_name`` writes with their visibility
+    (``dim_field_versions``).  The lookup is an as-of join on the rating code: a comment
+    at time t sees the writes of its code made at or before t and not dropped by t, and
+    takes the one with the largest seq.  Codes have few versions (the dictionary is
+    small), so the equi-join stays narrow; comments with an unknown or NULL code drop.
     """
-    versions = rule_versions(rule_changes)
-    life = table_lifecycle(rule_changes)
-    v = dim_field_versions(dim_cell_writes(captured, versions), life, dim_table, "dic_name").select(
-        F.col("row_key").alias("appraise"), F.col("value").alias("_name"), F.col("seq").alias("_vseq"),
-        F.col("ts_ms").alias("_vts"), "killed_at")
+    v = versions.select(F.col("row_key").alias("appraise"), F.col("value").alias("_name"),
+                        F.col("seq").alias("_vseq"), F.col("ts_ms").alias("_vts"), "killed_at")
     c = comments.filter(F.col("appraise").isNotNull())
     j = c.join(v, "appraise").filter((F.col("_vts") <= F.col("ts_ms"))
                                       & (F.col("killed_at").isNull() | (F.col("killed_at") > F.col("ts_ms"))))
@@ -338,6 +335,18 @@ def enrich_comments(comments: DataFrame, captured: DataFrame, rule_changes: Data
                        "_c.create_time")
 
 
+FACT_COLUMNS = ["id", "user_id", "sku_id", "appraise", "appraise_name", "comment_txt", "create_time"]
+
+
+def enrich_comments(comments: DataFrame, captured: DataFrame, rule_changes: DataFrame,
+                    dim_table: str = "dim_base_dic") -> DataFrame:
+    """Comments enriched from the dictionary dimension rebuilt from the change history."""
+    versions = rule_versions(rule_changes)
+    life = table_lifecycle(rule_changes)
+    cells = dim_cell_writes(captured, versions)
+    return enrich_with_dictionary(comments, dim_field_versions(cells, life, dim_table, "dic_name"))
+
+
 # ---------------------------------------------------------------------------------------
 # Dimension reads
 # ---------------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dunlin.operators import cdc
 from dunlin.session import run_dir
 from dunlin.sources.tables import read_table, select_typed, spread
+from dunlin.sources.topics import topic_sink
 
 CAPTURE_SPEC = ("seq bigint, op string, db string, table_name string, before map<string,string>, "
                 "after map<string,string>, ts_ms bigint")
@@ -82,8 +83,7 @@ def topic_router_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Route ruled inserts and updates to per-table topics as compact JSON messages."""
     out_dir = out_dir or run_dir(spark, "cdc_topics")
     msgs = cdc.topic_messages(_captured(spark, data_dir), _rules(spark, data_dir))
-    msgs.select("topic", cdc.topic_payload(msgs).alias("value")).write.mode("overwrite") \
-        .partitionBy("topic").text(out_dir)
+    topic_sink(msgs.select("topic", cdc.topic_payload(msgs).alias("value")), out_dir)
     return msgs
 
 

@@ -43,3 +43,31 @@ def test_stream_fanout_equals_batch(spark, scratch):
     batch = sorted((r.route, r.seq, r.is_new, r.raw)
                    for r in cs.log_fanout(spark.createDataFrame(rows, "seq bigint, value string")).collect())
     assert stream == batch
+
+
+def _env(op, table, after, ts, seq_db="shop_db", before=None):
+    return json.dumps({"before": before, "after": after, "source": {"db": seq_db, "table": table},
+                       "op": op, "ts_ms": ts})
+
+
+def test_comment_facts_see_dictionary_updates_between_batches(spark, scratch):
+    rule = {"source_table": "base_dic", "sink_table": "dim_base_dic", "sink_family": "info",
+            "sink_columns": "dic_code,dic_name", "sink_row_key": "dic_code"}
+    rules_path = f"{scratch}/rules"
+    _write(spark, rules_path, "rule_changes", [(1, _env("r", "table_process_dim", rule, 0, "shop_config"))])
+    src, store, facts = f"{scratch}/src", f"{scratch}/store", f"{scratch}/facts"
+    comment = {"id": 1, "user_id": 2, "sku_id": 3, "appraise": "1201", "comment_txt": "ok", "create_time": 50}
+    _write(spark, src, "b1", [(1, _env("r", "base_dic", {"dic_code": "1201", "dic_name": "good"}, 10)),
+                              (2, _env("c", "comment_info", comment, 20))])
+
+    def run():
+        jobs.dim_sync_stream(spark, topic_stream(spark, src), f"{rules_path}/rule_changes.parquet", store,
+                             f"{scratch}/cp_dims")
+        jobs.comment_fact_stream(spark, topic_stream(spark, src), store, facts, f"{scratch}/cp_facts")
+
+    run()
+    _write(spark, src, "b2", [(3, _env("u", "base_dic", {"dic_code": "1201", "dic_name": "great"}, 30)),
+                              (4, _env("c", "comment_info", dict(comment, id=5), 40))])
+    run()
+    got = sorted((r.id, r.appraise_name) for r in spark.read.json(facts).collect())
+    assert got == [("1", "good"), ("5", "great")]
