@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.jsonx import is_json_object, strip_ws
+from dunlin.operators.joins import broadcast_if_small
 
 ENVELOPE_SCHEMA = ("before map<string,string>, after map<string,string>, source map<string,string>, "
                    "op string, ts_ms bigint")
@@ -186,8 +187,8 @@ def rule_versions(rule_changes: DataFrame) -> DataFrame:
 def rules_in_force(changes: DataFrame, versions: DataFrame, time_col: str = "ts_ms") -> DataFrame:
     """Attach to each change the rule of its table in force at its time (inner: changes of
     tables without a rule then drop)."""
-    v = versions.filter(F.col("kind") == "set").select(
-        F.col("source_table").alias("_src"), F.col("rule").alias("_rule"), "valid_from", "valid_to")
+    v = broadcast_if_small(versions.filter(F.col("kind") == "set").select(
+        F.col("source_table").alias("_src"), F.col("rule").alias("_rule"), "valid_from", "valid_to"))
     cond = ((F.col("table_name") == F.col("_src")) & (F.col(time_col) >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (F.col(time_col) < F.col("valid_to"))))
     return changes.join(v, cond).drop("_src", "valid_from", "valid_to")
@@ -323,8 +324,8 @@ def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFram
     takes the one with the largest seq.  Codes have few versions (the dictionary is
     small), so the equi-join stays narrow; comments with an unknown or NULL code drop.
     """
-    v = versions.select(F.col("row_key").alias("appraise"), F.col("value").alias("_name"),
-                        F.col("seq").alias("_vseq"), F.col("ts_ms").alias("_vts"), "killed_at")
+    v = broadcast_if_small(versions.select(F.col("row_key").alias("appraise"), F.col("value").alias("_name"),
+                                           F.col("seq").alias("_vseq"), F.col("ts_ms").alias("_vts"), "killed_at"))
     c = comments.filter(F.col("appraise").isNotNull())
     j = c.join(v, "appraise").filter((F.col("_vts") <= F.col("ts_ms"))
                                       & (F.col("killed_at").isNull() | (F.col("killed_at") > F.col("ts_ms"))))
