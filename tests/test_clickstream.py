@@ -14,6 +14,7 @@ def _raw(spark, values):
 
 
 def test_json_object_validity(spark):
+    # Made-up damaged messages for the test.
     vals = ["{}", "[1]", "{bad", '{"a":1}xyz', '{"a":1}}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}]x',
             ' {"a":1}\n', "", '"s"', "null"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
@@ -22,6 +23,7 @@ def test_json_object_validity(spark):
 
 
 def test_quarantine_routes_and_count_law(spark):
+    # Made-up damaged messages for the test.
     raw = _raw(spark, ["{}", "[1]", "{bad", None])
     out = cs.json_quarantine(raw).orderBy("seq").collect()
     assert [r.route for r in out] == ["valid", "dirty", "dirty"]
@@ -40,6 +42,7 @@ def test_visitor_flag_examples(spark):
 
 
 def test_fanout_examples(spark):
+    # Made-up messages for the test, one of them damaged.
     raw = _raw(spark, [
         _msg("a", "1", DAY1, err={"code": 1}, start={"entry": "icon"}, displays=[{"item": 1}, {"item": 2}]),
         _msg("b", "1", DAY1, page={"page_id": "home"}, displays=[{"item": 1}, {"item": 2}], actions=[{"id": 3}]),
@@ -66,6 +69,7 @@ def test_split_outputs_and_numbers_as_text(spark):
 
 
 def test_day_buckets(spark):
+    # Made-up messages for the test, some damaged.
     raw = _raw(spark, ['{"ts": 1700000000}', '{"ts": 1700000000000}', "{bad", '{"a": 1}', '{"ts": "x"}'])
     out = [r.bucket for r in cs.day_buckets(raw, zone="UTC").orderBy("seq").collect()]
     assert out == ["day=20231114", "day=20231114", "error_bucket", "day=19700101", "error_bucket"]

@@ -30,6 +30,7 @@ def test_topic_router_skips_deletes_and_unruled_tables(spark):
 
 
 def test_capture_startup_modes_and_database(spark):
+    # Made-up change messages for the test, one of them damaged.
     changes = _df(spark, [_env("r", "t", {"id": 1}), _env("u", "t", {"id": 1}), _env("c", "t", {"id": 2}, db="other"),
                           "{broken", _env("x", "t", {"id": 3})])
     assert cdc.capture_changes(changes).count() == 2

@@ -27,6 +27,7 @@ def test_visitor_state_survives_restart(spark, scratch):
     src, sink, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
     _write(spark, src, "b1", [(1, _msg("a", "1", DAY1)), (2, _msg("a", "1", DAY1 + 5))])
     jobs.visitor_flag_stream(spark, topic_stream(spark, src, schema=SEQ_VALUE_SCHEMA), sink, cp)
+    # Made-up messages for the test; the last one is damaged on purpose.
     _write(spark, src, "b2", [(3, _msg("a", "1", DAY2)), (4, "junk")])
     jobs.visitor_flag_stream(spark, topic_stream(spark, src, schema=SEQ_VALUE_SCHEMA), sink, cp)
     out = spark.read.parquet(sink).orderBy("seq").collect()
@@ -35,6 +36,7 @@ def test_visitor_state_survives_restart(spark, scratch):
 
 def test_stream_fanout_equals_batch(spark, scratch):
     src, sink, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    # Made-up messages for the test; "[1]" is not an object on purpose.
     rows = [(1, _msg("a", "1", DAY1)), (2, _msg("a", "1", DAY2)), (3, "[1]"), (4, _msg("b", "0", DAY1))]
     _write(spark, src, "b1", rows[:2])
     _write(spark, src, "b2", rows[2:])
