@@ -23,13 +23,24 @@ def text_column_audit(df: DataFrame, cols: list[str], allowed: str = ALLOWED_TEX
     return g.withColumn("n_ok", F.col("n_rows") - F.col("n_empty") - F.col("n_blank") - F.col("n_bad"))
 
 
-def rekey(df: DataFrame, parts: list[str], hash_first: bool = True, sep: str = "_") -> DataFrame:
-    """Add ``row_key``: the parts joined by ``sep`` (NULL parts as empty text), the first
-    part replaced by the lower-case hex MD5 of its UTF-8 text when ``hash_first``."""
+def rekey(df: DataFrame, parts: list[str], hash_first: bool = True, sep: str = "_",
+          hash_mode: str | None = None) -> DataFrame:
+    """Add ``row_key``, the parts joined by ``sep`` (NULL parts as empty text).
+
+    ``hash_mode``: 'first' (the default when ``hash_first``) replaces the first part by the
+    lower-case hex MD5 of its UTF-8 text, 'each' hashes every part, 'all' hashes the whole
+    joined key, and None keeps the text as it is.
+    """
+    mode = hash_mode if hash_mode is not None else ("first" if hash_first else None)
     cols = [F.coalesce(F.col(p).cast("string"), F.lit("")) for p in parts]
-    if hash_first:
+    if mode == "first":
         cols[0] = F.md5(cols[0])
-    return df.withColumn("row_key", F.concat_ws(sep, *cols))
+    elif mode == "each":
+        cols = [F.md5(c) for c in cols]
+    key = F.concat_ws(sep, *cols)
+    if mode == "all":
+        key = F.md5(key)
+    return df.withColumn("row_key", key)
 
 
 def key_collisions(keyed: DataFrame, id_col: str = "user_id") -> DataFrame:
