@@ -352,16 +352,18 @@ def enrich_comments(comments: DataFrame, captured: DataFrame, rule_changes: Data
 # Dimension reads
 # ---------------------------------------------------------------------------------------
 
-def dim_lookup(dims: DataFrame, sink_table: str, keys: list[str] | None = None, n: int = 10) -> DataFrame:
+def dim_lookup(dims: DataFrame, sink_table: str, keys: list[str] | None = None, n: int = 10,
+               columns: list[str] | None = None) -> DataFrame:
     """Rows of one dimension table by row key, or its first ``n`` keys in text order,
-    each with the table's row count."""
+    each with the table's row count; ``columns`` also shows those cells as columns."""
     t = dims.filter(F.col("sink_table") == sink_table)
     total = t.groupBy("sink_table").agg(F.count(F.lit(1)).alias("n_table_rows"))
     if keys is not None:
         rows = t.filter(F.col("row_key").isin(*keys))
     else:
         rows = t.orderBy("row_key").limit(n)
-    return rows.join(total, "sink_table").select("row_key", "cells", "n_table_rows")
+    out = rows.join(total, "sink_table").select("row_key", "cells", "n_table_rows")
+    return out.select("*", *[F.col("cells")[c].alias(c) for c in (columns or [])])
 
 
 def dim_delete_keys(dims: DataFrame, sink_table: str, keys: DataFrame) -> DataFrame:

@@ -170,9 +170,13 @@ def visitor_flag_repair(logs: DataFrame, zone: str = CHINA) -> DataFrame:
     return out.withColumn("is_new", fixed).drop("_anchor")
 
 
-def error_records(logs: DataFrame) -> DataFrame:
-    """The ``err`` object of every message that has one."""
-    return logs.filter(F.col("err").isNotNull()).select("seq", "err", "ts")
+def error_records(logs: DataFrame, whole_record: bool = False) -> DataFrame:
+    """The ``err`` object of every message that has one.  With ``whole_record`` the error
+    output carries the whole message text instead (the record keeps its ``err``)."""
+    errs = logs.filter(F.col("err").isNotNull())
+    if whole_record:
+        return errs.select("seq", F.col("_text").alias("record"), "ts")
+    return errs.select("seq", "err", "ts")
 
 
 def start_records(logs: DataFrame) -> DataFrame:

@@ -120,6 +120,13 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
         F.row_number().over(w.orderBy(F.desc("n"), "value")).alias("rank"))
 
 
+def value_counts_by(df: DataFrame, col: str, by: str) -> DataFrame:
+    """Counts of each value of ``col`` within each value of ``by`` (NULLs left out): the
+    data behind a count plot split by a second column."""
+    base = df.select(as_text(df, by).alias("by_value"), as_text(df, col).alias("value")).dropna()
+    return base.groupBy("by_value", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def crosstab_normalized(df: DataFrame, row: str, col: str, by: str = "columns") -> DataFrame:
     """Contingency table of two columns in long form, with missing pairs as 0 and each
     count as a share of its column value (``by='columns'``) or row value (``'index'``).

@@ -55,8 +55,8 @@ def id_card_audit(df: DataFrame, col: str = "id_card", by: str = "province") ->
         F.count(F.lit(1)).alias("n"))
 
 
-def amount_statements(df: DataFrame, keys: list[str], amount: str) -> DataFrame:
+def amount_statements(df: DataFrame, keys: list[str], amount: str, style: str = "standard") -> DataFrame:
     """Exact totals per account (NULL amounts skipped) and each total in words."""
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_claims"),
                               F.sum(F.col(amount).cast("decimal(35,6)")).cast("decimal(38,6)").alias("total"))
-    return g.withColumn("words", amount_in_words(F.col("total")))
+    return g.withColumn("words", amount_in_words(F.col("total"), style))

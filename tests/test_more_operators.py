@@ -129,3 +129,23 @@ def test_response_model_auc(spark, data_root):
     neg = [r.score for r in rows if r.response == 0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos[:800] for n in neg[:2000])
     assert wins / (len(pos[:800]) * len(neg[:2000])) >= 0.75
+
+
+def test_legacy_amount_wording(spark):
+    from dunlin.functions.checks import amount_in_words
+    df = spark.createDataFrame([("10",), ("100000",), ("0",), ("-5",), ("105.5",), ("0.25",)], "a string")
+    got = [r.w for r in df.select(amount_in_words(F.col("a").cast("decimal(38,6)"), "legacy").alias("w")).collect()]
+    assert got == ["壹拾零元整", "壹拾零元整", "元整", "元整", "壹佰零伍元伍角", "元贰角伍分"]
+
+
+def test_error_records_whole_record_option(spark):
+    raw = _df(spark, [json.dumps({"common": {"mid": "m"}, "err": {"code": 1}, "ts": 5})])
+    logs = cs.parse_logs(raw)
+    assert cs.error_records(logs).first().err == {"code": "1"}
+    assert json.loads(cs.error_records(logs, whole_record=True).first().record)["err"] == {"code": 1}
+
+
+def test_value_counts_by_second_column(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 0), (None, 1)], "x string, y bigint")
+    got = sorted((r.by_value, r.value, r.n) for r in pr.value_counts_by(df, "x", "y").collect())
+    assert got == [("0", "b", 1), ("1", "a", 2)]
