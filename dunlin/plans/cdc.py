@@ -29,7 +29,7 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_job(spark: SparkSession, data_dir: str, database: str = "shop_db", tables: list[str] | None = None,
                 startup: str = "initial", out_dir: str | None = None) -> DataFrame:
     """Capture changes of chosen tables and relay the kept messages unchanged to a change
-    topic (batch run; the streaming form is ``dunlin.streaming.cdc.capture_stream``)."""
+    topic (batch run; the streaming form is ``dunlin.streaming.jobs.cdc_capture_stream``)."""
     out_dir = out_dir or run_dir(spark, "cdc_capture")
     df = _captured(spark, data_dir, startup, database, tables)
     df.select("seq", "value").write.mode("overwrite").parquet(out_dir)
@@ -75,7 +75,7 @@ def dim_upsert_job(spark: SparkSession, data_dir: str, apply_deletes: bool = Fal
     """The dimension store after the whole change stream, written partitioned by table."""
     out_dir = out_dir or run_dir(spark, "dims")
     dims = dimension_rows(spark, data_dir, apply_deletes, prune_columns)
-    dims.write.mode("overwrite").partitionBy("sink_table").parquet(out_dir)
+    dims.hint("rebalance", "sink_table").write.mode("overwrite").partitionBy("sink_table").parquet(out_dir)
     return spark.read.parquet(out_dir).select("sink_table", "row_key", "cells")
 
 
@@ -83,7 +83,7 @@ def topic_router_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Route ruled inserts and updates to per-table topics as compact JSON messages."""
     out_dir = out_dir or run_dir(spark, "cdc_topics")
     msgs = cdc.topic_messages(_captured(spark, data_dir), _rules(spark, data_dir))
-    topic_sink(msgs.select("topic", cdc.topic_payload(msgs).alias("value")), out_dir)
+    topic_sink(msgs.select("topic", cdc.topic_payload(msgs).alias("value")).hint("rebalance", "topic"), out_dir)
     return msgs
 
 
@@ -94,7 +94,7 @@ def comment_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_fact_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Comments enriched with the rating name, appended to the comment fact table as JSON
-    lines (batch run; the streaming form is ``dunlin.streaming.cdc.comment_fact_stream``)."""
+    lines (batch run; the streaming form is ``dunlin.streaming.jobs.comment_fact_stream``)."""
     out_dir = out_dir or run_dir(spark, "comment_facts")
     captured = _captured(spark, data_dir)
     facts = cdc.enrich_comments(cdc.comment_rows(captured), captured, _rules(spark, data_dir))

@@ -121,7 +121,9 @@ def valuation_history_job(spark: SparkSession, data_dir: str, first: str = "2015
     p = Portfolio(spark, data_dir, warehouse)
     df = pf.value_policies(p.holders, p.policies, p.product, p.premiums, first=first, last=last)
     path = p.table("policy_valuation_history")
-    (df.sortWithinPartitions("month").write.mode("overwrite")
+    # Rebalance sizes the write tasks by data volume (a busy month is split, quiet months
+    # are merged), so files stay near the target size however the months are filled.
+    (df.hint("rebalance", "month").sortWithinPartitions("month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
     if first > last:
         return select_typed(df, pf.VALUATION_SPEC)
