@@ -35,3 +35,32 @@ SELECT md5(coalesce(name, '')) || '_' || coalesce(birthday, '') || '_' || coales
        count(*) AS n_rows, count(DISTINCT user_id) AS n_users
 FROM policy_holders GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
 """
+
+ID_CARD_AUDIT_SQL = """
+WITH t AS (SELECT province, id_card, trim(id_card, ' ') AS c FROM policy_holders),
+v AS (
+  SELECT province, CASE
+    WHEN id_card IS NULL THEN NULL
+    WHEN length(c) <> 18 THEN 'bad_length'
+    WHEN NOT regexp_full_match(c, '[1-9][0-9]{5}(18|19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])[0-9]{3}[0-9Xx]')
+      THEN 'bad_format'
+    WHEN substr(c, 18, 1) <> (SELECT CASE WHEN m = 10 THEN 'X' ELSE m::VARCHAR END FROM (
+           SELECT (12 - list_sum(list_transform(range(1, 18),
+             lambda i: TRY_CAST(substr(c, i, 1) AS INTEGER) * ((2 ** (18 - i))::BIGINT % 11))) % 11) % 11 AS m)) THEN 'bad_check'
+    ELSE 'valid' END AS verdict
+  FROM t)
+SELECT province, verdict, count(*) AS n FROM v GROUP BY ALL
+"""
+
+CLIENT_TEXT_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS n_empty,
+       count(*) FILTER (WHERE {c} <> '' AND regexp_full_match({c}, '[ \\t\\n\\r\\f\\v]+')) AS n_blank,
+       count(*) FILTER (WHERE {c} <> '' AND NOT regexp_full_match({c}, '[ \\t\\n\\r\\f\\v]+')
+         AND NOT regexp_full_match({c}, '[\\x{{4E00}}-\\x{{9FA5}}A-Za-z0-9\\[\\]\\-_+{{}}:：“<>`?!—·~@#$%^&*()、，。；‘【】！￥…（）"]+')) AS n_bad,
+       0 AS n_ok
+       FROM policy_holders""" for c in ["name", "province", "city", "direction"])
+CLIENT_TEXT_AUDIT_SQL = f"""
+SELECT column_name, n_rows, n_empty, n_blank, n_bad, n_rows - n_empty - n_blank - n_bad AS n_ok
+FROM ({CLIENT_TEXT_AUDIT_SQL})
+"""

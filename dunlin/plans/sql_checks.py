@@ -39,12 +39,31 @@ ORACLES = {
     "value_counts": profiling.VALUE_COUNTS_SQL,
     "categorical_profile": profiling.CATEGORICAL_PROFILE_SQL,
     "client_rekey_collisions": quality.CLIENT_REKEY_COLLISIONS_SQL,
+    "numeric_profile": profiling.NUMERIC_PROFILE_SQL,
+    "missing_profile": profiling.MISSING_PROFILE_SQL,
+    "boxplot_stats": profiling.BOXPLOT_STATS_SQL,
+    "iqr_outlier_filter": profiling.IQR_OUTLIER_FILTER_SQL,
+    "crosstab_normalized": profiling.CROSSTAB_NORMALIZED_SQL,
+    "class_share_ranking": profiling.CLASS_SHARE_RANKING_SQL,
+    "head_tail": profiling.HEAD_TAIL_SQL,
+    "distinct_values": profiling.DISTINCT_VALUES_SQL,
+    "encode_categories": profiling.ENCODE_CATEGORIES_SQL,
+    "feature_label_split": profiling.FEATURE_LABEL_SPLIT_SQL,
+    "correlation_matrix": profiling.CORRELATION_MATRIX_SQL,
+    "target_correlation_ranking": profiling.TARGET_CORRELATION_RANKING_SQL,
+    "id_card_audit": quality.ID_CARD_AUDIT_SQL,
+    "client_text_audit": quality.CLIENT_TEXT_AUDIT_SQL,
 }
 
 TABLES = {name: PRODUCT for name in ORACLES}
 TABLES.update({"grouped_mean": ["cross_sell_leads"], "grouped_median": ["cross_sell_leads"],
                "value_counts": ["cross_sell_leads"], "categorical_profile": ["cross_sell_leads"],
-               "client_rekey_collisions": ["policy_holders"]})
+               "client_rekey_collisions": ["policy_holders"], "id_card_audit": ["policy_holders"],
+               "client_text_audit": ["policy_holders"]})
+for _name in ["numeric_profile", "missing_profile", "boxplot_stats", "iqr_outlier_filter", "crosstab_normalized",
+              "class_share_ranking", "head_tail", "distinct_values", "encode_categories", "feature_label_split",
+              "correlation_matrix", "target_correlation_ranking"]:
+    TABLES[_name] = ["cross_sell_leads"]
 
 JOBS = {
     "decrement_rates": pricing.decrement_rates_job, "life_table": pricing.life_table_job,
@@ -59,6 +78,14 @@ JOBS = {
     "grouped_mean": profiling.grouped_mean_job, "grouped_median": profiling.grouped_median_job,
     "value_counts": profiling.value_counts_job, "categorical_profile": profiling.categorical_profile_job,
     "client_rekey_collisions": quality.client_rekey_job,
+    "numeric_profile": profiling.numeric_profile_job, "missing_profile": profiling.missing_profile_job,
+    "boxplot_stats": profiling.boxplot_job, "iqr_outlier_filter": profiling.iqr_outlier_job,
+    "crosstab_normalized": profiling.crosstab_job, "class_share_ranking": profiling.class_share_ranking_job,
+    "head_tail": profiling.head_tail_job, "distinct_values": profiling.distinct_values_job,
+    "encode_categories": profiling.encode_categories_job, "feature_label_split": profiling.feature_label_job,
+    "correlation_matrix": profiling.correlation_matrix_job,
+    "target_correlation_ranking": profiling.target_correlation_job,
+    "id_card_audit": quality.id_card_audit_job, "client_text_audit": quality.client_text_audit_job,
 }
 
 for _name, (_sql, _job) in MONTHLY.items():
