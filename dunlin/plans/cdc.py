@@ -117,3 +117,85 @@ def dim_delete_keys_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = cdc.dim_delete_keys(cdc.dim_upsert(captured, _rules(spark, data_dir)), "dim_user_info", keys)
     out.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# Reference SQL (DuckDB) of the change jobs, used by the tests.
+_CHANGES = r"""
+WITH raw AS (SELECT seq, value, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t
+             FROM db_changes),
+ok AS MATERIALIZED (SELECT * FROM raw WHERE coalesce(json_valid(t) AND try(json_type(t)) = 'OBJECT', false)),
+env AS (
+  SELECT seq, value, t, t ->> '$.op' AS op, t ->> '$.source.db' AS db, t ->> '$.source.table' AS table_name,
+    CASE WHEN json_type(t, '$.before') = 'OBJECT' THEN json_transform(t -> '$.before', '"MAP(VARCHAR, VARCHAR)"') END
+      AS "before",
+    CASE WHEN json_type(t, '$.after') = 'OBJECT' THEN json_transform(t -> '$.after', '"MAP(VARCHAR, VARCHAR)"') END
+      AS "after",
+    CASE WHEN json_type(t, '$.ts_ms') IN ('UBIGINT', 'BIGINT') THEN (t ->> '$.ts_ms')::BIGINT END AS ts_ms
+  FROM ok),
+captured AS (SELECT * FROM env WHERE op IN ('r', 'c', 'u', 'd') AND table_name IS NOT NULL AND db = 'shop_db')
+"""
+
+CDC_CAPTURE_SQL = _CHANGES + 'SELECT seq, op, db, table_name, "before", "after", ts_ms FROM captured'
+
+COMMENT_TABLE_EXTRACT_SQL = _CHANGES + """
+SELECT seq, "after"['id'] AS id, "after"['user_id'] AS user_id, "after"['nick_name'] AS nick_name,
+       "after"['sku_id'] AS sku_id, "after"['spu_id'] AS spu_id, "after"['order_id'] AS order_id,
+       "after"['appraise'] AS appraise, "after"['comment_txt'] AS comment_txt,
+       CASE WHEN regexp_full_match("after"['create_time'], '-?[0-9]+') THEN "after"['create_time']::BIGINT END
+         AS create_time,
+       make_timestamp(floor(CASE WHEN regexp_full_match("after"['create_time'], '-?[0-9]+')
+                                 THEN "after"['create_time']::BIGINT END / 1000)::BIGINT * 1000000) AS create_ts
+FROM captured WHERE table_name = 'comment_info'
+"""
+
+_RULES = r"""
+WITH raw AS (SELECT seq, value, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t
+             FROM rule_changes),
+ok AS MATERIALIZED (SELECT * FROM raw WHERE coalesce(json_valid(t) AND try(json_type(t)) = 'OBJECT', false)),
+env AS (
+  SELECT seq, value, t ->> '$.op' AS op,
+    CASE WHEN json_type(t, '$.before') = 'OBJECT' THEN json_transform(t -> '$.before', '"MAP(VARCHAR, VARCHAR)"') END
+      AS "before",
+    CASE WHEN json_type(t, '$.after') = 'OBJECT' THEN json_transform(t -> '$.after', '"MAP(VARCHAR, VARCHAR)"') END
+      AS "after",
+    (t ->> '$.ts_ms')::BIGINT AS ts_ms
+  FROM ok WHERE t ->> '$.op' IS NOT NULL)
+"""
+
+CDC_ENVELOPE_SLIM_SQL = _RULES + """
+SELECT seq, op, CASE WHEN op = 'd' THEN "before" ELSE "after" END AS image FROM env
+"""
+
+DIM_TABLE_LIFECYCLE_SQL = _RULES + """
+SELECT seq, 1 AS step, 'create' AS action, "after"['sink_table'] AS table_name, ts_ms FROM env WHERE op IN ('r', 'c')
+UNION ALL SELECT seq, 1, 'drop', "before"['sink_table'], ts_ms FROM env WHERE op IN ('d', 'u')
+UNION ALL SELECT seq, 2, 'create', "after"['sink_table'], ts_ms FROM env WHERE op = 'u'
+"""
+
+ROUTING_RULE_STATE_SQL = _RULES + """
+, first AS (SELECT * FROM env WHERE seq IN (SELECT min(seq) FROM env GROUP BY value)),
+events AS (
+  SELECT seq, CASE WHEN op = 'd' THEN "before" ELSE "after" END AS image,
+         CASE WHEN op = 'd' THEN 'remove' ELSE 'set' END AS kind,
+         (CASE WHEN op = 'd' THEN "before" ELSE "after" END)['source_table'] AS source_table
+  FROM first WHERE op IN ('r', 'c', 'u', 'd')
+  UNION ALL
+  SELECT seq, NULL, 'remove', "before"['source_table'] FROM first
+  WHERE op = 'u' AND "before"['source_table'] IS NOT NULL AND "before"['source_table'] <> "after"['source_table']),
+last AS (SELECT source_table, arg_max(struct_pack(kind := kind, image := image, seq := seq), seq) AS e
+         FROM events WHERE source_table IS NOT NULL GROUP BY source_table)
+SELECT source_table, e.image['sink_table'] AS sink_table, e.image['sink_family'] AS sink_family,
+       e.image['sink_columns'] AS sink_columns, e.image['sink_row_key'] AS sink_row_key, e.seq AS seq
+FROM last WHERE e.kind = 'set'
+"""
+
+ROW_CHANGE_FILTER_SQL = r"""
+WITH raw AS (SELECT seq, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM row_change_feed),
+ok AS MATERIALIZED (SELECT * FROM raw WHERE coalesce(json_valid(t) AND try(json_type(t)) = 'OBJECT', false))
+SELECT seq, t ->> '$.table' AS table_name, t ->> '$.type' AS type,
+       json_transform(t -> '$.data', '"MAP(VARCHAR, VARCHAR)"') AS data,
+       CASE WHEN json_type(t, '$.ts') IN ('UBIGINT', 'BIGINT') THEN (t ->> '$.ts')::BIGINT END AS ts
+FROM ok
+WHERE t ->> '$.database' = 'shop_db' AND t ->> '$.type' IN ('insert', 'update', 'delete', 'bootstrap-insert')
+  AND json_type(t, '$.data') = 'OBJECT' AND len(json_keys(t, '$.data')) > 0
+"""

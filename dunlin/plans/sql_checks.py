@@ -3,7 +3,8 @@ job name, with the tables each reads."""
 
 from __future__ import annotations
 
-from dunlin.plans import portfolio, pricing, profiling, quality
+from dunlin.plans import cdc, clickstream, portfolio, pricing, profiling, quality
+from dunlin.streaming import jobs as streams
 
 RATES = ["mortality_rates", "illness_rates", "expense_loadings"]
 PRODUCT = RATES + ["supplied_premiums"]
@@ -92,3 +93,31 @@ for _name, (_sql, _job) in MONTHLY.items():
     ORACLES[_name] = _sql
     TABLES[_name] = PORTFOLIO
     JOBS[_name] = _job
+
+LOGS = {
+    "log_json_quarantine": (clickstream.LOG_JSON_QUARANTINE_SQL, clickstream.json_quarantine_job),
+    "log_time_normalize": (clickstream.LOG_TIME_NORMALIZE_SQL, clickstream.time_normalize_job),
+    "daily_log_calendar": (clickstream.DAILY_LOG_CALENDAR_SQL, clickstream.daily_calendar_job),
+    "device_shard_load": (clickstream.DEVICE_SHARD_LOAD_SQL, clickstream.shard_load_job),
+    "latest_app_version": (clickstream.LATEST_APP_VERSION_SQL, clickstream.app_version_job),
+    "visitor_flag_repair": (clickstream.VISITOR_FLAG_REPAIR_SQL, streams.visitor_flag_repair_job),
+    "log_error_split": (clickstream.LOG_ERROR_SPLIT_SQL, clickstream.error_split_job),
+    "log_start_split": (clickstream.LOG_START_SPLIT_SQL, clickstream.start_split_job),
+    "log_page_split": (clickstream.LOG_PAGE_SPLIT_SQL, clickstream.page_split_job),
+    "log_display_split": (clickstream.LOG_DISPLAY_SPLIT_SQL, clickstream.display_split_job),
+    "log_action_split": (clickstream.LOG_ACTION_SPLIT_SQL, clickstream.action_split_job),
+    "day_bucket_archive": (clickstream.DAY_BUCKET_ARCHIVE_SQL, streams.day_bucket_archive_job),
+}
+for _name, (_sql, _job) in LOGS.items():
+    ORACLES[_name], TABLES[_name], JOBS[_name] = _sql, ["app_log"], _job
+
+CHANGES = {
+    "cdc_capture": (cdc.CDC_CAPTURE_SQL, streams.cdc_capture_job, ["db_changes"]),
+    "comment_table_extract": (cdc.COMMENT_TABLE_EXTRACT_SQL, cdc.comment_extract_job, ["db_changes"]),
+    "cdc_envelope_slim": (cdc.CDC_ENVELOPE_SLIM_SQL, cdc.envelope_slim_job, ["rule_changes"]),
+    "dim_table_lifecycle": (cdc.DIM_TABLE_LIFECYCLE_SQL, cdc.dim_table_lifecycle_job, ["rule_changes"]),
+    "routing_rule_state": (cdc.ROUTING_RULE_STATE_SQL, cdc.routing_rule_state_job, ["rule_changes"]),
+    "row_change_filter": (cdc.ROW_CHANGE_FILTER_SQL, streams.row_change_filter_job, ["row_change_feed"]),
+}
+for _name, (_sql, _job, _tables) in CHANGES.items():
+    ORACLES[_name], TABLES[_name], JOBS[_name] = _sql, _tables, _job

@@ -23,8 +23,20 @@ def _same(a, b):
     return a == b
 
 
+def _canon(v):
+    if v is None:
+        return ""
+    if isinstance(v, float):
+        return str(round(v, 6))
+    if isinstance(v, dict):
+        return str(sorted((k, _canon(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return str([_canon(x) for x in v])
+    return str(v)
+
+
 def _key(row):
-    return tuple("" if v is None else str(round(v, 6)) if isinstance(v, float) else str(v) for v in row)
+    return tuple(_canon(v) for v in row)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
