@@ -317,3 +317,17 @@ CELL_SCHEDULE_SQL = _valuation_sql(
     "SELECT policy_year, cv_1a, cv_1b, sur_ben, round(rsv1_re)::DECIMAL(17,0) AS rsv1_re, "
     "coalesce(rsv2_re, 0.0) AS rsv2_re FROM rsched WHERE sex = 'M' AND ppp = 20 AND age_buy = 25 "
     "ORDER BY policy_year LIMIT 100")
+CASH_VALUE_PREMIUM_CHECK_SQL = _valuation_sql(
+    "SELECT c.sex, c.ppp, c.age_buy, c.prem_cv AS actual, s.prem_cv::DOUBLE AS expected, "
+    "c.prem_cv - s.prem_cv::DOUBLE AS diff, (c.prem_cv - s.prem_cv::DOUBLE) / s.prem_cv::DOUBLE AS ratio "
+    "FROM cvprem c JOIN supplied_premiums s ON s.sex = c.sex AND s.ppp = c.ppp AND s.age_buy = c.age_buy "
+    "WHERE s.prem_cv <> 0 AND c.prem_cv IS NOT NULL AND abs((c.prem_cv - s.prem_cv::DOUBLE) / s.prem_cv::DOUBLE) > 0.003")
+
+RATE_BASIS_LOAD_SQL = """
+SELECT coalesce(m.age, i.age)::SMALLINT AS age, m.cl1 AS qx_male, m.cl2 AS qx_female, i.male AS ci_male,
+       i.female AS ci_female, i.k_male, i.k_female,
+       coalesce(m.cl1 BETWEEN 0 AND 1 AND m.cl2 BETWEEN 0 AND 1 AND i.male BETWEEN 0 AND 1
+                AND i.female BETWEEN 0 AND 1 AND i.k_male BETWEEN 0 AND 1 AND i.k_female BETWEEN 0 AND 1
+                AND (coalesce(m.age, i.age) <> 105 OR (m.cl1 = 1 AND m.cl2 = 1)), false) AS valid
+FROM mortality_rates m FULL JOIN illness_rates i ON i.age = m.age
+"""

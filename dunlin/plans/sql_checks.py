@@ -121,3 +121,10 @@ CHANGES = {
 }
 for _name, (_sql, _job, _tables) in CHANGES.items():
     ORACLES[_name], TABLES[_name], JOBS[_name] = _sql, _tables, _job
+
+ORACLES["cash_value_premium_check"] = pricing.CASH_VALUE_PREMIUM_CHECK_SQL
+TABLES["cash_value_premium_check"] = PRODUCT
+JOBS["cash_value_premium_check"] = pricing.cash_value_premium_check_job
+ORACLES["rate_basis_load"] = pricing.RATE_BASIS_LOAD_SQL
+TABLES["rate_basis_load"] = ["mortality_rates", "illness_rates"]
+JOBS["rate_basis_load"] = pricing.rate_basis_job
