@@ -199,3 +199,84 @@ FROM ok
 WHERE t ->> '$.database' = 'shop_db' AND t ->> '$.type' IN ('insert', 'update', 'delete', 'bootstrap-insert')
   AND json_type(t, '$.data') = 'OBJECT' AND len(json_keys(t, '$.data')) > 0
 """
+
+# The dimension store from the change history: rule versions in change time, the rule in
+# force for each change, cell writes, and cells written before their table's last drop
+# removed.
+_DIMS = _CHANGES.replace("captured AS", "captured0 AS") + r""",
+captured AS (SELECT * FROM captured0),
+rraw AS (SELECT seq, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM rule_changes),
+rok AS MATERIALIZED (SELECT * FROM rraw WHERE coalesce(json_valid(t) AND try(json_type(t)) = 'OBJECT', false)),
+renv AS (
+  SELECT seq, t ->> '$.op' AS op, (t ->> '$.ts_ms')::BIGINT AS ts_ms,
+    CASE WHEN json_type(t, '$.before') = 'OBJECT' THEN json_transform(t -> '$.before', '"MAP(VARCHAR, VARCHAR)"') END
+      AS "before",
+    CASE WHEN json_type(t, '$.after') = 'OBJECT' THEN json_transform(t -> '$.after', '"MAP(VARCHAR, VARCHAR)"') END
+      AS "after"
+  FROM rok WHERE t ->> '$.op' IN ('r', 'c', 'u', 'd')),
+revents AS (
+  SELECT seq, ts_ms, CASE WHEN op = 'd' THEN 'remove' ELSE 'set' END AS kind,
+         CASE WHEN op = 'd' THEN "before" ELSE "after" END AS rule,
+         (CASE WHEN op = 'd' THEN "before" ELSE "after" END)['source_table'] AS src
+  FROM renv
+  UNION ALL
+  SELECT seq, ts_ms, 'remove', NULL, "before"['source_table'] FROM renv
+  WHERE op = 'u' AND "before"['source_table'] IS NOT NULL AND "before"['source_table'] <> "after"['source_table']),
+versions AS (SELECT *, lead(ts_ms) OVER (PARTITION BY src ORDER BY ts_ms, seq) AS valid_to
+             FROM revents WHERE src IS NOT NULL),
+ruled AS (
+  SELECT c.*, v.rule FROM captured c JOIN versions v
+    ON v.src = c.table_name AND c.ts_ms >= v.ts_ms AND (v.valid_to IS NULL OR c.ts_ms < v.valid_to)
+  WHERE v.kind = 'set'),
+lifecycle AS (
+  SELECT ts_ms, 'create' AS action, "after"['sink_table'] AS table_name FROM renv WHERE op IN ('r', 'c', 'u')
+  UNION ALL SELECT ts_ms, 'drop', "before"['sink_table'] FROM renv WHERE op IN ('d', 'u')),
+drops AS (SELECT table_name, max(ts_ms) AS dropped_at FROM lifecycle
+          WHERE action = 'drop' AND table_name IS NOT NULL GROUP BY table_name),
+cells AS (
+  SELECT rule['sink_table'] AS sink_table, "after"[rule['sink_row_key']] AS row_key,
+         unnest(map_keys("after")) AS field, unnest(map_values("after")) AS value, seq, ts_ms
+  FROM ruled WHERE op <> 'd' AND "after" IS NOT NULL),
+live AS (
+  SELECT c.* FROM cells c LEFT JOIN drops d ON d.table_name = c.sink_table
+  WHERE c.row_key IS NOT NULL AND c.sink_table IS NOT NULL AND (d.dropped_at IS NULL OR c.ts_ms >= d.dropped_at)),
+latest AS (SELECT sink_table, row_key, field, arg_max_null(value, seq) AS value FROM live GROUP BY ALL),
+dims AS (SELECT sink_table, row_key, map_from_entries(list(struct_pack(k := field, v := value))) AS cells
+         FROM latest GROUP BY sink_table, row_key)
+"""
+
+DIM_UPSERT_SQL = _DIMS + "SELECT sink_table, row_key, cells FROM dims"
+
+CDC_TOPIC_ROUTER_SQL = _DIMS + """
+SELECT seq, rule['sink_table'] AS topic, table_name, op AS operation, "after" AS data FROM ruled WHERE op <> 'd'
+"""
+
+DIM_LOOKUP_SQL = _DIMS + """
+SELECT row_key, cells, (SELECT count(*) FROM dims WHERE sink_table = 'dim_user_info') AS n_table_rows
+FROM dims WHERE sink_table = 'dim_user_info' ORDER BY row_key LIMIT 10
+"""
+
+DIM_DELETE_KEYS_SQL = _DIMS + """
+SELECT row_key, cells FROM dims WHERE sink_table = 'dim_user_info'
+  AND row_key NOT IN (SELECT "before"['id'] FROM captured
+                      WHERE table_name = 'user_info' AND op = 'd' AND "before"['id'] IS NOT NULL)
+"""
+
+COMMENT_FACT_ENRICHMENT_SQL = _DIMS + """
+, dic AS (
+  SELECT c.row_key, c.value, c.seq AS vseq, c.ts_ms AS vts,
+         (SELECT min(l.ts_ms) FROM lifecycle l WHERE l.action = 'drop' AND l.table_name = 'dim_base_dic'
+            AND l.ts_ms > c.ts_ms) AS killed_at
+  FROM cells c WHERE c.sink_table = 'dim_base_dic' AND c.field = 'dic_name' AND c.row_key IS NOT NULL),
+comments AS (
+  SELECT seq, ts_ms, "after"['id'] AS id, "after"['user_id'] AS user_id, "after"['sku_id'] AS sku_id,
+         "after"['appraise'] AS appraise, "after"['comment_txt'] AS comment_txt,
+         CASE WHEN regexp_full_match("after"['create_time'], '-?[0-9]+') THEN "after"['create_time']::BIGINT END
+           AS create_time
+  FROM captured WHERE table_name = 'comment_info' AND "after"['appraise'] IS NOT NULL)
+SELECT any_value(c.id) AS id, any_value(c.user_id) AS user_id, any_value(c.sku_id) AS sku_id,
+       any_value(c.appraise) AS appraise, arg_max_null(d.value, d.vseq) AS appraise_name,
+       any_value(c.comment_txt) AS comment_txt, any_value(c.create_time) AS create_time
+FROM comments c JOIN dic d ON d.row_key = c.appraise AND d.vts <= c.ts_ms AND (d.killed_at IS NULL OR d.killed_at > c.ts_ms)
+GROUP BY c.seq
+"""

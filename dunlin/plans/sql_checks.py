@@ -128,3 +128,10 @@ JOBS["cash_value_premium_check"] = pricing.cash_value_premium_check_job
 ORACLES["rate_basis_load"] = pricing.RATE_BASIS_LOAD_SQL
 TABLES["rate_basis_load"] = ["mortality_rates", "illness_rates"]
 JOBS["rate_basis_load"] = pricing.rate_basis_job
+
+for _name, _sql, _job in [("dim_upsert", cdc.DIM_UPSERT_SQL, streams.dim_sync_job),
+                          ("cdc_topic_router", cdc.CDC_TOPIC_ROUTER_SQL, cdc.topic_router_job),
+                          ("dim_lookup", cdc.DIM_LOOKUP_SQL, cdc.dim_lookup_job),
+                          ("dim_delete_keys", cdc.DIM_DELETE_KEYS_SQL, cdc.dim_delete_keys_job),
+                          ("comment_fact_enrichment", cdc.COMMENT_FACT_ENRICHMENT_SQL, streams.comment_fact_job)]:
+    ORACLES[_name], TABLES[_name], JOBS[_name] = _sql, ["db_changes", "rule_changes"], _job
