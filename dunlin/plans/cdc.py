@@ -280,3 +280,25 @@ SELECT any_value(c.id) AS id, any_value(c.user_id) AS user_id, any_value(c.sku_i
 FROM comments c JOIN dic d ON d.row_key = c.appraise AND d.vts <= c.ts_ms AND (d.killed_at IS NULL OR d.killed_at > c.ts_ms)
 GROUP BY c.seq
 """
+
+
+def _sorted_image(path: str) -> str:
+    return f"""CASE WHEN json_type(t, '{path}') = 'OBJECT' THEN '{{' || coalesce(array_to_string(list_transform(
+      list_sort(json_keys(t, '{path}')),
+      lambda k: to_json(k) || ':' || json_extract(t, '{path}."' || k || '"')::VARCHAR), ','), '') || '}}' END"""
+
+
+CDC_AUDIT_UPSERT_SQL = _CHANGES + f"""
+, rows AS (
+  SELECT seq,
+    coalesce((CASE WHEN op = 'd' THEN "before" ELSE "after" END)['id'],
+             (CASE WHEN op = 'd' THEN "before" ELSE "after" END)['dic_code']) || '_' || ts_ms::VARCHAR AS id,
+    CASE op WHEN 'r' THEN 'READ' WHEN 'c' THEN 'CREATE' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE' END AS op,
+    db AS db_name, table_name AS t_name, {_sorted_image('$.before')} AS log_before,
+    {_sorted_image('$.after')} AS log_after, ts_ms::VARCHAR AS ts
+  FROM captured)
+SELECT id, arg_max_null(op, seq) AS op, arg_max_null(db_name, seq) AS db_name, arg_max_null(t_name, seq) AS t_name,
+       arg_max_null(log_before, seq) AS log_before, arg_max_null(log_after, seq) AS log_after,
+       arg_max_null(ts, seq) AS ts
+FROM rows GROUP BY id
+"""

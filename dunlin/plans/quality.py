@@ -64,3 +64,33 @@ CLIENT_TEXT_AUDIT_SQL = f"""
 SELECT column_name, n_rows, n_empty, n_blank, n_bad, n_rows - n_empty - n_blank - n_bad AS n_ok
 FROM ({CLIENT_TEXT_AUDIT_SQL})
 """
+
+# Amounts in words, standard wording: per digit (most significant first, place p), a 零
+# when the digit above is zero and a non-zero digit came earlier, the digit and its place
+# unit, and the group unit at the end of a group that has a non-zero digit.
+CLAIM_AMOUNT_STATEMENTS_SQL = """
+WITH t AS (SELECT user_id, count(*) AS n_claims, sum(claim_mnt)::DECIMAL(38,6) AS total FROM claims GROUP BY user_id),
+r AS (SELECT *, round(total, 2) AS amt FROM t),
+d AS (SELECT *, abs(amt) AS a,
+        list_transform(string_split(floor(abs(amt))::DECIMAL(38,0)::VARCHAR, ''), lambda x: x::INTEGER) AS dg,
+        ((abs(amt) - floor(abs(amt))) * 100)::INTEGER AS cents
+      FROM r),
+w AS (
+  SELECT *, array_to_string(list_transform(range(1, len(dg) + 1), lambda i:
+      CASE WHEN dg[i] <> 0 THEN
+        CASE WHEN i > 1 AND dg[i - 1] = 0 AND list_max(dg[1:i - 1]) > 0 THEN '零' ELSE '' END
+        || ['零','壹','贰','叁','肆','伍','陆','柒','捌','玖'][dg[i] + 1]
+        || ['', '拾', '佰', '仟'][((len(dg) - i) % 4) + 1]
+      ELSE '' END
+      || CASE WHEN (len(dg) - i) % 4 = 0 AND list_max(dg[greatest(1, i - 3):i]) > 0
+              THEN ['', '万', '亿', '万'][least((len(dg) - i) // 4, 3) + 1] ELSE '' END), '') AS iw
+  FROM d)
+SELECT user_id, n_claims, total,
+  CASE WHEN total IS NULL THEN NULL ELSE
+    CASE WHEN amt < 0 THEN '负' ELSE '' END || CASE WHEN iw = '' THEN '零' ELSE iw END ||
+    CASE WHEN cents = 0 THEN '元整' ELSE '元' ||
+      CASE WHEN cents // 10 <> 0 THEN ['零','壹','贰','叁','肆','伍','陆','柒','捌','玖'][cents // 10 + 1] || '角' ELSE '' END ||
+      CASE WHEN cents % 10 <> 0 THEN ['零','壹','贰','叁','肆','伍','陆','柒','捌','玖'][cents % 10 + 1] || '分' ELSE '' END
+    END END AS words
+FROM w
+"""

@@ -135,3 +135,10 @@ for _name, _sql, _job in [("dim_upsert", cdc.DIM_UPSERT_SQL, streams.dim_sync_jo
                           ("dim_delete_keys", cdc.DIM_DELETE_KEYS_SQL, cdc.dim_delete_keys_job),
                           ("comment_fact_enrichment", cdc.COMMENT_FACT_ENRICHMENT_SQL, streams.comment_fact_job)]:
     ORACLES[_name], TABLES[_name], JOBS[_name] = _sql, ["db_changes", "rule_changes"], _job
+
+ORACLES["cdc_audit_upsert"], TABLES["cdc_audit_upsert"], JOBS["cdc_audit_upsert"] = (
+    cdc.CDC_AUDIT_UPSERT_SQL, ["db_changes"], streams.cdc_audit_job)
+ORACLES["log_fanout"], TABLES["log_fanout"], JOBS["log_fanout"] = (
+    clickstream.LOG_FANOUT_SQL, ["app_log"], streams.log_fanout_job)
+ORACLES["claim_amount_statements"], TABLES["claim_amount_statements"], JOBS["claim_amount_statements"] = (
+    quality.CLAIM_AMOUNT_STATEMENTS_SQL, ["claims"], quality.claim_statements_job)
