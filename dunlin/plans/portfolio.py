@@ -194,3 +194,36 @@ HIGH_NET_WORTH_SHARE_SQL = _portfolio_sql(
 REGIONAL_SUMMARY_SQL = _portfolio_sql(
     "SELECT direction, count(*) AS sum_users, sum(prem_thismonth)::DECIMAL(24,6) AS sum_prem, sum(cv_1b) AS sum_cv_1b, "
     "sum(sur_ben) AS sum_sur_ben, sum(rsv2_re) AS sum_rsv2_re FROM this_month GROUP BY direction")
+
+POLICY_VALUATION_HISTORY_SQL = _portfolio_sql("""
+, hmonths AS (SELECT d::DATE AS day, strftime(d, '%Y-%m') AS month
+              FROM generate_series(DATE '2015-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(d)),
+hvalued AS (
+  SELECT m.month, m.day, p.*, h.sex, h.direction,
+    ceil((12 * (year(m.day) - year(p.buy)) + (month(m.day) - month(p.buy))
+      + CASE WHEN day(m.day) = day(p.buy) OR (m.day = last_day(m.day) AND p.buy = last_day(p.buy)) THEN 0
+             ELSE (day(m.day) - day(p.buy)) / 31.0 END) / 12.0)::INTEGER AS y
+  FROM hmonths m CROSS JOIN pol p JOIN policy_holders h ON h.user_id = p.user_id)
+SELECT v.pol_no, v.user_id, v.sex, v.age_buy, v.ppp, v.y AS policy_year, v.buy_datetime, v.insur_code,
+       v.insur_name, v.direction, pr.cv_1a, pr.cv_1b, pr.sur_ben, pr.np, pr.rsv1_re, pr.rsv2_re, pr.np_,
+       s.prem::DECIMAL(14,6) AS prem_std,
+       CASE WHEN v.y <= v.ppp AND month(v.day) = month(v.buy) THEN s.prem ELSE 0 END::DECIMAL(14,6) AS prem_thismonth,
+       v.month
+FROM hvalued v
+JOIN product pr ON pr.sex = v.sex AND pr.ppp = v.ppp AND pr.age_buy = v.age_buy AND pr.policy_year = v.y
+JOIN supplied_premiums s ON s.sex = v.sex AND s.ppp = v.ppp AND s.age_buy = v.age_buy
+""")
+
+MONTHLY_KPI_PUBLISH_SQL = _portfolio_sql("""
+SELECT 'policy_valuation_month' AS table_name, '{month}' AS month, (SELECT count(*) FROM this_month) AS n_rows
+UNION ALL SELECT 'premium_growth', '{month}', 1
+UNION ALL SELECT 'first_year_premium_share', '{month}', 1
+UNION ALL SELECT 'new_business_avg_premium', '{month}',
+  (SELECT count(*) FROM (SELECT DISTINCT insur_code, insur_name FROM new_business))
+UNION ALL SELECT 'claim_incidence', '{month}', (SELECT count(*) FROM incidence)
+UNION ALL SELECT 'new_business_margin', '{month}',
+  (SELECT count(*) FROM (SELECT DISTINCT t.insur_code, t.insur_name FROM this_month t JOIN supplied_premiums s
+                         ON s.sex = t.sex AND s.ppp = t.ppp AND s.age_buy = t.age_buy))
+UNION ALL SELECT 'high_net_worth_share', '{month}', 1
+UNION ALL SELECT 'regional_summary', '{month}', (SELECT count(DISTINCT coalesce(direction, '<null>')) FROM this_month)
+""")

@@ -142,3 +142,8 @@ ORACLES["log_fanout"], TABLES["log_fanout"], JOBS["log_fanout"] = (
     clickstream.LOG_FANOUT_SQL, ["app_log"], streams.log_fanout_job)
 ORACLES["claim_amount_statements"], TABLES["claim_amount_statements"], JOBS["claim_amount_statements"] = (
     quality.CLAIM_AMOUNT_STATEMENTS_SQL, ["claims"], quality.claim_statements_job)
+
+ORACLES["policy_valuation_history"], TABLES["policy_valuation_history"], JOBS["policy_valuation_history"] = (
+    portfolio.POLICY_VALUATION_HISTORY_SQL, PORTFOLIO, portfolio.valuation_history_job)
+ORACLES["monthly_kpi_publish"], TABLES["monthly_kpi_publish"], JOBS["monthly_kpi_publish"] = (
+    portfolio.MONTHLY_KPI_PUBLISH_SQL, PORTFOLIO, portfolio.publish_month)
