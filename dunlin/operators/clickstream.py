@@ -249,3 +249,29 @@ def log_fanout(raw: DataFrame, zone: str = CHINA) -> DataFrame:
     logs = parse_logs(raw.filter(F.col("value").isNotNull()))
     repaired = visitor_flag_repair(logs, zone)
     return fanout_clean(repaired).unionByName(fanout_dirty(raw))
+
+
+def parse_all(raw: DataFrame) -> DataFrame:
+    """Every non-NULL message parsed once: ``clean`` (a JSON object with a text device id
+    and an integer ts), the parsed parts for valid messages, and the raw text kept only
+    for the others.  Written as a stage table, it lets several outputs read the columns
+    they need instead of parsing the text again."""
+    c = classify_json(raw.filter(F.col("value").isNotNull()))
+    m = F.when(F.col("_valid"), F.from_json(F.col("_text"), LOG_SCHEMA))
+    df = c.select("seq", "value", "_valid", m.alias("_m"))
+    df = df.select("seq", *[F.col(f"_m.{k}").alias(k) for k in ("common", "start", "page", "err", "displays",
+                                                                  "actions", "ts")], "value", "_valid")
+    clean = F.col("_valid") & F.col("common")["mid"].isNotNull() & F.col("ts").isNotNull()
+    return df.select("seq", "common", "start", "page", "err", "displays", "actions", "ts",
+                     clean.alias("clean"), F.when(~clean, F.col("value")).alias("raw"))
+
+
+def log_fanout_staged(parsed: DataFrame, zone: str = CHINA) -> DataFrame:
+    """The click-log job over a ``parse_all`` stage: the flag repair reads four columns of
+    the clean rows, and the outputs are built without parsing again."""
+    clean = parsed.filter(F.col("clean"))
+    repaired = visitor_flag_repair(clean, zone)
+    dirty = parsed.filter(~F.col("clean")).select(
+        F.lit("dirty").alias("route"), "seq", F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("string").alias("is_new"), F.lit(None).cast("map<string,string>").alias("body"), "raw")
+    return fanout_clean(repaired).unionByName(dirty)
