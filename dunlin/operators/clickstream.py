@@ -58,7 +58,8 @@ def parse_logs(df: DataFrame, value_col: str = "value") -> DataFrame:
 def time_normalize(logs: DataFrame, zone: str = CHINA) -> DataFrame:
     """Uniform time columns for messages with a numeric ``ts`` (epoch ms, as given)."""
     df = logs.filter(F.col("ts").isNotNull())
-    return df.select("seq", F.col("ts").alias("ts_ms"), *[c.alias(n) for n, c in event_time_columns(F.col("ts"), zone).items()])
+    cols = event_time_columns(F.col("ts"), zone)
+    return df.select("seq", F.col("ts").alias("ts_ms"), *[c.alias(n) for n, c in cols.items()])
 
 
 def day_calendar(spark: SparkSession, first: int, last: int) -> DataFrame:

@@ -95,7 +95,8 @@ def categorical_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     counts = melt(df, cols).filter(F.col("value").isNotNull()).groupBy("column_name", "value").count()
     per = counts.groupBy("column_name").agg(
         F.sum("count").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
-        F.min_by(F.struct("value", "count"), F.struct((-F.col("count")).alias("c"), F.col("value").alias("v"))).alias("_t"))
+        F.min_by(F.struct("value", "count"),
+                 F.struct((-F.col("count")).alias("c"), F.col("value").alias("v"))).alias("_t"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     out = names.join(per, "column_name", "left")
     return out.select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
@@ -282,10 +283,13 @@ def head_tail(df: DataFrame, order: str, n: int = 10) -> DataFrame:
     """The first and last ``n`` rows by ``order``; rank 1 is the smallest (head) or the
     largest (tail)."""
     cols = df.columns
-    head = df.orderBy(F.asc(order)).limit(n).withColumn(
-        "rank", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.asc(order)))).withColumn("end", F.lit("head"))
-    tail = df.orderBy(F.desc(order)).limit(n).withColumn(
-        "rank", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.desc(order)))).withColumn("end", F.lit("tail"))
+    # Each side is first cut to n rows (a top-n per task, then a merge), so the ranking
+    # window sees at most n rows.
+    head = df.orderBy(F.asc(order)).limit(n)
+    head = head.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.asc(order))))
+    tail = df.orderBy(F.desc(order)).limit(n)
+    tail = tail.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.desc(order))))
+    head, tail = head.withColumn("end", F.lit("head")), tail.withColumn("end", F.lit("tail"))
     return head.unionByName(tail).select("end", "rank", *cols)
 
 

@@ -190,7 +190,8 @@ FROM last WHERE e.kind = 'set'
 """
 
 ROW_CHANGE_FILTER_SQL = r"""
-WITH raw AS (SELECT seq, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM row_change_feed),
+WITH raw AS (SELECT seq, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t
+             FROM row_change_feed),
 ok AS MATERIALIZED (SELECT * FROM raw WHERE coalesce(json_valid(t) AND try(json_type(t)) = 'OBJECT', false))
 SELECT seq, t ->> '$.table' AS table_name, t ->> '$.type' AS type,
        json_transform(t -> '$.data', '"MAP(VARCHAR, VARCHAR)"') AS data,

@@ -2,8 +2,9 @@
 
 ``build_product_tables`` runs the stages in order.  Each stage is written once at full
 precision to a stage table that the next stage reads (which cuts the lineage and keeps
-plans short), and is published with its declared decimal types for the warehouse.  The ``(spark, data_dir)`` functions below are the jobs
-a scheduler calls; each returns one stage's table as a DataFrame.
+plans short), and is published with its declared decimal types for the warehouse.  The
+``(spark, data_dir)`` functions below are the jobs a scheduler calls; each returns one
+stage's table as a DataFrame.
 """
 
 from __future__ import annotations

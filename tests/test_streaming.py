@@ -73,3 +73,38 @@ def test_comment_facts_see_dictionary_updates_between_batches(spark, scratch):
     run()
     got = sorted((r.id, r.appraise_name) for r in spark.read.json(facts).collect())
     assert got == [("1", "good"), ("5", "great")]
+
+
+def test_archive_stream_restart_loses_and_doubles_nothing(spark, scratch):
+    src, sink, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    # Made-up messages for the test; the second one is damaged on purpose.
+    _write(spark, src, "b1", [(1, _msg("a", "1", DAY1)), (2, "{oops")])
+    jobs.day_bucket_stream(spark, topic_stream(spark, src), sink, cp)
+    _write(spark, src, "b2", [(3, _msg("a", "1", DAY2))])
+    jobs.day_bucket_stream(spark, topic_stream(spark, src), sink, cp)
+    jobs.day_bucket_stream(spark, topic_stream(spark, src), sink, cp)
+    index = sorted((r.seq, r.bucket) for r in spark.read.parquet(f"{sink}/index").collect())
+    assert index == [(1, "day=20240601"), (2, "error_bucket"), (3, "day=20240602")]
+    lines = spark.read.text(f"{sink}/lines").collect()
+    assert len(lines) == 3
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch):
+    from dunlin.operators import cdc
+    # Made-up change message for the test.
+    change = json.dumps({"before": None, "after": {"id": 1}, "source": {"db": "shop_db", "table": "t"},
+                         "op": "c", "ts_ms": 5})
+    batch = spark.createDataFrame([(1, change)], "seq bigint, value string")
+    write = jobs.batch_writer(f"{scratch}/rows", lambda b: cdc.audit_rows(cdc.capture_changes(b)))
+    write(batch, 0)
+    write(batch, 0)
+    assert jobs.audit_serving_table(spark, f"{scratch}/rows").count() == 1
+    assert spark.read.parquet(f"{scratch}/rows").count() == 1
+
+
+def test_staged_batch_fanout_equals_plain(spark):
+    raw = spark.createDataFrame([(1, _msg("a", "1", DAY1)), (2, _msg("a", "1", DAY2)), (3, "[1]")],
+                                "seq bigint, value string")
+    staged = sorted((r.route, r.seq, r.is_new, r.raw) for r in cs.log_fanout_staged(cs.parse_all(raw)).collect())
+    plain = sorted((r.route, r.seq, r.is_new, r.raw) for r in cs.log_fanout(raw).collect())
+    assert staged == plain
