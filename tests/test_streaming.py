@@ -108,3 +108,21 @@ def test_staged_batch_fanout_equals_plain(spark):
     staged = sorted((r.route, r.seq, r.is_new, r.raw) for r in cs.log_fanout_staged(cs.parse_all(raw)).collect())
     plain = sorted((r.route, r.seq, r.is_new, r.raw) for r in cs.log_fanout(raw).collect())
     assert staged == plain
+
+
+def test_visitor_state_expiry_is_optional(spark, scratch):
+    import time
+
+    src = f"{scratch}/src"
+    _write(spark, src, "b1", [(1, _msg("a", "1", DAY1))])
+    for ttl, label in ((None, "keep"), (1, "expire")):
+        sink, cp = f"{scratch}/{label}/out", f"{scratch}/{label}/cp"
+        jobs.visitor_flag_stream(spark, topic_stream(spark, src), sink, cp, ttl_ms=ttl)
+    time.sleep(0.05)
+    _write(spark, src, "b2", [(2, _msg("a", "1", DAY2))])
+    got = {}
+    for ttl, label in ((None, "keep"), (1, "expire")):
+        sink, cp = f"{scratch}/{label}/out", f"{scratch}/{label}/cp"
+        jobs.visitor_flag_stream(spark, topic_stream(spark, src), sink, cp, ttl_ms=ttl)
+        got[label] = [r.is_new for r in spark.read.parquet(sink).orderBy("seq").collect()]
+    assert got == {"keep": ["1", "0"], "expire": ["1", "1"]}
