@@ -80,10 +80,6 @@ def value_policies(holders: DataFrame, policies: DataFrame, product: DataFrame,
     return df.select(*VALUATION_COLUMNS)
 
 
-def _sum_dec(col: str, typ: str = "decimal(24,6)") -> Column:
-    return F.sum(col).cast(typ)
-
-
 def premium_growth(valued: DataFrame, month: str, last_month: str) -> DataFrame:
     """This month's and last month's premium due and the growth rate; always one row.
 

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.checks import amount_in_words, id_card_verdict
 from dunlin.operators import profiling as pr
-from dunlin.plans import profiling, quality
 
 
 def test_iqr_fences_and_outlier(spark):
