@@ -9,7 +9,8 @@ stage's table as a DataFrame.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,8 @@ class ProductTables:
 
     rates: DataFrame
     life: DataFrame
-    factors: DataFrame
-    premium: DataFrame
+    factors: DataFrame | None
+    premium: DataFrame | None
     cv_base: DataFrame | None = None
     cv_factors: DataFrame | None = None
     cv_premium: DataFrame | None = None
@@ -60,6 +61,22 @@ class ProductTables:
     mnp: DataFrame | None = None
     rsv_schedule: DataFrame | None = None
     product: DataFrame | None = None
+    pending: list[Future] = field(default_factory=list)
+
+    def wait(self) -> None:
+        """Wait for the typed publications still being written; re-raise their errors."""
+        for f in self.pending:
+            f.result()
+        self.pending.clear()
+
+
+# Typed publications do not feed later stages, so they are written on background threads
+# while the chain goes on (Spark runs jobs from several threads side by side).
+_PUBLISHER = ThreadPoolExecutor(max_workers=4, thread_name_prefix="publish")
+
+
+def _publish_later(tables: "ProductTables", df: DataFrame, path: str, types: dict[str, str]) -> None:
+    tables.pending.append(_PUBLISHER.submit(publish_table, df, path, types))
 
 
 def price_product(spark: SparkSession, mortality: DataFrame, illness: DataFrame, loadings: DataFrame,
@@ -71,18 +88,21 @@ def price_product(spark: SparkSession, mortality: DataFrame, illness: DataFrame,
     ``premium`` under ``out_dir``.
     """
     grid = act.pricing_grid(spark, basis)
-    check_grid(grid, basis)
+    check = _PUBLISHER.submit(check_grid, grid, basis)
     rates = act.decrement_rates(grid, mortality, illness, basis)
     life = stage_table(act.life_table(rates), f"{out_dir}/stage/life_table")
-    publish_table(life, f"{out_dir}/life_table", LIFE_TYPES)
+    tables = ProductTables(rates=rates, life=life, factors=None, premium=None)
+    tables.pending.append(check)
+    _publish_later(tables, life, f"{out_dir}/life_table", LIFE_TYPES)
     factors = act.expense_benefit_factors(life, loadings, basis)
     factors = stage_table(factors.select(*act.FACTOR_COLUMNS, "bpp", "bpp_flag"),
                           f"{out_dir}/stage/pricing_factors")
-    publish_table(factors, f"{out_dir}/pricing_factors", act.FACTOR_TYPES)
+    _publish_later(tables, factors, f"{out_dir}/pricing_factors", act.FACTOR_TYPES)
     comps = act.premium_components(factors, basis.pricing_rate)
     premium = stage_table(act.gross_premium(comps, basis), f"{out_dir}/stage/premium")
-    publish_table(premium, f"{out_dir}/premium", {"prem": "decimal(14,6)"})
-    return ProductTables(rates=rates, life=life, factors=factors, premium=premium)
+    _publish_later(tables, premium, f"{out_dir}/premium", {"prem": "decimal(14,6)"})
+    tables.factors, tables.premium = factors, premium
+    return tables
 
 
 def value_product(tables: ProductTables, premiums: DataFrame, out_dir: str,
@@ -95,17 +115,17 @@ def value_product(tables: ProductTables, premiums: DataFrame, out_dir: str,
     base = act.cash_value_base(tables.factors, basis)
     cvf = stage_table(act.cash_value_factors(base, basis), f"{out_dir}/stage/cv_factors")
     cvp = stage_table(act.cash_value_premium(cvf, premiums, basis), f"{out_dir}/stage/cv_premium")
-    publish_table(cvp, f"{out_dir}/cv_premium", {"prem_cv": "decimal(15,7)"})
+    _publish_later(tables, cvp, f"{out_dir}/cv_premium", {"prem_cv": "decimal(15,7)"})
     pvs = act.cash_value_present_values(cvf, premiums, cvp, basis)
     cvs = stage_table(act.cash_value_schedule(pvs, basis), f"{out_dir}/stage/cash_value")
-    publish_table(cvs, f"{out_dir}/cash_value", {c: MONEY for c in CV_MEASURES})
+    _publish_later(tables, cvs, f"{out_dir}/cash_value", {c: MONEY for c in CV_MEASURES})
     rpv = act.reserve_present_values(tables.factors, premiums, basis)
     mnp = stage_table(act.modified_net_premium(rpv), f"{out_dir}/stage/modified_net_premium")
     rsv = stage_table(act.reserve_schedule(mnp, cvs), f"{out_dir}/stage/reserve")
-    publish_table(rsv, f"{out_dir}/reserve", {c: MONEY for c in RSV_MEASURES})
+    _publish_later(tables, rsv, f"{out_dir}/reserve", {c: MONEY for c in RSV_MEASURES})
     product = stage_table(act.product_actuarial_table(cvs, rsv, mnp, basis), f"{out_dir}/stage/product")
-    publish_table(product, f"{out_dir}/product",
-                  {c: MONEY for c in ["cv_1a", "cv_1b", "sur_ben", "np", "rsv2_re"]})
+    _publish_later(tables, product, f"{out_dir}/product",
+                   {c: MONEY for c in ["cv_1a", "cv_1b", "sur_ben", "np", "rsv2_re"]})
     tables.cv_base, tables.cv_factors, tables.cv_premium = base, cvf, cvp
     tables.cv_pvs, tables.cv_schedule, tables.rsv_pvs = pvs, cvs, rpv
     tables.mnp, tables.rsv_schedule, tables.product = mnp, rsv, product
@@ -121,6 +141,7 @@ def build_product_tables(spark: SparkSession, data_dir: str, out_dir: str | None
                            read_table(spark, data_dir, "expense_loadings"), out_dir, basis)
     if with_values:
         value_product(tables, read_table(spark, data_dir, "supplied_premiums"), out_dir, basis)
+    tables.wait()
     return tables
 
 
