@@ -8,6 +8,8 @@ partition, so reruns are idempotent and other months stay as they are.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,10 +103,16 @@ def publish_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
     last = previous_month(month)
     valued_last = p.publish_valuation(last)
     valued = p.publish_valuation(month)
-    counts = [("policy_valuation_month", month, valued.count())]
-    for name in KPI_SPECS:
+
+    def publish(name: str) -> tuple[str, str, int]:
         out = p.publish_kpi(name, p.kpi(name, month, valued, valued_last), month)
-        counts.append((name, month, out.count()))
+        return name, month, out.count()
+
+    # The seven KPIs read the published valuation and not each other, so their jobs run
+    # side by side; results keep the table order.
+    with ThreadPoolExecutor(max_workers=len(KPI_SPECS), thread_name_prefix="kpi") as pool:
+        kpis = list(pool.map(publish, KPI_SPECS))
+    counts = [("policy_valuation_month", month, valued.count())] + kpis
     return spark.createDataFrame(counts, "table_name string, month string, n_rows bigint")
 
 
