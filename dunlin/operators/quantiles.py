@@ -87,13 +87,19 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], groups:
 def _resolve(long: DataFrame, br: DataFrame, groups: list[str]) -> DataFrame:
     keys = [*groups, "column_name"]
     j = _join(long, br.select(*keys, "i", "lo", "hi"), keys)
-    below = j.groupBy(*keys, "i").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    hist = j.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).groupBy(*keys, "i", "v").agg(
-        F.count(F.lit(1)).alias("c"))
+    # One aggregate gives both the count below the bracket and the histogram inside it:
+    # each value is marked below (-1), inside (0) or above (1), and only inside values
+    # keep their value as a grouping key.
+    side = F.when(F.col("v") < F.col("lo"), F.lit(-1)).when(F.col("v") > F.col("hi"), F.lit(1)).otherwise(F.lit(0))
+    marked = j.select(*keys, "i", side.alias("side"), F.when(side == 0, F.col("v")).alias("v"))
+    counts = marked.groupBy(*keys, "i", "side", "v").agg(F.count(F.lit(1)).alias("c"))
+    below = counts.filter(F.col("side") == -1).select(*keys, "i", F.col("c").alias("below"))
+    hist = counts.filter(F.col("side") == 0).select(*keys, "i", "v", "c")
     w = Window.partitionBy(*keys, "i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("upto", F.sum("c").over(w))
-    hist = _join(hist, below, [*keys, "i"]).withColumns({"first_rank": F.col("below") + F.col("upto") - F.col("c"),
-                                                        "last_rank": F.col("below") + F.col("upto") - 1})
+    hist = _join(hist, below, [*keys, "i"], "left").withColumn("below", F.coalesce(F.col("below"), F.lit(0)))
+    hist = hist.withColumns({"first_rank": F.col("below") + F.col("upto") - F.col("c"),
+                             "last_rank": F.col("below") + F.col("upto") - 1})
     b = _join(br, hist, [*keys, "i"], "left")
     at_lo = (F.col("k_lo") >= F.col("first_rank")) & (F.col("k_lo") <= F.col("last_rank"))
     at_hi = (F.col("k_hi") >= F.col("first_rank")) & (F.col("k_hi") <= F.col("last_rank"))
