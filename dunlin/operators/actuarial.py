@@ -169,7 +169,7 @@ aggregate(
 """
 
 
-def life_table(rates: DataFrame) -> DataFrame:
+def life_table(rates: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Rounded survivorship and multiple-decrement recurrences per cell.
 
     Each cell's years are gathered into one year-sorted array (bounded by the terminal
@@ -177,10 +177,11 @@ def life_table(rates: DataFrame) -> DataFrame:
     year-by-year calculation does.  ``exp(sum(log))`` or a product aggregate would round
     only once and drift from the stepwise values.
     """
+    keys = keys or CELL
     rows = F.struct("policy_year", "age", "bpp", "ppp_flag", "qx", "qx_d", "qx_ci")
     return (
-        rates.groupBy(*CELL).agg(F.sort_array(F.collect_list(rows)).alias("rows"))
-        .select(*CELL, F.inline(F.expr(_LIFE_FOLD)))
+        rates.groupBy(*keys).agg(F.sort_array(F.collect_list(rows)).alias("rows"))
+        .select(*keys, F.inline(F.expr(_LIFE_FOLD)))
     )
 
 

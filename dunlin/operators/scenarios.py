@@ -1,0 +1,110 @@
+"""Pricing many rate bases in one plan.
+
+One product's grid is small (274 cells, 19,338 rows), so pricing grows with the number of
+bases priced, not with the portfolio.  Here the assumptions are a table with one row per
+scenario; each scenario's cells and years are generated from its row, the scenario id is
+part of the cell key, and every assumption is a column, so a thousand scenarios are one
+set of jobs whose windows and aggregates are partitioned by (scenario, cell).  The rounded
+recurrences reuse the per-cell fold of ``actuarial.life_table``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from dunlin.operators import actuarial as act
+from dunlin.operators.actuarial import CELL, DEFAULT_BASIS, RATE, Basis
+
+SCENARIO_SCHEMA = ("scenario_id string, pricing_rate double, sa double, mortality_multiplier double, "
+                   "disability_multiple double, care_ratio double, care_end_age int")
+KEYS = ["scenario_id", *CELL]
+PARAMS = ["pricing_rate", "sa", "mortality_multiplier", "disability_multiple", "care_ratio", "care_end_age"]
+
+
+def scenario_grid(scenarios: DataFrame, basis: Basis = DEFAULT_BASIS) -> DataFrame:
+    """Cells and policy years of every scenario (cell layout and terminal age from
+    ``basis``), each row carrying its scenario's assumptions."""
+    terms = F.array(*[F.lit(int(m)) for m in basis.terms])
+    sexes = F.array(*[F.lit(x) for x in basis.sexes])
+    cells = (scenarios.select("scenario_id", *PARAMS)
+             .withColumn("sex", F.explode(sexes)).withColumn("ppp", F.explode(terms))
+             .withColumn("age_buy", F.explode(F.sequence(F.lit(basis.min_age), F.lit(basis.max_age))))
+             .filter(F.col("age_buy") <= F.least(F.lit(basis.max_age), F.lit(basis.max_end_age) - F.col("ppp")))
+             .withColumn("bpp", (F.lit(basis.terminal_age) - F.col("age_buy")).cast("int")))
+    return (cells.withColumn("policy_year", F.explode(F.sequence(F.lit(1), F.col("bpp"))))
+            .withColumn("age", (F.col("age_buy") + F.col("policy_year") - 1).cast("int"))
+            .withColumn("ppp_flag", (F.col("policy_year") <= F.col("ppp")).cast("int"))
+            .withColumn("bpp_flag", (F.col("policy_year") <= F.col("bpp")).cast("int")))
+
+
+def _r12(c: Column) -> Column:
+    return F.bround(c, 12).cast(RATE)
+
+
+def scenario_rates(grid: DataFrame, mortality: DataFrame, illness: DataFrame) -> DataFrame:
+    """Decrement rates per scenario row; the death rate is scaled by the scenario's
+    mortality multiplier before rounding."""
+    mort = mortality.select(F.col("age").cast("int").alias("age"), F.col("cl1").alias("_q_m"),
+                            F.col("cl2").alias("_q_f"))
+    ill = illness.select(F.col("age").cast("int").alias("age"), F.col("male").alias("_ci_m"),
+                         F.col("female").alias("_ci_f"), F.col("k_male").alias("_k_m"), F.col("k_female").alias("_k_f"))
+    male = F.col("sex") == "M"
+    flag = F.col("bpp_flag").cast("decimal(1,0)")
+    over = F.col("age") > 105
+    df = grid.join(mort, "age", "left").join(ill, "age", "left")
+    mult = F.col("mortality_multiplier").cast("decimal(10,6)")
+    qx = F.when(over, F.lit(0)).otherwise(F.when(male, F.col("_q_m")).otherwise(F.col("_q_f")) * mult * flag)
+    kx = F.when(over, F.lit(0)).otherwise(F.when(male, F.col("_k_m")).otherwise(F.col("_k_f")) * flag)
+    qx_ci = F.when(male, F.col("_ci_m")).otherwise(F.col("_ci_f")) * flag
+    df = df.withColumns({"qx": _r12(qx), "kx": _r12(kx), "qx_ci": _r12(qx_ci)})
+    qx_d = F.when(F.col("age") == 105, F.col("qx") - F.col("qx_ci")).otherwise(
+        F.col("qx") * (F.lit(1) - F.col("kx"))) * flag
+    return df.withColumn("qx_d", _r12(qx_d)).drop("_q_m", "_q_f", "_ci_m", "_ci_f", "_k_m", "_k_f")
+
+
+def _suffix(col: Column, strict: bool = False) -> Column:
+    w = Window.partitionBy(*KEYS).orderBy(F.desc("policy_year"))
+    return F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow))
+
+
+def scenario_premiums(grid: DataFrame, mortality: DataFrame, illness: DataFrame, loadings: DataFrame,
+                      basis: Basis = DEFAULT_BASIS) -> DataFrame:
+    """Level annual gross premium per scenario and cell, each at its scenario's rate, sum
+    assured and benefit assumptions."""
+    params = grid.select("scenario_id", *PARAMS).distinct()
+    life = act.life_table(scenario_rates(grid, mortality, illness), KEYS)
+    df = life.join(params, "scenario_id")
+    u = F.lit(1.0) + F.col("pricing_rate")
+    x = F.col("age").cast("double")
+    load = loadings.select(F.col("ppp").cast("int").alias("ppp"),
+                           F.array(*[F.col(c).cast("double") for c in ("r1", "r2", "r3", "r4", "r5", "r6_")])
+                           .alias("_load"))
+    df = df.join(load, "ppp", "left").withColumns({
+        "cx_": F.col("dx_d").cast("double") / F.pow(u, x + 1) * F.pow(u, F.lit(0.5)),
+        "ci_cx_": F.col("dx_ci").cast("double") / F.pow(u, x + 1) * F.pow(u, F.lit(0.5)),
+        "dx": F.col("lx").cast("double") / F.pow(u, x),
+        "expense": F.element_at("_load", F.least(F.col("policy_year"), F.lit(6))) * F.col("ppp_flag"),
+        "db1": F.col("disability_multiple") * (F.col("policy_year") <= F.col("bpp")).cast("double"),
+        "db2_factor": F.when(F.col("age") < F.col("care_end_age"), F.col("care_ratio")).otherwise(F.lit(0.0)),
+        "db3": F.when(F.col("age") >= F.col("care_end_age"), F.col("care_ratio")).otherwise(F.lit(0.0)),
+        "db4": F.least(F.col("ppp"), F.col("policy_year")).cast("double"),
+    })
+    df = df.withColumns({
+        "db2": F.try_divide(_suffix(F.col("dx") * F.col("db2_factor")), F.col("dx")),
+        "db5": F.try_divide(F.coalesce(_suffix(F.col("dx") * F.col("ppp_flag"), strict=True), F.lit(0.0)),
+                            F.col("dx")) * F.pow(u, F.lit(0.5)),
+    })
+    h = F.when(F.col("policy_year") == 1, F.lit(0.5) * F.pow(u, F.lit(-0.25))).otherwise(F.lit(1.0))
+    c = F.col
+    comps = df.groupBy(*KEYS, "pricing_rate", "sa").agg(
+        F.sum(h * c("ci_cx_") * c("db1")).alias("t11"), F.sum(h * c("ci_cx_") * c("db2")).alias("v11"),
+        F.sum(c("dx") * c("db3")).alias("w11"), F.sum(c("dx") * c("ppp_flag")).alias("q11"),
+        F.sum(c("dx") * c("expense")).alias("s11"), F.sum(c("cx_") * c("db4")).alias("x11"),
+        F.sum(c("ci_cx_") * c("db5")).alias("y11"),
+        F.max(F.when(c("policy_year") == 1, c("ci_cx_"))).alias("_ci1"))
+    t9 = F.lit(0.5) * c("_ci1") * F.pow(F.lit(1.0) + c("pricing_rate"), F.lit(0.25))
+    prem = F.try_divide(c("sa") * (c("t11") + c("v11") + c("w11")),
+                        c("q11") - t9 - t9 - c("s11") - c("x11") - c("y11"))
+    return comps.select(*KEYS, (F.lit(basis.terminal_age) - c("age_buy")).cast("int").alias("bpp"), "sa",
+                        c("pricing_rate").alias("interest_rate"), prem.alias("prem"))

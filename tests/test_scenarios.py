@@ -1,0 +1,21 @@
+from dunlin.operators.scenarios import SCENARIO_SCHEMA, scenario_grid, scenario_premiums
+from dunlin.plans import pricing
+from dunlin.sources.tables import read_table
+
+
+def test_many_bases_in_one_plan(spark, sf_small):
+    scenarios = spark.createDataFrame([("base", 0.035, 10000.0, 1.0, 1.0, 0.1, 75),
+                                       ("double_sa", 0.035, 20000.0, 1.0, 1.0, 0.1, 75),
+                                       ("rate_45", 0.045, 10000.0, 1.0, 1.0, 0.1, 75)], SCENARIO_SCHEMA)
+    grid = scenario_grid(scenarios)
+    assert grid.count() == 3 * 19338
+    prem = scenario_premiums(grid, read_table(spark, sf_small, "mortality_rates"),
+                             read_table(spark, sf_small, "illness_rates"),
+                             read_table(spark, sf_small, "expense_loadings"))
+    got = {(r.scenario_id, r.sex, r.ppp, r.age_buy): r.prem for r in prem.collect()}
+    single = {(r.sex, r.ppp, r.age_buy): r.prem for r in pricing.gross_premium_job(spark, sf_small).collect()}
+    assert len(got) == 3 * 274
+    for cell, p in single.items():
+        assert abs(got[("base", *cell)] - p) <= 1e-9 * p
+        assert abs(got[("double_sa", *cell)] - 2 * p) <= 1e-9 * p
+        assert got[("rate_45", *cell)] < p
