@@ -126,3 +126,14 @@ def test_visitor_state_expiry_is_optional(spark, scratch):
         jobs.visitor_flag_stream(spark, topic_stream(spark, src), sink, cp, ttl_ms=ttl)
         got[label] = [r.is_new for r in spark.read.parquet(sink).orderBy("seq").collect()]
     assert got == {"keep": ["1", "0"], "expire": ["1", "1"]}
+
+
+def test_topic_router_stream_equals_batch(spark, scratch, sf_small):
+    from dunlin.operators import cdc
+
+    stream = sorted((r.seq, r.topic, r.operation) for r in jobs.topic_router_job(spark, sf_small).collect())
+    changes = spark.read.parquet(f"{sf_small}/db_changes.parquet").select("seq", "value")
+    rules = spark.read.parquet(f"{sf_small}/rule_changes.parquet").select("seq", "value")
+    batch = sorted((r.seq, r.topic, r.operation)
+                   for r in cdc.topic_messages(cdc.capture_changes(changes), rules).collect())
+    assert stream == batch and len(stream) > 0
