@@ -137,3 +137,23 @@ def test_topic_router_stream_equals_batch(spark, scratch, sf_small):
     batch = sorted((r.seq, r.topic, r.operation)
                    for r in cdc.topic_messages(cdc.capture_changes(changes), rules).collect())
     assert stream == batch and len(stream) > 0
+
+
+def test_audit_compaction_keeps_the_serving_table(spark, scratch):
+    from dunlin.operators import cdc
+
+    def change(i, op, ts):
+        # Made-up change messages for the test.
+        return json.dumps({"before": None, "after": {"id": i, "v": ts}, "source": {"db": "shop_db", "table": "t"},
+                           "op": op, "ts_ms": ts})
+
+    write = jobs.batch_writer(f"{scratch}/rows", lambda b: cdc.audit_rows(cdc.capture_changes(b)))
+    batches = [[(1, change(1, "c", 5)), (2, change(2, "c", 6))], [(3, change(1, "u", 5)), (4, change(3, "c", 7))],
+               [(5, change(2, "u", 6))]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "seq bigint, value string"), i)
+    full = sorted(tuple(r) for r in jobs.audit_serving_table(spark, f"{scratch}/rows").collect())
+    jobs.compact_audit(spark, f"{scratch}/rows", f"{scratch}/snap", 1)
+    compacted = jobs.audit_serving_table(spark, f"{scratch}/rows", f"{scratch}/snap", 1)
+    assert sorted(tuple(r) for r in compacted.collect()) == full
+    assert [r.op for r in sorted(compacted.collect(), key=lambda r: r.id)] == ["UPDATE", "UPDATE", "CREATE"]
