@@ -38,7 +38,8 @@ def months_range(first: str, last: str) -> tuple[Column, Column]:
 
 def value_policies(holders: DataFrame, policies: DataFrame, product: DataFrame, premiums: DataFrame,
                    report_day: Column | None = None, first: str | None = None, last: str | None = None,
-                   include_new_business: bool = False, keep_internal: bool = False) -> DataFrame:
+                   include_new_business: bool = False, keep_internal: bool = False,
+                   report_days: list[Column] | None = None) -> DataFrame:
     """Value policies for one report day, or for every month from ``first`` to ``last``.
 
     y = ceil(months_between(report day, purchase date) / 12).  A policy bought in the
@@ -47,10 +48,13 @@ def value_policies(holders: DataFrame, policies: DataFrame, product: DataFrame,
     y <= ppp and the calendar month of the report day is the purchase month, else 0.
 
     For a range, each policy gets one row per report month after its purchase month
-    (a bounded ``sequence`` per policy, not a join with a month table).
+    (a bounded ``sequence`` per policy, not a join with a month table); ``report_days``
+    values a few given days in the same single pass.
     """
     pol = _policies(policies)
-    if report_day is not None:
+    if report_days is not None:
+        pol = pol.withColumn("_D", F.explode(F.array(*report_days)))
+    elif report_day is not None:
         pol = pol.withColumn("_D", report_day)
     else:
         lo, hi = months_range(first, last)

@@ -59,6 +59,21 @@ class Portfolio:
         overwrite_month(self.value_month(month), self.table("policy_valuation"), month)
         return self.valuation(month)
 
+    def publish_valuations(self, months: list[str]) -> None:
+        """Value several months in one pass (one client-policy join) and replace exactly
+        their partitions; a month without rows is cleared."""
+        path = self.table("policy_valuation")
+        df = pf.value_policies(self.holders, self.policies, self.product, self.premiums,
+                               report_days=[month_start(m) for m in months])
+        (df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(path))
+        # Read with the known schema: a first run where every month is empty has no files.
+        stored = self.spark.read.schema(df.schema).option("basePath", path).parquet(path)
+        written = {r.month for r in stored.filter(F.col("month").isin(*months)).select("month").distinct().collect()}
+        for m in months:
+            if m not in written:
+                overwrite_month(df.limit(0), path, m)
+
     def valuation(self, month: str) -> DataFrame:
         df = read_month_table(self.spark, self.table("policy_valuation"), month)
         return select_typed(df.withColumn("month", F.col("month").cast("string")), pf.VALUATION_SPEC)
@@ -101,8 +116,8 @@ def publish_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
     """
     p = Portfolio(spark, data_dir, warehouse)
     last = previous_month(month)
-    valued_last = p.publish_valuation(last)
-    valued = p.publish_valuation(month)
+    p.publish_valuations([last, month])
+    valued_last, valued = p.valuation(last), p.valuation(month)
 
     def publish(name: str) -> tuple[str, str, int]:
         out = p.publish_kpi(name, p.kpi(name, month, valued, valued_last), month)
@@ -145,8 +160,12 @@ def kpi_job(name: str):
     def run(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
             warehouse: str | None = None) -> DataFrame:
         p = Portfolio(spark, data_dir, warehouse)
-        valued = p.publish_valuation(month)
-        valued_last = p.publish_valuation(previous_month(month)) if name == "premium_growth" else None
+        if name == "premium_growth":
+            last = previous_month(month)
+            p.publish_valuations([last, month])
+            valued, valued_last = p.valuation(month), p.valuation(last)
+        else:
+            valued, valued_last = p.publish_valuation(month), None
         return p.publish_kpi(name, p.kpi(name, month, valued, valued_last), month)
 
     run.__name__ = f"{name}_job"
