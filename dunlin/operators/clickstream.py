@@ -276,3 +276,16 @@ def log_fanout_staged(parsed: DataFrame, zone: str = CHINA) -> DataFrame:
         F.lit("dirty").alias("route"), "seq", F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("is_new"), F.lit(None).cast("map<string,string>").alias("body"), "raw")
     return fanout_clean(repaired).unionByName(dirty)
+
+
+def arrival_lateness(raw: DataFrame, delay_ms: int = 5000, zone: str = CHINA) -> DataFrame:
+    """Per event day: messages with an integer ts, how many arrived more than ``delay_ms``
+    after their own event time (what a watermark with that delay would call late), and
+    the largest lateness in seconds.  ``raw`` has ``seq, value, arrival_ts``."""
+    logs = parse_logs(raw.filter(F.col("value").isNotNull())).filter(F.col("ts").isNotNull())
+    late_us = F.unix_micros(F.col("arrival_ts")) - F.col("ts") * 1000
+    df = logs.select(event_time_columns(F.col("ts"), zone)["day_key"].alias("day_key"), late_us.alias("_late"))
+    return df.groupBy("day_key").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("_late") > delay_ms * 1000).alias("n_late"),
+        (F.max("_late") / 1_000_000.0).alias("max_late_s"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.checks import ALLOWED_TEXT, amount_in_words, id_card_verdict
+from dunlin.functions.dates import text_date
 
 
 def text_column_audit(df: DataFrame, cols: list[str], allowed: str = ALLOWED_TEXT) -> DataFrame:
@@ -60,3 +61,24 @@ def amount_statements(df: DataFrame, keys: list[str], amount: str, style: str =
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_claims"),
                               F.sum(F.col(amount).cast("decimal(35,6)")).cast("decimal(38,6)").alias("total"))
     return g.withColumn("words", amount_in_words(F.col("total"), style))
+
+
+def claim_quality(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per product: claims, claims with a NULL date, item or amount, claims dated before
+    their policy's purchase, negative amounts (reversals) and rows that repeat an earlier
+    identical row.  Exact repeats are counted by one grouped aggregate over whole rows."""
+    pol = policies.select("pol_no", text_date("buy_datetime").alias("_buy"))
+    c = claims.join(pol.select("pol_no", "_buy"), "pol_no", "left")
+    c = c.withColumn("_claim", text_date("claim_date"))
+    per = c.groupBy("insur_code").agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.count_if(F.col("claim_date").isNull()).alias("n_null_date"),
+        F.count_if(F.col("claim_item").isNull()).alias("n_null_item"),
+        F.count_if(F.col("claim_mnt").isNull()).alias("n_null_amount"),
+        F.count_if(F.col("_claim") < F.col("_buy")).alias("n_before_purchase"),
+        F.count_if(F.col("claim_mnt") < 0).alias("n_negative"))
+    repeats = (claims.groupBy(*claims.columns).agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("insur_code").agg(F.sum(F.col("_n") - 1).alias("n_repeated")))
+    return per.join(repeats, "insur_code", "left").select(
+        "insur_code", "n_claims", "n_null_date", "n_null_item", "n_null_amount", "n_before_purchase", "n_negative",
+        F.coalesce(F.col("n_repeated"), F.lit(0)).cast("bigint").alias("n_repeated"))

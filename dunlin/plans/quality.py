@@ -94,3 +94,24 @@ SELECT user_id, n_claims, total,
     END END AS words
 FROM w
 """
+
+
+def claim_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: claims with missing fields, dated before purchase, negative or repeated."""
+    return q.claim_quality(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "policies"))
+
+
+CLAIM_QUALITY_AUDIT_SQL = """
+WITH c AS (SELECT c.*, TRY_CAST(trim(c.claim_date) AS DATE) AS cd, TRY_CAST(trim(p.buy_datetime) AS DATE) AS bd
+           FROM claims c LEFT JOIN policies p ON p.pol_no = c.pol_no),
+per AS (SELECT insur_code, count(*) AS n_claims, count(*) FILTER (WHERE claim_date IS NULL) AS n_null_date,
+               count(*) FILTER (WHERE claim_item IS NULL) AS n_null_item,
+               count(*) FILTER (WHERE claim_mnt IS NULL) AS n_null_amount,
+               count(*) FILTER (WHERE cd < bd) AS n_before_purchase,
+               count(*) FILTER (WHERE claim_mnt < 0) AS n_negative
+        FROM c GROUP BY insur_code),
+rep AS (SELECT insur_code, sum(k - 1) AS n_repeated FROM (
+          SELECT insur_code, count(*) AS k FROM claims
+          GROUP BY pol_no, user_id, buy_datetime, insur_code, claim_date, claim_item, claim_mnt) GROUP BY insur_code)
+SELECT per.*, coalesce(rep.n_repeated, 0)::BIGINT AS n_repeated FROM per LEFT JOIN rep USING (insur_code)
+"""

@@ -147,3 +147,8 @@ ORACLES["policy_valuation_history"], TABLES["policy_valuation_history"], JOBS["p
     portfolio.POLICY_VALUATION_HISTORY_SQL, PORTFOLIO, portfolio.valuation_history_job)
 ORACLES["monthly_kpi_publish"], TABLES["monthly_kpi_publish"], JOBS["monthly_kpi_publish"] = (
     portfolio.MONTHLY_KPI_PUBLISH_SQL, PORTFOLIO, portfolio.publish_month)
+
+ORACLES["log_arrival_lateness"], TABLES["log_arrival_lateness"], JOBS["log_arrival_lateness"] = (
+    clickstream.LOG_ARRIVAL_LATENESS_SQL, ["app_log"], clickstream.arrival_lateness_job)
+ORACLES["claim_quality_audit"], TABLES["claim_quality_audit"], JOBS["claim_quality_audit"] = (
+    quality.CLAIM_QUALITY_AUDIT_SQL, ["claims", "policies"], quality.claim_quality_job)
