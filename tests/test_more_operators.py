@@ -149,3 +149,28 @@ def test_value_counts_by_second_column(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 0), (None, 1)], "x string, y bigint")
     got = sorted((r.by_value, r.value, r.n) for r in pr.value_counts_by(df, "x", "y").collect())
     assert got == [("0", "b", 1), ("1", "a", 2)]
+
+
+def test_claim_quality_counts(spark):
+    claims = spark.createDataFrame([
+        ("p1", "u", "2020-01-01", "A", "2019-12-31", "sgbxj", Decimal("5")),
+        ("p1", "u", "2020-01-01", "A", "2019-12-31", "sgbxj", Decimal("5")),
+        ("p2", "u", "2020-01-01", "A", None, None, Decimal("-1")),
+        ("p3", "v", "2020-01-01", "B", "2021-01-01", "scbxj", None)],
+        "pol_no string, user_id string, buy_datetime string, insur_code string, claim_date string, "
+        "claim_item string, claim_mnt decimal(35,6)")
+    policies = spark.createDataFrame([("p1", "2020-01-01"), ("p2", "2020-01-01"), ("p3", "2020-01-01")],
+                                     "pol_no string, buy_datetime string")
+    got = {r.insur_code: tuple(r)[1:] for r in q.claim_quality(claims, policies).collect()}
+    assert got == {"A": (3, 1, 1, 0, 2, 1, 1), "B": (1, 0, 0, 1, 0, 0, 0)}
+
+
+def test_arrival_lateness(spark):
+    import datetime as dt
+    ts = 1717171373669
+    arrive = dt.datetime(2024, 5, 31, 16, 2, 53, 669000)
+    raw = spark.createDataFrame([(1, json.dumps({"ts": ts}), arrive + dt.timedelta(seconds=1)),
+                                 (2, json.dumps({"ts": ts}), arrive + dt.timedelta(seconds=60)),
+                                 (3, "{bad", arrive)], "seq bigint, value string, arrival_ts timestamp")
+    r = cs.arrival_lateness(raw).first()
+    assert (r.day_key, r.n_messages, r.n_late, r.max_late_s) == (20240601, 2, 1, 60.0)
