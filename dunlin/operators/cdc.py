@@ -319,21 +319,23 @@ def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFram
     the comment's change time.
 
     ``versions`` are the dictionary's ``dic_name`` writes with their visibility
-    (``dim_field_versions``).  The lookup is an as-of join on the rating code: a comment
-    at time t sees the writes of its code made at or before t and not dropped by t, and
-    takes the one with the largest seq.  Codes have few versions (the dictionary is
-    small), so the equi-join stays narrow; comments with an unknown or NULL code drop.
+    (``dim_field_versions``).  A comment at time t sees the writes of its code made at or
+    before t and not dropped by t, and takes the one with the largest seq.  Each code's
+    few versions are gathered into one array on the (size-checked, broadcast) dictionary
+    side, so the comments are matched by a hash lookup and an array scan per row: the
+    growing comment side is never shuffled.  Comments with an unknown or NULL code, or
+    with no visible version, drop.
     """
-    v = broadcast_if_small(versions.select(F.col("row_key").alias("appraise"), F.col("value").alias("_name"),
-                                           F.col("seq").alias("_vseq"), F.col("ts_ms").alias("_vts"), "killed_at"))
-    c = comments.filter(F.col("appraise").isNotNull())
-    j = c.join(v, "appraise").filter((F.col("_vts") <= F.col("ts_ms"))
-                                      & (F.col("killed_at").isNull() | (F.col("killed_at") > F.col("ts_ms"))))
-    best = j.groupBy("seq").agg(F.max_by(F.struct("id", "user_id", "sku_id", "appraise", "comment_txt",
-                                                  "create_time"), "seq").alias("_c"),
-                                F.max_by("_name", "_vseq").alias("appraise_name"))
-    return best.select("_c.id", "_c.user_id", "_c.sku_id", "_c.appraise", "appraise_name", "_c.comment_txt",
-                       "_c.create_time")
+    per_code = versions.groupBy(F.col("row_key").alias("appraise")).agg(
+        F.collect_list(F.struct(F.col("seq").alias("vseq"), F.col("ts_ms").alias("vts"), "killed_at",
+                                F.col("value").alias("name"))).alias("_versions"))
+    c = comments.filter(F.col("appraise").isNotNull()).join(broadcast_if_small(per_code), "appraise")
+    visible = F.filter("_versions", lambda v: (v["vts"] <= F.col("ts_ms"))
+                       & (v["killed_at"].isNull() | (v["killed_at"] > F.col("ts_ms"))))
+    latest = F.array_max(F.transform(visible, lambda v: F.struct(v["vseq"].alias("vseq"), v["name"].alias("name"))))
+    out = c.withColumn("_best", latest).filter(F.col("_best").isNotNull())
+    return out.select("id", "user_id", "sku_id", "appraise", F.col("_best.name").alias("appraise_name"),
+                      "comment_txt", "create_time")
 
 
 FACT_COLUMNS = ["id", "user_id", "sku_id", "appraise", "appraise_name", "comment_txt", "create_time"]
