@@ -208,13 +208,13 @@ def page_records(logs: DataFrame) -> DataFrame:
 FANOUT_SPEC = "route string, seq bigint, pos int, is_new string, body map<string,string>, raw string"
 
 
-def fanout_clean(repaired: DataFrame) -> DataFrame:
-    """Route repaired clean messages to error, start, display, action and page rows.
+_RECORD = "struct<route:string,pos:int,body:map<string,string>>"
+
+
+def _route_records() -> Column:
+    """The route records of one clean message: 'error' per err object; 'start' when start
+    is present; otherwise one 'page' record plus one per display and per action."""
 
-    One ``explode`` of an array of tagged records per message (no union of separate
-    scans): 'error' per err object; 'start' when start is present; otherwise one 'page'
-    row plus one row per display and per action.
-    """
     def rec(route: str, pos: Column, body: Column) -> Column:
         return F.struct(F.lit(route).alias("route"), pos.cast("int").alias("pos"), body.alias("body"))
 
@@ -226,14 +226,34 @@ def fanout_clean(repaired: DataFrame) -> DataFrame:
                        lambda d, i: rec("display", i, d))
     act = F.transform(F.coalesce(F.col("actions"), F.array().cast("array<map<string,string>>")),
                       lambda a, i: rec("action", i, a))
-    empty = F.array().cast("array<struct<route:string,pos:int,body:map<string,string>>>")
+    empty = F.array().cast(f"array<{_RECORD}>")
     rest = F.when(F.col("start").isNotNull(), start).otherwise(F.concat(page, disp, act))
-    recs = F.concat(F.coalesce(err, empty), rest)
-    out = repaired.select("seq", "is_new", F.explode(recs).alias("r"))
+    return F.concat(F.coalesce(err, empty), rest)
+
+
+def fanout_clean(repaired: DataFrame) -> DataFrame:
+    """Route repaired clean messages to error, start, display, action and page rows.
+
+    One ``explode`` of an array of tagged records per message (no union of separate
+    scans).
+    """
+    out = repaired.select("seq", "is_new", F.explode(_route_records()).alias("r"))
     return out.select(F.col("r.route").alias("route"), "seq", F.col("r.pos").alias("pos"), "is_new",
                       F.col("r.body").alias("body"), F.lit(None).cast("string").alias("raw"))
 
 
+def fanout_records(df: DataFrame) -> DataFrame:
+    """Route records of clean and dirty messages together, in one explode.  ``df`` has
+    ``seq, clean, is_new, raw`` and the parsed parts (NULL for dirty messages); a dirty
+    message gives one 'dirty' record carrying its raw text."""
+    dirty = F.array(F.struct(F.lit("dirty").alias("route"), F.lit(None).cast("int").alias("pos"),
+                             F.lit(None).cast("map<string,string>").alias("body")))
+    recs = F.when(F.col("clean"), _route_records()).otherwise(dirty)
+    out = df.select("seq", "is_new", "raw", F.explode(recs).alias("r"))
+    return out.select(F.col("r.route").alias("route"), "seq", F.col("r.pos").alias("pos"), "is_new",
+                      F.col("r.body").alias("body"), "raw")
+
+
 def fanout_dirty(raw: DataFrame) -> DataFrame:
     """Messages that are not JSON objects, or lack a text device id or an integer ts."""
     c = classify_json(raw.filter(F.col("value").isNotNull()))

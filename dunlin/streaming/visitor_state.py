@@ -28,6 +28,10 @@ def repair_flags(ttl_ms: int | None = None):
     def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         parts = list(chunks)
         pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if "clean" in pdf.columns and not bool(pdf["clean"].iloc[0]):
+            # A group of messages that are not clean passes through; it has no state.
+            yield pdf.drop(columns=["day"]).assign(is_new=None)
+            return
         pdf = pdf.sort_values("seq", kind="stable")
         now = int(time.time() * 1000)
         anchor = written = None
