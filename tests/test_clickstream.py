@@ -94,3 +94,17 @@ def test_daily_calendar_fills_gaps_and_reversed_range(spark):
     assert [(r.day_key, r.n_messages, r.is_gap) for r in out] == [(20240601, 2, False), (20240602, 0, True),
                                                                   (20240603, 1, False)]
     assert cs.day_calendar(spark, 20240603, 20240601).count() == 0
+
+
+def test_local_times_ignore_the_session_time_zone(spark):
+    raw = _raw(spark, [json.dumps({"ts": DAY1})])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = cs.time_normalize(cs.parse_logs(raw)).first()
+            results.append((r.event_date, r.event_time, r.day_key))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert set(results) == {("2024-06-01", "2024-06-01 00:02:53", 20240601)}
