@@ -28,3 +28,16 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     known size lets Spark decide by itself whether a later join may broadcast it.
     """
     return stage_table(df, run_dir(df.sparkSession, label))
+
+
+def row_key() -> list[Column]:
+    """Two hashes that identify a document row by its id and text, also when either is NULL."""
+    return [F.xxhash64("doc_id", "text").alias("row_a"), F.xxhash64("text", "doc_id", F.lit(1)).alias("row_b")]
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in ``kept``, equal rows once."""
+    a, b = row_key()
+    keys = kept.select("row_a", "row_b").distinct()
+    return docs.withColumns({"row_a": a, "row_b": b}).join(keys, ["row_a", "row_b"]).dropDuplicates(
+        ["row_a", "row_b"]).select(*docs.columns)
