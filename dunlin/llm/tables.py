@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.session import run_dir
 from dunlin.sources.tables import read_table, stage_table
 
-__all__ = ["WORD", "SPACE", "read_table", "stage", "words"]
+__all__ = ["WORD", "SPACE", "read_table", "bind", "stage", "words"]
 
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,7 +20,12 @@ SPACE = r"[\x20\x09-\x0D]+"
 def words(text: Column) -> Column:
     """The words of a text as an array (NULL and blank texts: empty)."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
-    return F.filter(F.split(trimmed, SPACE), lambda w: w != "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
