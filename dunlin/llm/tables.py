@@ -15,6 +15,7 @@ __all__ = ["WORD", "SPACE", "read_table", "bind", "stage", "words"]
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def words(text: Column) -> Column:
@@ -32,9 +33,16 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
     The written table cuts the lineage, so a lost executor recomputes from it, and its
-    known size lets Spark decide by itself whether a later join may broadcast it.
+    known size lets Spark decide by itself whether a later join may broadcast it.  The
+    shuffle files behind it are no longer needed then and go at once.
     """
-    return stage_table(df, run_dir(df.sparkSession, label))
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stage_table(df, run_dir(df.sparkSession, label))
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def row_key() -> list[Column]:
