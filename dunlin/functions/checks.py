@@ -40,53 +40,18 @@ def id_card_verdict(col: Column) -> Column:
             .otherwise(F.lit(ID_VALID)))
 
 
-# Chinese financial numerals for 0-9, the units inside a four-digit group (ones, tens,
-# hundreds, thousands) and the group units for 10^4, 10^8 and 10^12.
+# Chinese financial numerals for 0-9 and the units inside a four-digit group (ones, tens,
+# hundreds, thousands).
 CN_DIGITS = "零壹贰叁肆伍陆柒捌玖"
 CN_PLACE_UNITS = ["", "拾", "佰", "仟"]
-CN_GROUP_UNITS = ["", "万", "亿", "万"]
 
 
-# Place units of the legacy wording, for digit positions 0 (ones) upward.
-CN_LEGACY_UNITS = ["", "拾", "佰", "仟", "万", "拾", "佰", "仟", "亿", "拾", "佰", "仟", "万", "拾", "佰", "仟", "元"]
-
-
-def _legacy_words(rounded: Column) -> Column:
-    """The legacy wording: each non-zero digit with the unit of its position, and a 零
-    after a non-zero digit whose next lower digit is zero (so trailing zeros print one
-    零 and a zero digit at 万 or 亿 loses that unit); zero and negative amounts print only
-    the 元 part.  Amounts of 17 or more integer digits have no legacy wording (NULL)."""
-    whole = F.floor(F.abs(rounded)).cast("decimal(38,0)").cast("string")
-    digits = F.transform(F.split(whole, ""), lambda d: d.cast("int"))
-    n = F.size(digits)
-    names = F.split(F.lit(CN_DIGITS), "")
-    units = F.array(*[F.lit(u) for u in CN_LEGACY_UNITS])
-
-    def piece(i: Column) -> Column:
-        d = F.element_at(digits, i + 1)
-        place = n - 1 - i
-        below_zero = (place > 0) & (F.element_at(digits, F.least(i + 2, n)) == 0)
-        return F.when(d != 0, F.concat(F.element_at(names, d + 1), F.element_at(units, place + 1),
-                                       F.when(below_zero, F.lit("零")).otherwise(F.lit("")))).otherwise(F.lit(""))
-
-    text = F.array_join(F.transform(F.sequence(F.lit(0), n - 1), piece), "")
-    positive = rounded > 0
-    cents = F.when(positive, ((rounded - F.floor(rounded)) * 100).cast("int")).otherwise(F.lit(0))
-    tail = F.when(cents == 0, F.lit("元整")).otherwise(F.concat(
-        F.lit("元"),
-        F.when(cents >= 10, F.concat(F.element_at(names, F.floor(cents / 10).cast("int") + 1), F.lit("角")))
-        .otherwise(F.lit("")),
-        F.when(F.pmod(cents, F.lit(10)) > 0, F.concat(F.element_at(names, F.pmod(cents, F.lit(10)) + 1), F.lit("分")))
-        .otherwise(F.lit(""))))
-    head = F.when(positive & (F.floor(rounded) > 0), text).otherwise(F.lit(""))
-    return F.when(n <= F.lit(len(CN_LEGACY_UNITS)), F.concat(head, tail))
-
-
-def amount_in_words(amount: Column, style: str = "standard") -> Column:
-    """An amount in Chinese financial numerals (standard wording, or ``style='legacy'``).
+def amount_in_words(amount: Column) -> Column:
+    """An amount in Chinese financial numerals.
 
     Rounded half-up to cents.  Each non-zero digit takes its place unit inside its
-    four-digit group; a group with a non-zero digit ends with its group unit; a run of
+    four-digit group.  Every second group ends with 万 when it has a non-zero digit, and
+    the groups between them with 亿 when any digit so far is non-zero (10^12 is 壹万亿).  A run of
     zeros between non-zero digits gives one 零 and trailing zeros give nothing.  Then
     元整 without cents, else 元 and the non-zero 角 and 分 digits.  Zero is 零元整;
     negatives start with 负.
@@ -99,7 +64,6 @@ def amount_in_words(amount: Column, style: str = "standard") -> Column:
     n = F.size(digits)
     names = F.split(F.lit(CN_DIGITS), "")
     places = F.array(*[F.lit(u) for u in CN_PLACE_UNITS])
-    groups = F.array(*[F.lit(u) for u in CN_GROUP_UNITS])
     init = F.struct(F.lit("").alias("out"), F.lit(False).alias("zero"), F.lit(False).alias("seen"),
                     F.lit(False).alias("grp"))
 
@@ -112,8 +76,10 @@ def amount_in_words(amount: Column, style: str = "standard") -> Column:
                                        F.element_at(names, d + 1), unit)).otherwise(acc["out"])
         grp = acc["grp"] | nonzero
         group_end = F.pmod(place, F.lit(4)) == 0
-        gunit = F.element_at(groups, F.least(F.floor(place / 4).cast("int"), F.lit(3)) + 1)
-        out = F.when(group_end & grp, F.concat(out, gunit)).otherwise(out)
+        group = F.floor(place / 4).cast("int")
+        named = F.when(F.pmod(group, F.lit(2)) == 1, grp).otherwise(acc["seen"] | nonzero)
+        gunit = F.when(group == 0, F.lit("")).when(F.pmod(group, F.lit(2)) == 1, F.lit("万")).otherwise(F.lit("亿"))
+        out = F.when(group_end & named, F.concat(out, gunit)).otherwise(out)
         return F.struct(out.alias("out"),
                         F.when(nonzero, F.lit(False)).otherwise(acc["zero"] | ~nonzero).alias("zero"),
                         (acc["seen"] | nonzero).alias("seen"),
@@ -127,13 +93,9 @@ def amount_in_words(amount: Column, style: str = "standard") -> Column:
         F.lit("元"), F.when(jiao != 0, F.concat(F.element_at(names, jiao + 1), F.lit("角"))).otherwise(F.lit("")),
         F.when(fen != 0, F.concat(F.element_at(names, fen + 1), F.lit("分"))).otherwise(F.lit(""))))
     sign = F.when(rounded < 0, F.lit("负")).otherwise(F.lit(""))
-    if style == "legacy":
-        return F.when(amount.isNotNull(), _legacy_words(rounded))
-    if style != "standard":
-        raise ValueError(f"unknown style: {style}")
     return F.when(amount.isNotNull(), F.concat(sign, int_words, tail))
 
 
 # Characters allowed in client text: CJK U+4E00-U+9FA5, ASCII letters and digits, and
 # these marks: [ ] - _ + { } : ： “ < > ` ? ! — · ~ @ # $ % ^ & * ( ) 、 ， 。 ； ‘ 【 】 ！ ￥ … （ ） "
-ALLOWED_TEXT = r'^[\x{4E00}-\x{9FA5}A-Za-z0-9\[\]\-_+{}:：“<>`?!—·~@#$%^&*()、，。；‘【】！￥…（）"]+$'
+ALLOWED_TEXT = r'^[\x{4E00}-\x{9FA5}A-Za-z0-9\[\]\-_+{}:：“<>`?!—·~@#$%^&*()、，。；‘【】！￥…（）"]+\z'

@@ -302,16 +302,20 @@ def comment_rows(captured: DataFrame, table: str = "comment_info") -> DataFrame:
 def dim_field_versions(cells: DataFrame, lifecycle: DataFrame, sink_table: str, field: str) -> DataFrame:
     """Versions of one field of one dimension table with the time they stop being visible.
 
+    Writes of the row's other fields come along with ``named`` false: they show that the row
+    exists, also when the field was never written.
+
     A write at ``ts_ms`` is visible until the first drop of its table after it
     (``killed_at``, NULL if never dropped).  Both sides are small (one dimension's
     history and the rule changes), and they meet on an equi-join on the table name.
     """
-    writes = cells.filter((F.col("sink_table") == sink_table) & (F.col("field") == field))
+    writes = cells.filter(F.col("sink_table") == sink_table).withColumns({
+        "named": F.col("field") == field, "value": F.when(F.col("field") == field, F.col("value"))})
     drops = lifecycle.filter(F.col("action") == "drop").select(
         F.col("table_name").alias("sink_table"), F.col("ts_ms").alias("_drop_ts"))
     j = writes.join(drops, "sink_table", "left").withColumn(
         "_after", F.when(F.col("_drop_ts") > F.col("ts_ms"), F.col("_drop_ts")))
-    return j.groupBy("row_key", "value", "seq", "ts_ms").agg(F.min("_after").alias("killed_at"))
+    return j.groupBy("row_key", "named", "value", "seq", "ts_ms").agg(F.min("_after").alias("killed_at"))
 
 
 def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFrame:
@@ -324,15 +328,16 @@ def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFram
     few versions are gathered into one array on the (size-checked, broadcast) dictionary
     side, so the comments are matched by a hash lookup and an array scan per row: the
     growing comment side is never shuffled.  Comments with an unknown or NULL code, or
-    with no visible version, drop.
+    with no visible version of its row, drop; a row without a name gives a NULL name.
     """
     per_code = versions.groupBy(F.col("row_key").alias("appraise")).agg(
-        F.collect_list(F.struct(F.col("seq").alias("vseq"), F.col("ts_ms").alias("vts"), "killed_at",
+        F.collect_list(F.struct("named", F.col("seq").alias("vseq"), F.col("ts_ms").alias("vts"), "killed_at",
                                 F.col("value").alias("name"))).alias("_versions"))
     c = comments.filter(F.col("appraise").isNotNull()).join(broadcast_if_small(per_code), "appraise")
     visible = F.filter("_versions", lambda v: (v["vts"] <= F.col("ts_ms"))
                        & (v["killed_at"].isNull() | (v["killed_at"] > F.col("ts_ms"))))
-    latest = F.array_max(F.transform(visible, lambda v: F.struct(v["vseq"].alias("vseq"), v["name"].alias("name"))))
+    latest = F.array_max(F.transform(visible, lambda v: F.struct(
+        v["named"].alias("named"), v["vseq"].alias("vseq"), v["name"].alias("name"))))
     out = c.withColumn("_best", latest).filter(F.col("_best").isNotNull())
     return out.select("id", "user_id", "sku_id", "appraise", F.col("_best.name").alias("appraise_name"),
                       "comment_txt", "create_time")

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_ROWS = 1_000_000
+SMALL_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = SMALL_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows, as JSON text, take at most ``max_bytes``.
 
     Used for lookup sides whose keys are few (table names, rating codes): a shuffle join
     on few keys would send almost everything to a handful of tasks, so those sides are
     broadcast, but only after their size is checked; a larger side falls back to an
-    ordinary join that Spark plans itself.  The count reads at most ``max_rows + 1``
-    rows.
+    ordinary join that Spark plans itself.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -51,17 +51,17 @@ def value_policies(holders: DataFrame, policies: DataFrame, product: DataFrame,
     (a bounded ``sequence`` per policy, not a join with a month table); ``report_days``
     values a few given days in the same single pass.
     """
-    pol = _policies(policies)
+    df = holders.select("user_id", "sex", "direction").join(_policies(policies), "user_id")
+    # The report months multiply the rows only after the shuffle of the join.
     if report_days is not None:
-        pol = pol.withColumn("_D", F.explode(F.array(*report_days)))
+        df = df.withColumn("_D", F.explode(F.array(*report_days)))
     elif report_day is not None:
-        pol = pol.withColumn("_D", report_day)
+        df = df.withColumn("_D", report_day)
     else:
         lo, hi = months_range(first, last)
         start = F.greatest(lo, F.add_months(F.trunc("_buy", "month"), 1))
         months = F.when(start <= hi, F.sequence(start, hi, F.expr("interval 1 month")))
-        pol = pol.withColumn("_D", F.explode(months))
-    df = holders.select("user_id", "sex", "direction").join(pol, "user_id")
+        df = df.withColumn("_D", F.explode(months))
     y = policy_year(F.col("_D"), F.col("_buy"))
     if include_new_business:
         y = F.when(F.trunc("_buy", "month") == F.col("_D"), F.lit(1)).otherwise(y)

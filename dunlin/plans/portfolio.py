@@ -17,7 +17,7 @@ from dunlin.functions.dates import month_start, previous_month
 from dunlin.operators import portfolio as pf
 from dunlin.plans.pricing import shared_product_tables
 from dunlin.session import run_dir
-from dunlin.sources.tables import overwrite_month, read_month_table, read_table, select_typed
+from dunlin.sources.tables import overwrite_month, read_month_table, read_table, select_typed, stage_table
 
 DEFAULT_MONTH = "2024-10"
 
@@ -62,17 +62,11 @@ class Portfolio:
     def publish_valuations(self, months: list[str]) -> None:
         """Value several months in one pass (one client-policy join) and replace exactly
         their partitions; a month without rows is cleared."""
-        path = self.table("policy_valuation")
         df = pf.value_policies(self.holders, self.policies, self.product, self.premiums,
                                report_days=[month_start(m) for m in months])
-        (df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(path))
-        # Read with the known schema: a first run where every month is empty has no files.
-        stored = self.spark.read.schema(df.schema).option("basePath", path).parquet(path)
-        written = {r.month for r in stored.filter(F.col("month").isin(*months)).select("month").distinct().collect()}
+        valued = stage_table(df, run_dir(self.spark, "valued_months"))
         for m in months:
-            if m not in written:
-                overwrite_month(df.limit(0), path, m)
+            overwrite_month(valued, self.table("policy_valuation"), m)
 
     def valuation(self, month: str) -> DataFrame:
         df = read_month_table(self.spark, self.table("policy_valuation"), month)
@@ -140,18 +134,26 @@ def valuation_month_job(spark: SparkSession, data_dir: str, month: str = DEFAULT
 def valuation_history_job(spark: SparkSession, data_dir: str, first: str = "2015-01", last: str = "2024-12",
                           warehouse: str | None = None) -> DataFrame:
     """Value the whole portfolio for every month from ``first`` to ``last`` in one pass and
-    write the history partitioned by month."""
+    write the history partitioned by month.
+
+    Exactly the months of the range are replaced: one that has no rows any more is cleared,
+    and months outside the range stay in the table but not in the result."""
     p = Portfolio(spark, data_dir, warehouse)
     df = pf.value_policies(p.holders, p.policies, p.product, p.premiums, first=first, last=last)
+    if first > last:
+        return select_typed(df, pf.VALUATION_SPEC)
     path = p.table("policy_valuation_history")
     # Rebalance sizes the write tasks by data volume (a busy month is split, quiet months
     # are merged), so files stay near the target size however the months are filled.
-    (df.hint("rebalance", "month").sortWithinPartitions("month").write.mode("overwrite")
+    valued = stage_table(df, run_dir(spark, "valued_history"))
+    (valued.hint("rebalance", "month").sortWithinPartitions("month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
-    if first > last:
-        return select_typed(df, pf.VALUATION_SPEC)
-    out = spark.read.parquet(path).withColumn("month", F.col("month").cast("string"))
-    return select_typed(out, pf.VALUATION_SPEC)
+    stored = spark.read.schema(valued.schema).parquet(path).filter(F.col("month").between(first, last))
+    gone = stored.select("month").distinct().join(valued.select("month").distinct(), "month", "left_anti")
+    for r in gone.collect():
+        overwrite_month(valued.limit(0), path, r.month)
+    return select_typed(spark.read.schema(valued.schema).parquet(path).filter(F.col("month").between(first, last)),
+                        pf.VALUATION_SPEC)
 
 
 def kpi_job(name: str):

@@ -10,7 +10,7 @@ stage's table as a DataFrame.
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,16 +147,39 @@ def build_product_tables(spark: SparkSession, data_dir: str, out_dir: str | None
 
 _SHARED: dict[tuple, ProductTables] = {}
 
+RATE_TABLES = ("mortality_rates", "illness_rates", "expense_loadings")
+
+
+def _file_versions(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
+    """Path, time and size of the files of some input tables, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names])
+    return tuple(sorted(map(tuple, files.select("path", "modificationTime", "length").collect())))
+
+
+def shared_priced_tables(spark: SparkSession, data_dir: str, basis: Basis = DEFAULT_BASIS) -> ProductTables:
+    """The tables up to the gross premium, which need the rate tables only.
+
+    Kept for the session until a rate file changes.
+    """
+    key = (spark.sparkContext.applicationId, basis, _file_versions(spark, data_dir, RATE_TABLES))
+    if key not in _SHARED:
+        _SHARED[key] = build_product_tables(spark, data_dir, basis=basis, with_values=False)
+    return _SHARED[key]
+
 
 def shared_product_tables(spark: SparkSession, data_dir: str, basis: Basis = DEFAULT_BASIS) -> ProductTables:
-    """The product tables for ``data_dir``, built once per session and then reused.
+    """All product tables for ``data_dir``, cash values and reserves included.
 
-    The product table depends only on the rate tables, the supplied premiums and the
-    basis, so every monthly job of a session reads the same published tables.
+    Kept for the session until a rate file or the supplied premiums change.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), basis)
+    key = (spark.sparkContext.applicationId, basis,
+           _file_versions(spark, data_dir, (*RATE_TABLES, "supplied_premiums")))
     if key not in _SHARED:
-        _SHARED[key] = build_product_tables(spark, data_dir, basis=basis)
+        priced = replace(shared_priced_tables(spark, data_dir, basis), pending=[])
+        value_product(priced, read_table(spark, data_dir, "supplied_premiums"), run_dir(spark, "product"), basis)
+        priced.wait()
+        _SHARED[key] = priced
     return _SHARED[key]
 
 
@@ -184,7 +207,7 @@ def decrement_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def life_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored life table: lives, deaths and illness claims by cell and year."""
-    t = shared_product_tables(spark, data_dir)
+    t = shared_priced_tables(spark, data_dir)
     return t.life.select(*KEY, "age", "qx", "qx_d", "qx_ci", "lx", "lx_d", "dx_d", "dx_ci")
 
 
@@ -196,27 +219,27 @@ _FACTOR_SPEC = ("sex string, ppp int, age_buy int, policy_year int, age int, ppp
 
 def pricing_factors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pricing factor table."""
-    t = shared_product_tables(spark, data_dir)
+    t = shared_priced_tables(spark, data_dir)
     return select_typed(t.factors, _FACTOR_SPEC)
 
 
 def premium_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine present-value components of the gross premium per cell."""
-    t = shared_product_tables(spark, data_dir)
+    t = shared_priced_tables(spark, data_dir)
     return act.premium_components(t.factors, DEFAULT_BASIS.pricing_rate).select(
         *CELL, "t11", "v11", "w11", "q11", "s11", "x11", "y11", "t9", "v9")
 
 
 def gross_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the product end to end from the rate tables: one premium per cell."""
-    t = shared_product_tables(spark, data_dir)
+    t = shared_priced_tables(spark, data_dir)
     return select_typed(t.premium, "sex string, ppp int, age_buy int, bpp int, sa double, "
                              "interest_rate double, prem double")
 
 
 def cash_value_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor rows plus an empty year-0 row per cell."""
-    t = shared_product_tables(spark, data_dir)
+    t = shared_priced_tables(spark, data_dir)
     return select_typed(act.cash_value_base(t.factors),
                   "sex string, ppp int, age_buy int, bpp int, policy_year int, age int, ppp_flag int, "
                   "lx double, lx_d double, dx_d double, dx_ci double, expense double, db1 double, "

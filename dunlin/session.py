@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir or dunlin.warehouse.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="dunlin-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base

@@ -23,14 +23,34 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
                       for c in df.columns])
 
 
+def rejected_values(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The values that do not fit their declared types: the row's other columns as key,
+    ``column_name`` and the full ``value`` as text."""
+    keys = [c for c in df.columns if c not in types]
+    misfits = F.filter(F.array(*[
+        F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
+               F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+        for c, t in types.items()]), lambda m: m.isNotNull())
+    return df.select(*keys, F.explode(misfits).alias("_m")).select(*keys, "_m.column_name", "_m.value")
+
+
 def publish_table(df: DataFrame, path: str, types: dict[str, str] | None = None,
-                  partition_by: Iterable[str] | None = None) -> None:
-    """Create or replace a table at ``path``, casting columns to their declared types."""
-    out = cast_columns(df, types or {})
+                  partition_by: Iterable[str] | None = None) -> int:
+    """Create or replace a table at ``path``, casting columns to their declared types.
+
+    A value that does not fit is NULL in the table and kept in full in ``<path>_rejects``,
+    which is rewritten too.  Returns the number of such values.
+    """
+    rejects, types = 0, {c: t for c, t in (types or {}).items() if c in df.columns}
+    if types:
+        rejected_values(df, types).write.mode("overwrite").parquet(f"{path}_rejects")
+        rejects = df.sparkSession.read.parquet(f"{path}_rejects").count()
+    out = cast_columns(df, types)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return rejects
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:

@@ -103,3 +103,13 @@ def test_reserve_nulls_at_the_ends(spark, sf_small):
     last = rsv.groupBy(*act.CELL).agg(F.max("policy_year").alias("policy_year"))
     assert rsv.filter("policy_year = 1 and rsv2_re is not null").count() == 0
     assert rsv.join(last, act.KEY).filter("rsv1_re is not null").count() == 0
+
+
+def test_premiums_need_the_rate_tables_only_and_follow_them(spark, sf_small, scratch):
+    for name in pricing.RATE_TABLES:
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = pricing.gross_premium_job(spark, scratch).agg(F.sum("prem")).first()[0]
+    rates = spark.read.parquet(f"{sf_small}/illness_rates.parquet")
+    rates.withColumn("male", (F.col("male") * 0.5).cast("decimal(10,8)")).write.mode("overwrite").parquet(
+        f"{scratch}/illness_rates.parquet")
+    assert pricing.gross_premium_job(spark, scratch).agg(F.sum("prem")).first()[0] < before

@@ -1,6 +1,7 @@
 import json
 from decimal import Decimal
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from dunlin.operators import cdc, clickstream as cs, portfolio as pf, profiling as pr, quality as q
@@ -123,19 +124,57 @@ def test_response_model_auc(spark, data_root):
     d = f"{data_root}/sf0.1"
     scores = profiling.response_model_job(spark, d)
     labels = spark.read.parquet(f"{d}/cross_sell_leads.parquet").select("id", "response").dropDuplicates(["id"])
-    rows = scores.join(labels, "id").select("score", "response").collect()
-    assert len(rows) >= 1000 and all(0.0 <= r.score <= 1.0 for r in rows)
-    pos = [r.score for r in rows if r.response == 1]
-    neg = [r.score for r in rows if r.response == 0]
-    wins = sum((p > n) + 0.5 * (p == n) for p in pos[:800] for n in neg[:2000])
-    assert wins / (len(pos[:800]) * len(neg[:2000])) >= 0.75
+    rows = scores.join(labels, "id").select("score", F.col("response").cast("double").alias("response"))
+    assert rows.count() >= 1000 and rows.filter("score is null or score not between 0 and 1").count() == 0
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="response", numBins=0).evaluate(rows)
+    assert area >= 0.75
 
 
-def test_legacy_amount_wording(spark):
+def test_large_amounts_in_words(spark):
     from dunlin.functions.checks import amount_in_words
-    df = spark.createDataFrame([("10",), ("100000",), ("0",), ("-5",), ("105.5",), ("0.25",)], "a string")
-    got = [r.w for r in df.select(amount_in_words(F.col("a").cast("decimal(38,6)"), "legacy").alias("w")).collect()]
-    assert got == ["壹拾零元整", "壹拾零元整", "元整", "元整", "壹佰零伍元伍角", "元贰角伍分"]
+    amounts = ["1000000000000", "1000000000005", "10000000000000000", "100000000", "1000100000000", "10000200030000"]
+    df = spark.createDataFrame([(a,) for a in amounts], "a string")
+    got = [r.w for r in df.select(amount_in_words(F.col("a").cast("decimal(38,6)")).alias("w")).collect()]
+    assert got == ["壹万亿元整", "壹万亿零伍元整", "壹亿亿元整", "壹亿元整", "壹万零壹亿元整", "壹拾万零贰亿零叁万元整"]
+
+
+def test_values_that_do_not_fit_are_kept(spark, scratch):
+    from dunlin.sources.tables import publish_table
+    df = spark.createDataFrame([(1, 2.5, 1e12), (2, 1e12, None), (3, None, 3.25)], "id int, a double, b double")
+    assert publish_table(df, f"{scratch}/t", {"a": "decimal(7,2)", "b": "decimal(7,2)"}) == 2
+    kept = spark.read.parquet(f"{scratch}/t_rejects").collect()
+    assert sorted((r.id, r.column_name, float(r.value)) for r in kept) == [(1, "b", 1e12), (2, "a", 1e12)]
+    assert {r.id: r.b for r in spark.read.parquet(f"{scratch}/t").collect()}[1] is None
+
+
+def test_local_text_to_epoch_and_event_time_of_lists(spark):
+    from dunlin.functions.timex import epoch_ms_of_text
+    from dunlin.streaming.event_time import with_event_time
+    df = spark.createDataFrame([("2024-06-01 08:00:00", [1717200000000, 5]), ("junk", []), (None, None)],
+                               "t string, ts array<bigint>")
+    assert [r.ms for r in df.select(epoch_ms_of_text(F.col("t")).alias("ms")).collect()] == [1717200000000, None, None]
+    timed = with_event_time(df, [("ts", "ms")])
+    assert timed.columns == ["t", "ts", "event_ts"]
+    assert [r.s for r in timed.select(F.unix_seconds("event_ts").alias("s")).collect()] == [1717200000, None, None]
+
+
+def test_trailing_line_break_is_a_bad_character(spark):
+    from dunlin.operators.quality import text_column_audit
+    df = spark.createDataFrame([("abc",), ("abc\n",)], "name string")
+    assert text_column_audit(df, ["name"]).first().n_bad == 1
+
+
+def test_comment_of_a_rating_without_a_name_stays(spark):
+    from dunlin.operators.cdc import dim_field_versions, enrich_with_dictionary
+    cells = spark.createDataFrame(
+        [("dim", "1", "dic_code", "1", 1, 10), ("dim", "2", "dic_name", "good", 2, 10), ("dim", "2", "dic_code", "2", 3, 10)],
+        "sink_table string, row_key string, field string, value string, seq long, ts_ms long")
+    life = spark.createDataFrame([], "action string, table_name string, ts_ms long")
+    comments = spark.createDataFrame([(i, i, i, a, "text", 5, 20) for i, a in enumerate(["1", "2", "3", None])],
+                                     "id int, user_id int, sku_id int, appraise string, comment_txt string, "
+                                     "create_time int, ts_ms long")
+    out = enrich_with_dictionary(comments, dim_field_versions(cells, life, "dim", "dic_name")).collect()
+    assert sorted((r.appraise, r.appraise_name) for r in out) == [("1", None), ("2", "good")]
 
 
 def test_error_records_whole_record_option(spark):

@@ -39,3 +39,26 @@ def test_history_restricted_to_a_month_equals_that_month(spark, sf_small, scratc
     b = sorted(tuple(r) for r in month.collect())
     assert a == b and len(a) > 0
     assert portfolio.valuation_history_job(spark, sf_small, "2024-10", "2024-08", f"{scratch}/r").count() == 0
+
+
+def test_months_that_lost_their_policies_are_cleared(spark, sf_small, scratch):
+    p = portfolio.Portfolio(spark, sf_small, f"{scratch}/wh")
+    p.publish_valuations(["2024-08", "2024-09"])
+    assert p.valuation("2024-09").count() > 0
+    p.policies = p.policies.limit(0)
+    p.publish_valuations(["2024-09"])
+    assert p.valuation("2024-09").count() == 0 and p.valuation("2024-08").count() > 0
+
+
+def test_history_returns_only_its_range(spark, sf_small, scratch):
+    portfolio.valuation_history_job(spark, sf_small, "2024-01", "2024-02", scratch)
+    later = portfolio.valuation_history_job(spark, sf_small, "2024-05", "2024-06", scratch)
+    assert {r.month for r in later.select("month").distinct().collect()} == {"2024-05", "2024-06"}
+
+
+def test_months_multiply_rows_after_the_client_join(spark, sf_small):
+    p = portfolio.Portfolio(spark, sf_small)
+    df = portfolio.pf.value_policies(p.holders, p.policies, p.product, p.premiums, first="2015-01", last="2024-12")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert "user_id" not in "".join(x for x in above.splitlines() if "Join" in x)
