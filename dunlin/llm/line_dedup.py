@@ -18,9 +18,11 @@ SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 #: Shorter lines (blank ones, braces, headings) are structure and always stay.
 MIN_CHARS = 16
-#: Groups of shingles per line; similar lines agree on the two smallest hashes of a group
-#: with a probability of 0.64 or more, and miss all eight with 0.0003 or less.
+#: Bits that number the groups of shingles, so eight groups per line.
 GROUP_BITS = 3
+#: Buckets that two lines must share.  Lines at the least similarity share each of the
+#: eight with a probability of 0.64, so at least two with 0.996; more alike ones more surely.
+MEETINGS = 2
 #: Hashes looked at per line: the smallest ones, about six for each group.
 SAMPLE = 48
 #: Lines before it in its bucket that a line is compared with, most alike first.
@@ -73,7 +75,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     pairs = stage(
         met.select("id", "n", F.explode("before").alias("other")).filter(
             F.col("other.n") - SHINGLE_CHARS + 1 >= F.floor(longest / 2))
-        .select(F.col("id").alias("a"), F.col("other.id").alias("b")).distinct(), "line-pairs")
+        .groupBy(F.col("id").alias("a"), F.col("other.id").alias("b")).agg(F.count("*").alias("met"))
+        .filter(F.col("met") >= MEETINGS).select("a", "b"), "line-pairs")
     wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     texts = stage(lines.select("id", "line").join(wanted.withColumnRenamed("a", "id"), "id"), "line-texts")
     left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")

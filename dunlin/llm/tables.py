@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.session import run_dir
-from dunlin.sources.tables import read_table, stage_table
+from dunlin.sources.tables import read_table
 
 __all__ = ["WORD", "SPACE", "read_table", "bind", "stage", "words"]
 
@@ -40,7 +40,9 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP, "false")
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return stage_table(df, run_dir(df.sparkSession, label))
+        path = run_dir(df.sparkSession, label)
+        df.write.option("compression", "zstd").parquet(path)
+        return df.sparkSession.read.parquet(path)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
