@@ -79,16 +79,26 @@ def windows_of(packed: bytes, window: int) -> list[bytes]:
     return [packed[a:b] for a, b in zip((ends - sizes)[:len(ends) - window + 1].tolist(), (ends[window - 1:] - 1).tolist())]
 
 
-def repeated_spans(strings: list[bytes], window: int) -> dict[bytes, list[tuple[int, int]]]:
-    """Per distinct packed string, the word spans covered by windows found twice or more."""
+def sort_windows(strings: list[bytes], window: int) -> tuple[
+        dict[bytes, list[tuple[int, int]]], list[tuple[bytes, bytes | None, int]]]:
+    """Count the windows of packed strings by sorting.
+
+    Returns the word spans covered by repeated windows, per distinct string, and every
+    distinct window once, with the string and place of those that occur only once.
+    """
     copies: dict[bytes, int] = {}
     for s in strings:
         copies[s] = copies.get(s, 0) + 1
     placed = sorted((w, s, at) for s in copies for at, w in enumerate(windows_of(s, window)))
     hits: dict[bytes, set[int]] = {}
+    distinct: list[tuple[bytes, bytes | None, int]] = []
     for i, (w, s, at) in enumerate(placed):
-        if copies[s] > 1 or i and placed[i - 1][0] == w or i + 1 < len(placed) and placed[i + 1][0] == w:
+        again = i > 0 and placed[i - 1][0] == w
+        repeated = copies[s] > 1 or again or i + 1 < len(placed) and placed[i + 1][0] == w
+        if repeated:
             hits.setdefault(s, set()).add(at)
+        if not again:
+            distinct.append((w, None if repeated else s, at))
     spans = {}
     for s, found in hits.items():
         merged: list[list[int]] = []
@@ -98,7 +108,7 @@ def repeated_spans(strings: list[bytes], window: int) -> dict[bytes, list[tuple[
             else:
                 merged.append([at, at + window])
         spans[s] = [(a, b) for a, b in merged]
-    return spans
+    return spans, distinct
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Table, bool]]:
@@ -146,16 +156,19 @@ def _repeats(window: int, limit: int):
 
         for bucket, large in _buckets(batches, limit):
             strings = bucket.column("packed").to_pylist()
-            places = zip(*(bucket.column(c).to_pylist() for c in ("row_a", "row_b", "start")))
-            spans = {} if large else repeated_spans(strings, window)
+            places = list(zip(*(bucket.column(c).to_pylist() for c in ("row_a", "row_b", "start"))))
+            spans, distinct = sort_windows(strings, window)
             for s, (a, b, start) in zip(strings, places):
-                if large:
-                    rows += [(a, b, start + i, window, xxh3_128_digest(w)) for i, w in enumerate(windows_of(s, window))]
-                else:
-                    rows += [(a, b, start + i, j - i, None) for i, j in spans.get(s, ())]
-                if len(rows) > 20000:
-                    yield full()
-                    rows = []
+                rows += [(a, b, start + i, j - i, None) for i, j in spans.get(s, ())]
+            if large:
+                # Other parts of the bucket may hold the same windows.
+                where = dict(zip(strings, places))
+                for w, s, at in distinct:
+                    a, b, start = where[s] if s else (None, None, 0)
+                    rows.append((a, b, start + at, window, xxh3_128_digest(w)))
+            if len(rows) > 20000:
+                yield full()
+                rows = []
         yield full()
     return run
 
@@ -172,7 +185,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, limit: int =
         _repeats(window, limit), SPANS), "passage-spans")
     open_windows = found.filter("window is not null")
     repeated = open_windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    sure = found.filter("window is null").unionByName(open_windows.join(repeated, "window"))
+    sure = found.filter("window is null").unionByName(open_windows.filter("row_a is not null").join(repeated, "window"))
     return sure.groupBy("row_a", "row_b").agg(F.collect_set(F.struct("start", "words")).alias("spans"))
 
 
