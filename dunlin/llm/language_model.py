@@ -3,6 +3,10 @@
 A word is worth the share of its pair among all pairs with the same first word.  A pair
 that no other document has tells nothing, so the word then falls back to its own share,
 discounted.  Counts come from the whole corpus; a document's own pairs never support it.
+
+In logarithms a score is what all words are worth by themselves, plus a gain for every
+pair that other documents support.  Both are looked up by n-gram, so one join of the
+documents' n-grams with one count table is enough.
 """
 
 from __future__ import annotations
@@ -21,66 +25,122 @@ from dunlin.llm.tables import read_table, row_key, stage
 
 BACKOFF = 0.4
 WORD_BITS = 32
-WORD_MASK = (1 << WORD_BITS) - 1
+#: The number of the place before the first word.
+START = xxh32_intdigest(b"")
+#: N-grams with at least this share of all words go to every task.  Counts of words, like
+#: those of pairs, add up to the number of words, so there are at most this many of each.
+FREQUENT = 1 << 20
+
 
+def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of a text, and its pairs with the number before in the high bits."""
+    words = (text or "").encode().lower().split()
+    numbers = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
+    before = np.concatenate([[START], numbers])[:len(words)]
+    return numbers, before << WORD_BITS | numbers
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct word pairs with their counts; 0 stands before the first word."""
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in pieces(batch, "text"):
-            texts = part.column("text").to_pylist()
-            pairs, counts, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
-            for text in texts:
-                words = (text or "").encode().lower().split()
-                numbers = np.fromiter(map(xxh32_intdigest, words), np.uint64, len(words))
-                before = np.concatenate([[np.uint64(0)], numbers[:-1]]) if words else numbers
-                found, n = np.unique(before << np.uint64(WORD_BITS) | numbers, return_counts=True)
-                pairs.append(found)
-                counts.append(n)
-                sizes.append(len(found))
-            rows = pa.array(np.repeat(np.arange(len(texts)), sizes))
+            texts = [_grams(t) for t in part.column("text").to_pylist()]
+            words = np.concatenate([np.zeros(0, np.int64), *(w for w, _ in texts)])
+            starts = np.full(sum(len(w) > 0 for w, _ in texts), START)
+            found, n = np.unique(np.concatenate([words, starts, *(p for _, p in texts)]), return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc").take(rows), pa.array(np.concatenate(pairs).view(np.int64)),
-                 pa.array(np.concatenate(counts))], names=["doc", "pair", "n"])
+                [pa.array(np.append(found, 0)), pa.array(np.append(n, len(words)))], names=["gram", "n"])
 
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """``doc, pair, n``: the exploded pairs of every whole text, capitals A-Z lowered.
+def count_grams(docs: DataFrame) -> DataFrame:
+    """``gram, total``: how often each word and word pair occurs in all texts, capitals A-Z lowered.
 
-    A pair holds two 32-bit word numbers, hashes of the words, so that both can be read
-    from it; a word shares its number with another one in about one of 2^32 / vocabulary
-    cases.  ``doc`` is the first ``row_key``.
+    A word is a 32-bit number, a hash, and a pair holds two of them; a word shares its
+    number with another one in about one of 2^32 / vocabulary cases.  ``START`` counts the
+    texts that have words, and the empty gram 0 counts all words.
     """
-    return docs.select(row_key()[0].alias("doc"), "text").mapInArrow(_pairs, "doc long, pair long, n long")
+    return docs.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("total"))
+
 
+def with_context(counts: DataFrame) -> DataFrame:
+    """Add ``context`` to pairs: the product of the counts of their two words (words: NULL)."""
+    is_word = F.shiftrightunsigned("gram", WORD_BITS) == 0
+    words = counts.filter(is_word & (F.col("gram") != 0))
+    pairs = counts.filter(~is_word).select(
+        "gram", "total", F.shiftrightunsigned("gram", WORD_BITS).alias("first"),
+        F.col("gram").bitwiseAND(F.lit((1 << WORD_BITS) - 1)).alias("last"))
+    both = pairs.join(words.toDF("first", "first_uses"), "first").join(words.toDF("last", "last_uses"), "last")
+    return words.withColumn("context", F.lit(None).cast("double")).unionByName(both.select(
+        "gram", "total", (F.col("first_uses").cast("double") * F.col("last_uses")).alias("context")))
 
-def score_texts(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+
+def _explode(frequent: pa.Table, fallback: float):
+    """Each document's n-grams with their counts, frequent ones already summed up.
+
+    Every document has one more row, with that sum and its number of words; its own
+    number stands for the n-gram there, to spread these rows, and counts 0 times.
+    """
+    order = np.argsort(frequent.column("gram").to_numpy())
+    known, total, context = (np.append(frequent.column(c).to_numpy()[order], last)
+                             for c, last in (("gram", np.iinfo(np.int64).max), ("total", 1), ("context", np.nan)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                sizes, grams, counts, owners = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+                for text in part.column("text").to_pylist():
+                    words, pairs = _grams(text)
+                    found, n = np.unique(np.concatenate([words, pairs]), return_counts=True)
+                    grams.append(found)
+                    counts.append(n)
+                    sizes.append(len(words))
+                    owners.append(len(found))
+                gram, n, doc = np.concatenate(grams), np.concatenate(counts), np.repeat(np.arange(len(sizes)), owners)
+                at = np.searchsorted(known, gram)
+                hit = known[at] == gram
+                at, m = at[hit], n[hit]
+                others, is_word = total[at] - m, np.isnan(context[at])
+                gain = np.where(is_word, np.log(total[at]), np.where(
+                    others > 0, np.log(np.maximum(others, 1)) - np.log(context[at]) - fallback, 0))
+                summed = np.bincount(doc[hit], m * gain, len(sizes))
+                docs, rest = part.column("doc"), ~hit
+                none = np.zeros(int(rest.sum()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.concat_arrays([docs.take(pa.array(doc[rest])), docs]),
+                     pa.concat_arrays([pa.array(gram[rest]), docs]),
+                     pa.array(np.append(n[rest], np.zeros(len(sizes), np.int64))),
+                     pa.array(np.append(none, summed)),
+                     pa.array(np.append(none.astype(np.int64), np.array(sizes, np.int64)))],
+                    names=["doc", "gram", "n", "summed", "n_tokens"])
+    return run
+
+
+def score_texts(docs: DataFrame, backoff: float = BACKOFF, frequent: int = FREQUENT) -> DataFrame:
     """Add ``n_tokens`` and ``lm_score``, the mean natural logarithm per word.
 
     Texts without words, and NULL ones, have no score.  Equal rows count once in the
     corpus for each time they occur, and support each other.
     """
-    pairs = word_pairs(docs)
-    word = F.col("pair").bitwiseAND(F.lit(WORD_MASK))
-    first = F.shiftrightunsigned("pair", WORD_BITS)
-    counts = stage(pairs.groupBy("pair").agg(F.sum("n").alias("total")).filter("total > 1"), "pair-counts")
-    numbers = pairs.groupBy(word.alias("word")).agg(F.sum("n").alias("uses"))
-    starts = pairs.filter(first == 0).agg(F.lit(0).cast("long").alias("word"), F.sum("n").alias("uses"))
-    words = stage(numbers.unionByName(starts), "word-counts")
-    size = words.filter("word <> 0").agg(F.sum("uses")).first()[0] or 1
-
-    others = F.coalesce(F.col("total"), F.lit(0)) - F.col("n")
-    told = pairs.join(counts, "pair", "left").select(
-        "doc", "n", F.when(others > 0, first).otherwise(word).alias("word"),
-        F.when(others > 0, others).alias("others"))
-    share = F.when(F.col("others").isNotNull(), F.log("others") - F.log("uses")).otherwise(
-        F.log("uses") + math.log(backoff / size))
-    scores = told.join(words, "word").groupBy("doc").agg(
-        F.sum("n").alias("n_tokens"), (F.sum(F.col("n") * share) / F.sum("n")).alias("lm_score"))
+    # What occurs once is worth log 1 as a word and supports nobody as a pair.
+    counts = stage(count_grams(docs).filter("total > 1 or gram = 0"), "gram-counts")
+    size = (counts.filter("gram = 0").agg(F.sum("total")).first()[0]) or 1
+    grams = stage(with_context(counts), "gram-contexts")
+    fallback = math.log(backoff / size)
+    is_frequent = F.col("total") * frequent >= size
+    exploded = docs.select(row_key()[0].alias("doc"), "text").mapInArrow(
+        _explode(grams.filter(is_frequent).toArrow(), fallback),
+        "doc long, gram long, n long, summed double, n_tokens long")
+
+    others = F.col("total") - F.col("n")
+    gain = F.when(F.col("context").isNull(), F.log("total")).when(
+        others > 0, F.log(others) - F.log("context") - fallback)
+    scores = exploded.join(grams.filter(~is_frequent), "gram", "left").groupBy("doc").agg(
+        F.sum(F.col("summed") + F.coalesce(F.col("n") * gain, F.lit(0.0))).alias("gained"),
+        F.sum("n_tokens").alias("all_tokens"), F.max("n_tokens").alias("n_tokens"))
     kept = [c for c in docs.columns if c not in ("n_tokens", "lm_score")]
-    return docs.select(*kept, row_key()[0].alias("row_a")).join(
-        stage(scores.withColumnRenamed("doc", "row_a"), "language-scores"), "row_a", "left").select(
-        *kept, F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "lm_score")
+    scores = stage(scores.select(F.col("doc").alias("row_a"), "n_tokens", F.when(
+        F.col("n_tokens") > 0, F.col("gained") / F.col("all_tokens") + fallback).alias("lm_score")), "language-scores")
+    return docs.select(*kept, row_key()[0].alias("row_a")).join(scores, "row_a", "left").select(
+        *kept, "n_tokens", "lm_score")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,13 @@ def slow(texts):
     return out
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("frequent", [1 << 20, 50, 0])
+def test_matches_brute_force(spark, frequent):
     rng = random.Random(13)
     texts = [None, "", " ", "Alone", "the the the", "The cat"]
     texts += [" ".join(rng.choices(["the", "cat", "sat", "on", *map(str, range(200))], k=rng.randrange(80))) for _ in range(200)]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, lm_score int")
-    got = {r.doc_id: r.lm_score for r in language_model.score_texts(df).collect()}
+    got = {r.doc_id: r.lm_score for r in language_model.score_texts(df, frequent=frequent).collect()}
     assert len(got) == len(texts)
     for i, want in enumerate(slow(texts)):
         assert got[i] == (None if want is None else pytest.approx(want))
@@ -37,6 +38,5 @@ def test_matches_brute_force(spark):
 
 def test_equal_rows_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, None)], "doc_id long, text string")
-    assert [r.n_tokens for r in language_model.score_texts(df).orderBy("n_tokens").collect()][0] == 0
-    assert language_model.score_texts(df).count() == 3
+    assert sorted(r.n_tokens for r in language_model.score_texts(df).collect()) == [0, 3, 3]
     assert language_model.score_texts(df.limit(0)).count() == 0
