@@ -25,8 +25,10 @@ GROUP_BITS = 3
 MEETINGS = 2
 #: Hashes looked at per line: the smallest ones, about six for each group.
 SAMPLE = 48
-#: Lines before it in its bucket that a line is compared with, most alike first.
+#: Lines before it in its bucket that a line is compared with, in order of length.
 NEIGHBOURS = 8
+#: Central lines of a larger bucket that all its lines are compared with.
+CENTRES = 3
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -60,23 +62,37 @@ def similarity(a: Column, b: Column) -> Column:
         F.size(F.array_intersect(x, y)), lambda both: both / (F.size(x) + F.size(y) - both))))
 
 
+def _sizes_fit(shorter: Column, longer: Column) -> Column:
+    """Whether lines of these lengths can be similar, with room for repeated shingles."""
+    return shorter - SHINGLE_CHARS + 1 >= F.floor((longer - SHINGLE_CHARS + 1) * SIMILARITY / 2)
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Edges ``a, b`` between the ids of distinct ``lines(id, line, keys)`` that are similar.
 
     In a bucket each line meets the ``NEIGHBOURS`` lines before it, ordered by length and
-    then by id, so small buckets compare all pairs and a crowded one costs no more per line;
-    lines that do not meet in one bucket still can in the others, or through a third line.
+    then by id, so small buckets compare all pairs.  In a crowded one all lines also meet
+    its centres, the lines that have most company in all their buckets: variants of one
+    line are closer to it than to each other, so most join through it at a linear cost.
+    A line that is similar only to some of the others there can be missed.
     """
     keyed = lines.select(F.explode("keys").alias("key"), "id", F.length("line").alias("n"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
+    shared = stage(keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "line-buckets")
     order = Window.partitionBy("key").orderBy("n", "id").rowsBetween(-NEIGHBOURS, -1)
     met = keyed.join(shared, "key").withColumn("before", F.collect_list(F.struct("id", "n")).over(order))
-    longest = (F.col("n") - SHINGLE_CHARS + 1) * SIMILARITY
-    pairs = stage(
-        met.select("id", "n", F.explode("before").alias("other")).filter(
-            F.col("other.n") - SHINGLE_CHARS + 1 >= F.floor(longest / 2))
-        .groupBy(F.col("id").alias("a"), F.col("other.id").alias("b")).agg(F.count("*").alias("met"))
-        .filter(F.col("met") >= MEETINGS).select("a", "b"), "line-pairs")
+    close = met.select("id", "n", F.explode("before").alias("other")).filter(
+        _sizes_fit(F.col("other.n"), F.col("n"))).groupBy(F.col("id").alias("a"), F.col("other.id").alias("b")).agg(
+        F.count("*").alias("met")).filter(F.col("met") >= MEETINGS).select("a", "b")
+
+    crowd = stage(keyed.join(shared.filter(F.col("size") > NEIGHBOURS + 1), "key"), "line-crowds")
+    company = crowd.groupBy("id").agg(F.sum("size").alias("company"))
+    centres = crowd.join(company, "id").groupBy("key", F.pmod("id", F.lit(CENTRES)).alias("part")).agg(
+        F.max(F.struct("company", "id", "n")).alias("top")).select("key", F.col("top.id").alias("b"), F.col("top.n").alias("m"))
+    central = crowd.join(centres, "key").filter(
+        (F.col("id") != F.col("b")) & _sizes_fit(F.least("n", "m"), F.greatest("n", "m"))).select(
+        F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+    pairs = stage(close.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionByName(
+        central).distinct(), "line-pairs")
     wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     texts = stage(lines.select("id", "line").join(wanted.withColumnRenamed("a", "id"), "id"), "line-texts")
     left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
