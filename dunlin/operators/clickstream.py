@@ -17,7 +17,18 @@ from dunlin.functions.timex import CHINA, epoch_ms_auto, event_time_columns, loc
 
 LOG_SCHEMA = ("common map<string,string>, start map<string,string>, page map<string,string>, "
               "err map<string,string>, displays array<map<string,string>>, "
-              "actions array<map<string,string>>, ts bigint")
+              "actions array<map<string,string>>, ts double")
+_PARTS = ("common", "start", "page", "err", "displays", "actions")
+
+
+def _message_parts() -> list[Column]:
+    """The parts of a parsed message ``_m`` with text ``_text``, its ``ts`` in whole epoch
+    milliseconds (NULL unless a JSON number), and ``mid``, the device id when it is text."""
+    ts, mid = F.col("_m.ts"), F.col("_m.common")["mid"]
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_text"), "$.common.mid", "variant"))
+    return [*[F.col(f"_m.{c}").alias(c) for c in _PARTS],
+            F.when(F.abs(ts) < 2.0 ** 63, ts.cast("bigint")).alias("ts"),
+            F.when(F.coalesce(kind == "STRING", F.lit(True)), mid).alias("mid")]
 
 
 def classify_json(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -47,12 +58,11 @@ def json_quarantine(df: DataFrame, on_error: str = "quarantine", value_col: str
 
 def parse_logs(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Valid messages only, with their top-level parts parsed:
-    ``common, start, page, err`` (maps), ``displays, actions`` (arrays of maps) and
-    ``ts`` (NULL when missing or not an integer)."""
+    ``common, start, page, err`` (maps), ``displays, actions`` (arrays of maps),
+    ``ts`` (NULL when missing or not a number) and ``mid`` (NULL when missing or not text)."""
     v = classify_json(df, value_col).filter(F.col("_valid"))
     v = v.withColumn("_m", F.from_json(F.col("_text"), LOG_SCHEMA))
-    return v.select("*", *[F.col(f"_m.{c}").alias(c) for c in
-                           ("common", "start", "page", "err", "displays", "actions", "ts")]).drop("_m", "_valid")
+    return v.select("*", *_message_parts()).drop("_m", "_valid")
 
 
 def time_normalize(logs: DataFrame, zone: str = CHINA) -> DataFrame:
@@ -92,8 +102,7 @@ def shard_of(key: Column, n: int = 128, hot_keys: list[str] | tuple[str, ...] =
 
 def device_shards(logs: DataFrame, n: int = 128, hot_keys: tuple[str, ...] = ("mid_100",)) -> DataFrame:
     """Messages with a device id, tagged with their shard."""
-    df = logs.filter(F.col("common")["mid"].isNotNull()).withColumn("mid", F.col("common")["mid"])
-    return df.withColumn("shard", shard_of(F.col("mid"), n, hot_keys))
+    return logs.filter(F.col("mid").isNotNull()).withColumn("shard", shard_of(F.col("mid"), n, hot_keys))
 
 
 def shard_load(sharded: DataFrame) -> DataFrame:
@@ -150,25 +159,29 @@ def day_buckets(df: DataFrame, zone: str = CHINA, value_col: str = "value") -> D
     return c.withColumn("bucket", bucket).drop("_text", "_valid")
 
 
-def visitor_flag_repair(logs: DataFrame, zone: str = CHINA) -> DataFrame:
-    """Repair ``is_new`` from a per-device first-visit date (batch form).
+def first_visit_days(logs: DataFrame, zone: str = CHINA) -> DataFrame:
+    """The date that each device's first message (in ``seq`` order) fixes, as ``mid,
+    first_day``: its own date when it says '1', else the day before."""
+    day = local_date(F.col("ts"), zone)
+    first = F.when(F.col("common")["is_new"] == "1", day).otherwise(F.date_sub(day, 1))
+    return logs.filter(F.col("mid").isNotNull() & F.col("ts").isNotNull()).groupBy("mid").agg(
+        F.min_by(first, F.col("seq")).alias("first_day"))
+
 
-    The first message of a device (in ``seq`` order) fixes its stored date: its own date
-    when it says '1', else the day before.  A later '1' becomes '0' when its date differs
-    from the stored one; other values pass unchanged.  The stored date is one aggregate
-    per device (``min_by`` on ``seq``, pre-aggregated on the map side), joined back to
-    the messages; AQE splits a hot device on the join.
+def visitor_flag_repair(logs: DataFrame, zone: str = CHINA, first_days: DataFrame | None = None) -> DataFrame:
+    """Repair ``is_new`` from a per-device first-visit date.
+
+    A '1' becomes '0' when its date differs from the device's; other values pass
+    unchanged.  ``first_days`` holds the dates known so far, by default those of ``logs``
+    itself.  They are one pre-aggregated row per device, joined back to the messages; AQE
+    splits a hot device on the join.
     """
-    df = logs.select("*", F.col("common")["mid"].alias("mid"), F.col("common")["is_new"].alias("is_new_raw"),
-                     local_date(F.col("ts"), zone).alias("_d"))
-    df = df.filter(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    first = F.when(F.col("is_new_raw") == "1", F.col("_d")).otherwise(F.date_sub(F.col("_d"), 1))
-    anchors = df.groupBy("mid").agg(F.min_by(first, F.col("seq")).alias("_anchor"))
-    out = df.join(anchors, "mid")
-    fixed = F.when(F.col("is_new_raw") == "1",
-                   F.when(F.col("_d") == F.col("_anchor"), F.lit("1")).otherwise(F.lit("0"))
-                   ).otherwise(F.col("is_new_raw"))
-    return out.withColumn("is_new", fixed).drop("_anchor")
+    days = first_visit_days(logs, zone) if first_days is None else first_days
+    df = logs.filter(F.col("mid").isNotNull() & F.col("ts").isNotNull()).withColumn(
+        "is_new_raw", F.col("common")["is_new"]).join(days, "mid")
+    known = F.when(local_date(F.col("ts"), zone) == F.col("first_day"), "1").otherwise("0")
+    return df.withColumn("is_new", F.when(F.col("is_new_raw") == "1", known).otherwise(
+        F.col("is_new_raw"))).drop("first_day")
 
 
 def error_records(logs: DataFrame, whole_record: bool = False) -> DataFrame:
@@ -242,56 +255,28 @@ def fanout_clean(repaired: DataFrame) -> DataFrame:
                       F.col("r.body").alias("body"), F.lit(None).cast("string").alias("raw"))
 
 
-def fanout_records(df: DataFrame) -> DataFrame:
-    """Route records of clean and dirty messages together, in one explode.  ``df`` has
-    ``seq, clean, is_new, raw`` and the parsed parts (NULL for dirty messages); a dirty
-    message gives one 'dirty' record carrying its raw text."""
-    dirty = F.array(F.struct(F.lit("dirty").alias("route"), F.lit(None).cast("int").alias("pos"),
-                             F.lit(None).cast("map<string,string>").alias("body")))
-    recs = F.when(F.col("clean"), _route_records()).otherwise(dirty)
-    out = df.select("seq", "is_new", "raw", F.explode(recs).alias("r"))
-    return out.select(F.col("r.route").alias("route"), "seq", F.col("r.pos").alias("pos"), "is_new",
-                      F.col("r.body").alias("body"), "raw")
-
-
-def fanout_dirty(raw: DataFrame) -> DataFrame:
-    """Messages that are not JSON objects, or lack a text device id or an integer ts."""
-    c = classify_json(raw.filter(F.col("value").isNotNull()))
-    m = F.from_json(F.col("_text"), "common map<string,string>, ts bigint")
-    clean = F.col("_valid") & m["common"]["mid"].isNotNull() & m["ts"].isNotNull()
-    return c.filter(~clean).select(F.lit("dirty").alias("route"), "seq", F.lit(None).cast("int").alias("pos"),
-                                   F.lit(None).cast("string").alias("is_new"),
-                                   F.lit(None).cast("map<string,string>").alias("body"),
-                                   F.col("value").alias("raw"))
-
-
 def log_fanout(raw: DataFrame, zone: str = CHINA) -> DataFrame:
     """The whole click-log job in batch: quarantine, repair the flag, split."""
-    logs = parse_logs(raw.filter(F.col("value").isNotNull()))
-    repaired = visitor_flag_repair(logs, zone)
-    return fanout_clean(repaired).unionByName(fanout_dirty(raw))
+    return log_fanout_staged(parse_all(raw), zone)
 
 
 def parse_all(raw: DataFrame) -> DataFrame:
     """Every non-NULL message parsed once: ``clean`` (a JSON object with a text device id
-    and an integer ts), the parsed parts for valid messages, and the raw text kept only
-    for the others.  Written as a stage table, it lets several outputs read the columns
-    they need instead of parsing the text again."""
+    and a numeric ts), the parsed parts for valid messages, and the raw text kept only for
+    the others.  Written as a stage table, it lets several outputs read the columns they
+    need instead of parsing the text again."""
     c = classify_json(raw.filter(F.col("value").isNotNull()))
-    m = F.when(F.col("_valid"), F.from_json(F.col("_text"), LOG_SCHEMA))
-    df = c.select("seq", "value", "_valid", m.alias("_m"))
-    df = df.select("seq", *[F.col(f"_m.{k}").alias(k) for k in ("common", "start", "page", "err", "displays",
-                                                                  "actions", "ts")], "value", "_valid")
-    clean = F.col("_valid") & F.col("common")["mid"].isNotNull() & F.col("ts").isNotNull()
-    return df.select("seq", "common", "start", "page", "err", "displays", "actions", "ts",
-                     clean.alias("clean"), F.when(~clean, F.col("value")).alias("raw"))
+    df = c.withColumn("_m", F.when(F.col("_valid"), F.from_json(F.col("_text"), LOG_SCHEMA))).select(
+        "seq", "value", *_message_parts())
+    clean = F.col("mid").isNotNull() & F.col("ts").isNotNull()
+    return df.select("seq", "mid", *_PARTS, "ts", clean.alias("clean"), F.when(~clean, F.col("value")).alias("raw"))
 
 
-def log_fanout_staged(parsed: DataFrame, zone: str = CHINA) -> DataFrame:
+def log_fanout_staged(parsed: DataFrame, zone: str = CHINA, first_days: DataFrame | None = None) -> DataFrame:
     """The click-log job over a ``parse_all`` stage: the flag repair reads four columns of
     the clean rows, and the outputs are built without parsing again."""
     clean = parsed.filter(F.col("clean"))
-    repaired = visitor_flag_repair(clean, zone)
+    repaired = visitor_flag_repair(clean, zone, first_days)
     dirty = parsed.filter(~F.col("clean")).select(
         F.lit("dirty").alias("route"), "seq", F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("is_new"), F.lit(None).cast("map<string,string>").alias("body"), "raw")

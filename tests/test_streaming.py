@@ -157,3 +157,24 @@ def test_audit_compaction_keeps_the_serving_table(spark, scratch):
     compacted = jobs.audit_serving_table(spark, f"{scratch}/rows", f"{scratch}/snap", 1)
     assert sorted(tuple(r) for r in compacted.collect()) == full
     assert [r.op for r in sorted(compacted.collect(), key=lambda r: r.id)] == ["UPDATE", "UPDATE", "CREATE"]
+
+
+def test_numeric_device_ids_are_dirty_and_fractional_times_are_not(spark, scratch):
+    # Made-up messages for the test.
+    rows = [(1, _msg(7, "1", DAY1)), (2, _msg("7", "1", float(DAY1))), (3, _msg("7", "1", str(DAY1))),
+            (4, _msg("8", None, DAY1)), (5, _msg("8", "1", DAY1))]
+    _write(spark, f"{scratch}/src", "b1", rows)
+    jobs.log_fanout_stream(spark, topic_stream(spark, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/cp")
+    got = {r.seq: (r.route, r.is_new) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {1: ("dirty", None), 2: ("page", "1"), 3: ("dirty", None), 4: ("page", None), 5: ("page", "0")}
+
+
+def test_replayed_batch_finds_the_same_first_days(spark, scratch):
+    def days(batch_id, rows):
+        logs = cs.parse_logs(spark.createDataFrame(rows, "seq bigint, value string"))
+        got = jobs.known_first_days(logs, f"{scratch}/days", batch_id)
+        return sorted((r.mid, str(r.first_day)) for r in got.collect())
+
+    assert days(0, [(1, _msg("a", "1", DAY1))]) == [("a", "2024-06-01")]
+    second = [(2, _msg("a", "1", DAY2)), (3, _msg("b", "0", DAY2))]
+    assert days(1, second) == days(1, second) == [("a", "2024-06-01"), ("b", "2024-06-01")]
