@@ -241,32 +241,36 @@ def encode_categories(df: DataFrame, mappings: dict[str, dict[str, int]] = CATEG
     return df.select(*out)
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: list[str], of: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over the rows where both are present.
 
-    Each row is unpivoted into one narrow ``(a, b, x, y)`` row per unordered pair, and a
-    grouped aggregate by pair (partial on the map side, so the shuffle carries one row
-    per pair per task) computes ``covar_samp / (stddev_samp * stddev_samp)``.  A constant
-    column or fewer than two rows gives NULL instead of an error.
+    Each row gives one row per column of ``of`` (by default all ``cols``), whose aggregate
+    has one correlation per other column; partial sums are all that is shuffled.  Pairs
+    without a column in ``of`` are left out.  A constant column or fewer than two rows
+    gives NULL instead of an error.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    rows = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                                        F.col(b).cast("double").alias("y")) for a, b in pairs]))
-    long = df.select(rows.alias("p")).select("p.*")
-    long = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-    g = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("r"))
-    both = F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
-                   F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b")))
-    out = g.select(F.explode(F.when(F.col("a") == F.col("b"), F.slice(both, 1, 1)).otherwise(both)).alias("k"),
-                   "n", F.when(F.col("n") >= 2, F.col("r")).alias("corr"))
-    names = df.sparkSession.createDataFrame(pairs, "a string, b string")
-    present = out.select("k.col_a", "k.col_b", "n", "corr")
+    of = of or cols
+    value = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
+    rows = df.select(F.explode(F.array(*[F.struct(F.lit(a).alias("name"), value[a].alias("x")) for a in of])).alias("_of"),
+                     *[value[c].alias(c) for c in cols]).filter(F.col("_of.x").isNotNull())
+    x = F.col("_of.x")
+
+    def correlation(c: str) -> Column:
+        spread = F.stddev_samp(F.when(F.col(c).isNotNull(), x)) * F.stddev_samp(c)
+        return F.try_divide(F.covar_samp(x, c), spread)
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("b"), F.count(c).alias("n"), correlation(c).alias("r")) for c in cols])
+    sums = rows.groupBy(F.col("_of.name").alias("_name")).agg(pairs.alias("_pairs"))
+    g = sums.select(F.col("_name").alias("a"), F.explode("_pairs").alias("q")).select("a", "q.*")
+    # One value serves both orders of a pair, so they are equal to the last digit.
+    g = g.filter(~F.col("b").isin(of) | (F.col("a") <= F.col("b")))
+    sides = F.array_distinct(F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
+                                     F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"))))
+    present = g.select(F.explode(sides).alias("k"), "n", F.when(F.col("n") >= 2, F.col("r")).alias(
+        "corr")).select("k.*", "n", "corr")
     # Pairs with no row where both are present still get a row (n = 0, NULL corr).
-    keys = names.select(F.explode(F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
-                                          F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b")))).alias("k"))
-    keys = keys.select("k.*").distinct()
+    keys = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols if a in of or b in of],
+                                           "col_a string, col_b string")
     return keys.join(present, ["col_a", "col_b"], "left").select(
         "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "corr")
 

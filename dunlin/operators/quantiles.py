@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunlin.operators.joins import broadcast_if_small
+
 ACCURACY = 10_000
 
 
@@ -73,6 +75,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], groups:
         if pending is not None:
             br = _join(br, pending, [*groups, "column_name", "i"], "left_semi")
         # One row per group, column and probability: small, kept for the check and the result.
+        br = br.persist()
         found = _resolve(long, br, groups).persist()
         ok = found.filter(F.col("value_ok"))
         part = ok.select(*groups, "column_name", "i", "prob", "n", "value")
@@ -86,7 +89,8 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], groups:
 
 def _resolve(long: DataFrame, br: DataFrame, groups: list[str]) -> DataFrame:
     keys = [*groups, "column_name"]
-    j = _join(long, br.select(*keys, "i", "lo", "hi"), keys)
+    # The brackets are a few numbers per group, so the values stay where they are read.
+    j = _join(long, broadcast_if_small(br.select(*keys, "i", "lo", "hi")), keys)
     # One aggregate gives both the count below the bracket and the histogram inside it:
     # each value is marked below (-1), inside (0) or above (1), and only inside values
     # keep their value as a grouping key.

@@ -96,7 +96,8 @@ def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead features ranked by correlation with the response."""
-    return pr.target_correlation_ranking(correlation_matrix_job(spark, data_dir), "response")
+    corr = pr.correlation_matrix(pr.encode_categories(_leads(spark, data_dir)), ENCODED, ["response"])
+    return pr.target_correlation_ranking(corr, "response")
 
 
 def feature_label_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from dunlin.operators import quantiles
 from dunlin.operators.quantiles import quantile_table
 
 
@@ -29,3 +30,15 @@ def test_small_accuracy_still_exact(spark):
     q = quantile_table(df, ["x"], [0.1, 0.5, 0.9], accuracy=10).first().q
     vals = np.array([float(i % 37) for i in range(3000)])
     assert np.allclose(q, np.quantile(vals, [0.1, 0.5, 0.9]), atol=1e-9)
+
+
+def test_values_meet_their_brackets_without_a_shuffle(spark):
+    df = spark.range(1000).selectExpr("cast(id as double) v", "cast(id % 2 as string) g")
+    long = quantiles._long_values(df, ["v"], ["g"])
+    brackets = spark.createDataFrame([("0", "v", 0, 0.5, 500, 249.5, 249, 250, 480.0, 520.0)],
+                                     "g string, column_name string, i int, prob double, n long, pos double, k_lo long, "
+                                     "k_hi long, lo double, hi double")
+    found = quantiles._resolve(long, brackets, ["g"])
+    assert found.first().value == 499.0
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
