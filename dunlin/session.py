@@ -34,7 +34,7 @@ def build_session(app_name: str = "dunlin", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Per-device stream state can grow with the number of devices: RocksDB keeps it
+        # Stream state can grow with the number of keys: RocksDB keeps it
         # off the JVM heap and spills to local disk, with checkpoints in the shared folder.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
