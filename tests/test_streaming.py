@@ -85,8 +85,19 @@ def test_archive_stream_restart_loses_and_doubles_nothing(spark, scratch):
     jobs.day_bucket_stream(spark, topic_stream(spark, src), sink, cp)
     index = sorted((r.seq, r.bucket) for r in spark.read.parquet(f"{sink}/index").collect())
     assert index == [(1, "day=20240601"), (2, "error_bucket"), (3, "day=20240602")]
-    lines = spark.read.text(f"{sink}/lines").collect()
-    assert len(lines) == 3
+    lines = sorted((r.day, r.value) for r in spark.read.text(f"{sink}/lines").collect())
+    assert lines == [(20240601, _msg("a", "1", DAY1)), (20240602, _msg("a", "1", DAY2))]
+    assert [r.value for r in spark.read.text(f"{sink}/error_bucket").collect()] == ["{oops"]
+
+
+def test_archive_files_roll_by_size(spark, scratch):
+    _write(spark, f"{scratch}/src", "b1", [(i, _msg("a", "1", DAY1)) for i in range(40)])
+    source = topic_stream(spark, f"{scratch}/src").coalesce(1)
+    size = len(_msg("a", "1", DAY1)) + 1
+    jobs.day_bucket_stream(spark, source, f"{scratch}/out", f"{scratch}/cp", file_bytes=10 * size)
+    folder = f"{scratch}/out/lines/batch_id=0/day=20240601"
+    sizes = [os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.endswith(".txt")]
+    assert sizes == [10 * size] * 4
 
 
 def test_replayed_micro_batch_changes_nothing(spark, scratch):
