@@ -25,10 +25,12 @@ GROUP_BITS = 3
 MEETINGS = 2
 #: Hashes looked at per line: the smallest ones, about six for each group.
 SAMPLE = 48
-#: Lines before it in its bucket that a line is compared with, in order of length.
+#: Lines before it in its bucket that a line is compared with first, in order of length.
 NEIGHBOURS = 8
-#: Central lines of a larger bucket that all its lines are compared with.
+#: Central lines of a larger bucket that all its lines are compared with first.
 CENTRES = 3
+#: Longs in the sketch of a line's shingle set.
+SKETCH_WORDS = 8
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -67,24 +69,56 @@ def _sizes_fit(shorter: Column, longer: Column) -> Column:
     return shorter - SHINGLE_CHARS + 1 >= F.floor((longer - SHINGLE_CHARS + 1) * SIMILARITY / 2)
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Edges ``a, b`` between the ids of distinct ``lines(id, line, keys)`` that are similar.
+def set_sketch(shingles: Column) -> Column:
+    """Parities of a set of hashes in ``SKETCH_WORDS`` longs, as a struct.
+
+    Two sets differ in at least as many members as their sketches differ in bits.
+    """
+    def word(i: int) -> Column:
+        return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, h: F.when(
+            F.pmod(F.shiftright(h, 6), F.lit(SKETCH_WORDS)) == i,
+            bits.bitwiseXOR(F.call_function(
+                "shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63).cast("long")).cast("int")))
+        ).otherwise(bits))
+    return F.struct(*(word(i).alias(f"w{i}") for i in range(SKETCH_WORDS)))
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether two sets can be similar by their sizes and sketches; never false for similar ones."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    apart = sum((F.bit_count(F.col(f"{a}.sketch.w{i}").bitwiseXOR(F.col(f"{b}.sketch.w{i}")))
+                 for i in range(SKETCH_WORDS)), F.lit(0))
+    most = (size_a + size_b) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (F.abs(size_a - size_b) <= most) & (apart <= most)
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    return lines.select(F.explode("keys").alias("key"), "id", F.length("line").alias("n"))
+
+
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` whose lines are similar."""
+    wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
+    texts = stage(lines.select("id", "line").join(wanted.withColumnRenamed("a", "id"), "id"), "line-texts")
+    left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
+    return pairs.join(left, "a").join(right, "b").filter(
+        similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
+
+
+def near_lines(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFrame:
+    """Edges ``a, b`` between similar lines that stand close to each other in their buckets.
 
     In a bucket each line meets the ``NEIGHBOURS`` lines before it, ordered by length and
     then by id, so small buckets compare all pairs.  In a crowded one all lines also meet
     its centres, the lines that have most company in all their buckets: variants of one
     line are closer to it than to each other, so most join through it at a linear cost.
-    A line that is similar only to some of the others there can be missed.
     """
-    keyed = lines.select(F.explode("keys").alias("key"), "id", F.length("line").alias("n"))
-    shared = stage(keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "line-buckets")
     order = Window.partitionBy("key").orderBy("n", "id").rowsBetween(-NEIGHBOURS, -1)
-    met = keyed.join(shared, "key").withColumn("before", F.collect_list(F.struct("id", "n")).over(order))
+    met = _keyed(lines).join(shared, "key").withColumn("before", F.collect_list(F.struct("id", "n")).over(order))
     close = met.select("id", "n", F.explode("before").alias("other")).filter(
         _sizes_fit(F.col("other.n"), F.col("n"))).groupBy(F.col("id").alias("a"), F.col("other.id").alias("b")).agg(
         F.count("*").alias("met")).filter(F.col("met") >= MEETINGS).select("a", "b")
 
-    crowd = stage(keyed.join(shared.filter(F.col("size") > NEIGHBOURS + 1), "key"), "line-crowds")
     company = crowd.groupBy("id").agg(F.sum("size").alias("company"))
     centres = crowd.join(company, "id").groupBy("key", F.pmod("id", F.lit(CENTRES)).alias("part")).agg(
         F.max(F.struct("company", "id", "n")).alias("top")).select("key", F.col("top.id").alias("b"), F.col("top.n").alias("m"))
@@ -93,11 +127,42 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
     pairs = stage(close.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionByName(
         central).distinct(), "line-pairs")
-    wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
-    texts = stage(lines.select("id", "line").join(wanted.withColumnRenamed("a", "id"), "id"), "line-texts")
-    left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
-    return pairs.join(left, "a").join(right, "b").filter(
-        similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
+    return _similar(pairs, lines)
+
+
+def open_pairs(lines: DataFrame, crowd: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` in crowded buckets that may be similar and are in different components.
+
+    Lines of a bucket's largest component need no comparison with each other, so the
+    others meet all lines of the bucket.  Sizes and sketches rule out most pairs in the join.
+    """
+    sets = lines.join(crowd.select("id").distinct(), "id").select("id", bind(
+        F.array_distinct(shingle_hashes(F.col("line"))), lambda s: F.struct(
+            F.size(s).alias("size"), set_sketch(s).alias("sketch"))).alias("set"))
+    placed = sets.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("root"), "set.size", "set.sketch")
+    members = stage(crowd.select("key", "id").join(placed, "id"), "line-members")
+    largest = members.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "root")).alias("top")).select("key", F.col("top.root").alias("main"))
+    marked = stage(members.join(largest, "key").withColumn("outside", F.col("root") != F.col("main")).drop(
+        "main"), "line-outsiders")
+    a, b = marked.filter("outside").alias("a"), marked.alias("b")
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+                  & (~F.col("b.outside") | (F.col("a.id") > F.col("b.id"))) & _may_be_similar("a", "b")).select(
+        F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
+
+
+def line_components(lines: DataFrame) -> DataFrame:
+    """``node, root`` for the distinct ``lines(id, line, keys)`` that have similar ones.
+
+    Near lines of each bucket are joined first.  In crowded buckets, every pair that is
+    still in different components is then judged too, so no similar pair there stays apart.
+    """
+    shared = stage(_keyed(lines).groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "line-buckets")
+    crowd = stage(_keyed(lines).join(shared.filter(F.col("size") > NEIGHBOURS + 1), "key"), "line-crowds")
+    roots = stage(connected_components(near_lines(lines, crowd, shared)), "near-components")
+    links = _similar(stage(open_pairs(lines, crowd, roots), "open-pairs"), lines)
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -111,7 +176,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         F.length("line") >= MIN_CHARS)
     lines = stage(rows.groupBy("line").agg(F.count("*").alias("n")).select(
         F.xxhash64("line").alias("id"), "line", bucket_keys(F.col("line")).alias("keys")), "distinct-lines")
-    roots = stage(connected_components(similar_lines(lines)).withColumnRenamed("node", "id"), "line-components")
+    roots = stage(line_components(lines).withColumnRenamed("node", "id"), "line-components")
 
     placed = stage(rows.select("doc_id", "row_a", "row_b", "at", F.xxhash64("line").alias("id")).join(
         roots, "id", "left").select("doc_id", "row_a", "row_b", "at", F.coalesce("root", "id").alias("root")), "line-places")

@@ -55,6 +55,17 @@ def test_matches_comparing_all_pairs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == slow(rows)
 
 
+def test_crowded_bucket_joins_every_similar_pair(spark):
+    rng = random.Random(5)
+    # Made-up lines: a common half with many different endings, each ending twice with a small edit.
+    common, rows = "".join(rng.choices("abcdefgh ", k=300)), []
+    for i in range(150):
+        end = "".join(rng.choices("ijklmnop ", k=200))
+        rows += [(2 * i, common + end), (2 * i + 1, common + end[:100] + "".join(rng.choices("qrstuv", k=20)) + end[120:])]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == slow(rows)
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark):
     line = "the same line of text"
     rows = [(None, line, 1), (5, line, 2), (5, line, 2), (5, line + "\n" + line, 3), (None, None, 4)]
