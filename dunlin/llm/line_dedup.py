@@ -20,12 +20,14 @@ SIMILARITY = 0.8
 MIN_CHARS = 16
 #: Bits that number the groups of shingles, so eight groups per line.
 GROUP_BITS = 3
-#: Buckets that two lines must share.  Lines at the least similarity share each of the
+#: Buckets that two lines must share if both have a key for every group; else one is enough.  Lines at the least similarity share each of the
 #: eight with a probability of 0.64, so at least two with 0.996; more alike ones more surely.
 MEETINGS = 2
 #: Hashes looked at per line: the smallest ones, about six for each group.
 SAMPLE = 48
-#: Lines before it in its bucket that a line is compared with first, in order of length.
+#: With fewer different ones among them, all hashes of the line are looked at.
+ENOUGH = 36
+#: Lines before it in its bucket that a line is compared with first, in order of size.
 NEIGHBOURS = 8
 #: Central lines of a larger bucket that all its lines are compared with first.
 CENTRES = 3
@@ -41,21 +43,32 @@ def shingle_hashes(line: Column) -> Column:
 
 
 def bucket_keys(line: Column) -> Column:
-    """One key per non-empty group of shingles: a hash of its two smallest hashes."""
+    """``keys, n``: a key per non-empty group of shingles, a hash of its two smallest hashes, and the line's size.
+
+    The size is the number of shingles, without repeats where a line has many.
+    """
     value_bits = 64 - 2 * GROUP_BITS
 
     def group(x: Column) -> Column:
         return F.shiftright(x, value_bits)
 
-    # The low bits choose the group, the high bits give the order inside it.
-    limit = (F.lit(float(SAMPLE) * 2 ** value_bits) / F.length(line)).cast("long")
-    small = bind(limit, lambda top: F.filter(
-        shingle_hashes(line), lambda h: F.shiftrightunsigned(h, 2 * GROUP_BITS) < top))
-    placed = F.transform(small, lambda h: F.shiftleft(h.bitwiseAND(F.lit((1 << GROUP_BITS) - 1).cast("long")), value_bits)
-                         + F.shiftrightunsigned(h, 2 * GROUP_BITS))
-    return bind(F.array_sort(F.array_distinct(placed)), lambda s: F.filter(F.transform(s, lambda x, i: F.when(
-        F.coalesce(group(F.get(s, i - 1)) != group(x), F.lit(True)),
-        F.xxhash64(x, F.when(group(F.get(s, i + 1)) == group(x), F.get(s, i + 1))))), lambda k: k.isNotNull()))
+    def keys(hashes: Column) -> Column:
+        # The low bits choose the group, the high bits give the order inside it.
+        placed = F.transform(hashes, lambda h: F.shiftleft(h.bitwiseAND(F.lit((1 << GROUP_BITS) - 1).cast("long")), value_bits)
+                             + F.shiftrightunsigned(h, 2 * GROUP_BITS))
+        return bind(F.array_sort(F.array_distinct(placed)), lambda s: F.filter(F.transform(s, lambda x, i: F.when(
+            F.coalesce(group(F.get(s, i - 1)) != group(x), F.lit(True)),
+            F.xxhash64(x, F.when(group(F.get(s, i + 1)) == group(x), F.get(s, i + 1))))), lambda k: k.isNotNull()))
+
+    def smallest(hashes: Column) -> Column:
+        limit = (F.lit(float(SAMPLE) * 2 ** value_bits) / F.size(hashes)).cast("long")
+        return F.array_distinct(bind(limit, lambda top: F.filter(
+            hashes, lambda h: F.shiftrightunsigned(h, 2 * GROUP_BITS) < top)))
+
+    # A line that repeats itself has few different hashes, so all of them count.
+    return bind(shingle_hashes(line), lambda hashes: bind(smallest(hashes), lambda some: bind(
+        F.when(F.size(some) < ENOUGH, F.array_distinct(hashes)), lambda every: F.struct(
+            keys(F.coalesce(every, some)).alias("keys"), F.size(F.coalesce(every, hashes)).alias("n")))))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -65,8 +78,8 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def _sizes_fit(shorter: Column, longer: Column) -> Column:
-    """Whether lines of these lengths can be similar, with room for repeated shingles."""
-    return shorter - SHINGLE_CHARS + 1 >= F.floor((longer - SHINGLE_CHARS + 1) * SIMILARITY / 2)
+    """Whether lines of these sizes can be similar, with room for repeated shingles."""
+    return shorter >= F.floor(longer * SIMILARITY / 2)
 
 
 def set_sketch(shingles: Column) -> Column:
@@ -93,7 +106,7 @@ def _may_be_similar(a: str, b: str) -> Column:
 
 
 def _keyed(lines: DataFrame) -> DataFrame:
-    return lines.select(F.explode("keys").alias("key"), "id", F.length("line").alias("n"))
+    return lines.select(F.explode("keys").alias("key"), "id", "n", (F.size("keys") == 1 << GROUP_BITS).alias("full"))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -108,16 +121,17 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def near_lines(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFrame:
     """Edges ``a, b`` between similar lines that stand close to each other in their buckets.
 
-    In a bucket each line meets the ``NEIGHBOURS`` lines before it, ordered by length and
+    In a bucket each line meets the ``NEIGHBOURS`` lines before it, ordered by size and
     then by id, so small buckets compare all pairs.  In a crowded one all lines also meet
     its centres, the lines that have most company in all their buckets: variants of one
     line are closer to it than to each other, so most join through it at a linear cost.
     """
     order = Window.partitionBy("key").orderBy("n", "id").rowsBetween(-NEIGHBOURS, -1)
-    met = _keyed(lines).join(shared, "key").withColumn("before", F.collect_list(F.struct("id", "n")).over(order))
-    close = met.select("id", "n", F.explode("before").alias("other")).filter(
-        _sizes_fit(F.col("other.n"), F.col("n"))).groupBy(F.col("id").alias("a"), F.col("other.id").alias("b")).agg(
-        F.count("*").alias("met")).filter(F.col("met") >= MEETINGS).select("a", "b")
+    met = _keyed(lines).join(shared, "key").withColumn("before", F.collect_list(F.struct("id", "n", "full")).over(order))
+    close = met.select("id", "n", "full", F.explode("before").alias("other")).filter(
+        _sizes_fit(F.col("other.n"), F.col("n"))).groupBy(
+        F.col("id").alias("a"), F.col("other.id").alias("b"), (F.col("full") & F.col("other.full")).alias("full")).agg(
+        F.count("*").alias("met")).filter((F.col("met") >= MEETINGS) | ~F.col("full")).select("a", "b")
 
     company = crowd.groupBy("id").agg(F.sum("size").alias("company"))
     centres = crowd.join(company, "id").groupBy("key", F.pmod("id", F.lit(CENTRES)).alias("part")).agg(
@@ -153,7 +167,7 @@ def open_pairs(lines: DataFrame, crowd: DataFrame, roots: DataFrame) -> DataFram
 
 
 def line_components(lines: DataFrame) -> DataFrame:
-    """``node, root`` for the distinct ``lines(id, line, keys)`` that have similar ones.
+    """``node, root`` for the distinct ``lines(id, line, keys, n)`` that have similar ones.
 
     Near lines of each bucket are joined first.  In crowded buckets, every pair that is
     still in different components is then judged too, so no similar pair there stays apart.
@@ -175,7 +189,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", *row_key(), F.posexplode(F.split("text", "\n")).alias("at", "line")).filter(
         F.length("line") >= MIN_CHARS)
     lines = stage(rows.groupBy("line").agg(F.count("*").alias("n")).select(
-        F.xxhash64("line").alias("id"), "line", bucket_keys(F.col("line")).alias("keys")), "distinct-lines")
+        F.xxhash64("line").alias("id"), "line", bucket_keys(F.col("line")).alias("found")).select(
+        "id", "line", "found.*"), "distinct-lines")
     roots = stage(line_components(lines).withColumnRenamed("node", "id"), "line-components")
 
     placed = stage(rows.select("doc_id", "row_a", "row_b", "at", F.xxhash64("line").alias("id")).join(

@@ -66,6 +66,17 @@ def test_crowded_bucket_joins_every_similar_pair(spark):
     assert {r.doc_id: r.text for r in got.collect()} == slow(rows)
 
 
+def test_lines_that_repeat_themselves(spark):
+    rng = random.Random(3)
+    rows = [(0, "-" * 40), (1, "-" * 60), (2, "-" * 400)]
+    # Made-up lines: a phrase said many times over, with another last word.
+    for i in range(60):
+        phrase = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(12))
+        rows += [(10 + 2 * i + j, " ".join([phrase] * times) + " " + end) for j, (times, end) in enumerate([(20, "one"), (40, "two")])]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == slow(rows)
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark):
     line = "the same line of text"
     rows = [(None, line, 1), (5, line, 2), (5, line, 2), (5, line + "\n" + line, 3), (None, None, 4)]
