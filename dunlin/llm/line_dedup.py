@@ -16,7 +16,7 @@ from dunlin.llm.tables import bind, read_table, row_key, stage
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
-#: Shorter lines (blank ones, braces, headings) are structure and always stay.
+#: Shorter lines (blank ones, braces, headings) are structure and stay, unless asked otherwise.
 MIN_CHARS = 16
 #: Bits that number the groups of shingles, so eight groups per line.
 GROUP_BITS = 3
@@ -36,10 +36,10 @@ SKETCH_WORDS = 8
 
 
 def shingle_hashes(line: Column) -> Column:
-    """A 64-bit hash of every run of ``SHINGLE_CHARS`` characters (UTF-16 units) of a line."""
+    """A 64-bit hash of every run of ``SHINGLE_CHARS`` characters (UTF-16 units) of a line, or of a shorter line."""
     size = 2 * SHINGLE_CHARS
     return bind(F.encode(line, "UTF-16BE"), lambda b: F.transform(
-        F.sequence(F.lit(1), F.length(b) - size + 1, F.lit(2)), lambda i: F.xxhash64(F.substring(b, i, size))))
+        F.sequence(F.lit(1), F.greatest(F.length(b) - size + 1, F.lit(1)), F.lit(2)), lambda i: F.xxhash64(F.substring(b, i, size))))
 
 
 def bucket_keys(line: Column) -> Column:
@@ -61,7 +61,7 @@ def bucket_keys(line: Column) -> Column:
             F.xxhash64(x, F.when(group(F.get(s, i + 1)) == group(x), F.get(s, i + 1))))), lambda k: k.isNotNull()))
 
     def smallest(hashes: Column) -> Column:
-        limit = (F.lit(float(SAMPLE) * 2 ** value_bits) / F.size(hashes)).cast("long")
+        limit = (F.lit(float(SAMPLE) * 2 ** value_bits) / F.greatest(F.size(hashes), F.lit(SAMPLE))).cast("long")
         return F.array_distinct(bind(limit, lambda top: F.filter(
             hashes, lambda h: F.shiftrightunsigned(h, 2 * GROUP_BITS) < top)))
 
@@ -179,15 +179,16 @@ def line_components(lines: DataFrame) -> DataFrame:
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Keep one line of every component of similar lines, the first by document id and place.
 
-    Rows without an id come last.  Equal rows count as one and keep the same lines.  A
+    Lines of fewer than ``min_chars`` characters all stay, exact repeats too; with 0 even
+    blank lines stay only once.  Rows without an id come last.  Equal rows count as one and keep the same lines.  A
     document that loses its last line goes; one that had no text stays as it is.  Lines
     are identified by a 64-bit hash of their text.
     """
     rows = docs.select("doc_id", *row_key(), F.posexplode(F.split("text", "\n")).alias("at", "line")).filter(
-        F.length("line") >= MIN_CHARS)
+        F.length("line") >= min_chars)
     lines = stage(rows.groupBy("line").agg(F.count("*").alias("n")).select(
         F.xxhash64("line").alias("id"), "line", bucket_keys(F.col("line")).alias("found")).select(
         "id", "line", "found.*"), "distinct-lines")

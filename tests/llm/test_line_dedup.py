@@ -77,6 +77,13 @@ def test_lines_that_repeat_themselves(spark):
     assert {r.doc_id: r.text for r in got.collect()} == slow(rows)
 
 
+def test_short_lines_can_take_part(spark):
+    df = spark.createDataFrame([(1, "{\n\nintro\n}"), (2, "{\n\nIntro\n}")], "doc_id long, text string")
+    texts = {n: {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df, min_chars=n).collect()} for n in (0, 1, 16)}
+    assert texts == {0: {1: "{\n\nintro\n}", 2: "Intro"}, 1: {1: "{\n\nintro\n}", 2: "\nIntro"},
+                     16: {1: "{\n\nintro\n}", 2: "{\n\nIntro\n}"}}
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark):
     line = "the same line of text"
     rows = [(None, line, 1), (5, line, 2), (5, line, 2), (5, line + "\n" + line, 3), (None, None, 4)]
