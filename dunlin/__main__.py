@@ -65,8 +65,8 @@ JOBS = {
     "cdc_topic_router": cdc.topic_router_job,
     "comment_table_extract": cdc.comment_extract_job,
     "comment_fact_enrichment": streams.comment_fact_job,
-    "dim_lookup": cdc.dim_lookup_job,
-    "dim_delete_keys": cdc.dim_delete_keys_job,
+    "dim_lookup": streams.dim_lookup_job,
+    "dim_delete_keys": streams.dim_delete_keys_job,
     "head_tail": profiling.head_tail_job,
     "numeric_profile": profiling.numeric_profile_job,
     "missing_profile": profiling.missing_profile_job,

@@ -35,6 +35,49 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(one_object & one_element & one_value, F.lit(False))
 
 
+# Parsing into text turns numbers with a fraction or an exponent into doubles first: 1.10 comes
+# out as 1.1 and long ones lose digits.  Written as marked strings they keep their text.
+_MARK = "\x01"
+_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
+_BEFORE_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE0-9]))*+)'
+_QUOTED_MARK = r'"\\u0001([^"]*+)"'
+
+
+def has_fractions(text: Column) -> Column:
+    """True when JSON ``text`` may hold numbers that ``keep_fractions`` would mark."""
+    return text.rlike(_FRACTION)
+
+
+def keep_fractions(text: Column) -> Column:
+    """JSON ``text`` whose numbers with a fraction or exponent are marked strings, to be read
+    into text columns and then restored by ``fraction_text`` or ``fraction_texts``."""
+    marked = F.regexp_replace(text, _BEFORE_FRACTION + r"(-?[0-9]++[.eE][0-9.eE+-]*+)", r'$1"\\u0001$2"')
+    return F.when(has_fractions(text), marked).otherwise(text)
+
+
+def fraction_text(value: Column) -> Column:
+    """A value read from marked JSON as it stands in the message; objects and arrays too."""
+    inner = F.regexp_replace(value, _QUOTED_MARK, "$1")
+    return F.when(value.contains(_MARK) | value.contains("\\u0001"), F.ltrim(inner, F.lit(_MARK))).otherwise(value)
+
+
+def fraction_texts(values: Column) -> Column:
+    """A text map read from marked JSON, its values as they stand in the message."""
+    return F.transform_values(values, lambda _, v: fraction_text(v))
+
+
+def object_elements(found: Column, text: Column, field: str) -> Column:
+    """The elements of an array of objects as text maps.
+
+    ``found`` is the array as read from marked JSON ``text`` in one go, which gives NULL when
+    an element is no object.  Then the elements are read one by one, and only that one is NULL.
+    """
+    single = F.transform(F.from_json(text, f"`{field}` array<string>")[field],
+                         lambda e: F.from_json(e, "map<string,string>"))
+    whole = F.when(found.isNotNull(), found).when(text.contains(f'"{field}"'), single)
+    return F.transform(whole, fraction_texts)
+
+
 def has_key(text: Column, key: str) -> Column:
     """True when the top level of a JSON object holds ``key``."""
     return F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))

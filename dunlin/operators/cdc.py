@@ -2,7 +2,8 @@
 
 Two envelope forms arrive: row-image envelopes (``before``, ``after``, ``source``, ``op``,
 ``ts_ms``) and row-change envelopes (``database``, ``table``, ``type``, ``ts``, ``data``).
-Both are parsed once with ``from_json`` into maps of text.
+Both are parsed once with ``from_json`` into maps of text; numbers keep the text that they
+have in the message.
 
 Routing rules are a change stream of a small configuration table.  Rather than holding
 them in operator state, each rule change becomes a *version* of its source table's rule
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.functions.jsonx import is_json_object, strip_ws
+from dunlin.functions.jsonx import fraction_text, fraction_texts, is_json_object, keep_fractions, strip_ws
 from dunlin.operators.joins import broadcast_if_small
 
 ENVELOPE_SCHEMA = ("before map<string,string>, after map<string,string>, source map<string,string>, "
@@ -32,15 +33,20 @@ ROW_CHANGE_SCHEMA = ("database string, table string, type string, ts bigint, dat
 RULE_FIELDS = ["source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key"]
 
 
+def _marked_objects(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """The messages that are JSON objects, with ``_json``, the text to read them from."""
+    text = df.withColumn("_text", strip_ws(F.col(value_col))).filter(is_json_object(F.col("_text")))
+    return text.withColumn("_json", keep_fractions(F.col("_text"))).drop("_text")
+
+
 def parse_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Row-image envelopes that are JSON objects, with ``op, db, table_name, before,
-    after, ts_ms`` lifted out (``_text`` keeps the stripped message)."""
-    t = strip_ws(F.col(value_col))
-    df = df.withColumn("_text", t).filter(is_json_object(F.col("_text")))
-    m = F.from_json(F.col("_text"), ENVELOPE_SCHEMA)
+    after, ts_ms`` lifted out (``_json`` keeps the marked message)."""
+    df = _marked_objects(df, value_col)
+    m = F.from_json(F.col("_json"), ENVELOPE_SCHEMA)
     return df.select("*", m["op"].alias("op"), m["source"]["db"].alias("db"),
-                     m["source"]["table"].alias("table_name"), m["before"].alias("before"),
-                     m["after"].alias("after"), m["ts_ms"].alias("ts_ms"))
+                     m["source"]["table"].alias("table_name"), fraction_texts(m["before"]).alias("before"),
+                     fraction_texts(m["after"]).alias("after"), m["ts_ms"].alias("ts_ms"))
 
 
 def capture_changes(changes: DataFrame, database: str | None = "shop_db", tables: list[str] | None = None,
@@ -71,16 +77,16 @@ def slim_envelopes(changes: DataFrame) -> DataFrame:
     """Operation and the one image that matters: ``before`` for deletes, else ``after``."""
     df = parse_envelopes(changes).filter(F.col("op").isNotNull())
     return df.select("seq", "op", F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")).alias("image"),
-                     "before", "after", "ts_ms", "_text")
+                     "before", "after", "ts_ms")
 
 
 def filter_row_changes(feed: DataFrame, database: str = "shop_db") -> DataFrame:
     """Well-formed row changes of one database: inserts, updates, deletes and bootstrap
     inserts whose ``data`` is an object with at least one field (type is case-sensitive)."""
-    df = feed.withColumn("_text", strip_ws(F.col("value"))).filter(is_json_object(F.col("_text")))
-    m = F.from_json(F.col("_text"), ROW_CHANGE_SCHEMA)
+    df = _marked_objects(feed)
+    m = F.from_json(F.col("_json"), ROW_CHANGE_SCHEMA)
     df = df.select("seq", m["database"].alias("database"), m["table"].alias("table_name"),
-                   m["type"].alias("type"), m["data"].alias("data"), m["ts"].alias("ts"))
+                   m["type"].alias("type"), fraction_texts(m["data"]).alias("data"), m["ts"].alias("ts"))
     ok = ((F.col("database") == F.lit(database))
           & F.col("type").isin("insert", "update", "delete", "bootstrap-insert")
           & (F.size(F.col("data")) > 0))
@@ -92,7 +98,7 @@ OP_NAMES = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
 
 def _image_json(text: Column, path: str) -> Column:
     v = F.try_variant_get(F.try_parse_json(text), path, "variant")
-    return F.when(F.schema_of_variant(v) != "VOID", F.to_json(v))
+    return F.when(F.schema_of_variant(v) != "VOID", fraction_text(F.to_json(v)))
 
 
 def audit_rows(captured: DataFrame) -> DataFrame:
@@ -107,8 +113,8 @@ def audit_rows(captured: DataFrame) -> DataFrame:
         F.concat(key, F.lit("_"), F.col("ts_ms").cast("string")).alias("id"),
         F.element_at(names, F.col("op")).alias("op"),
         F.col("db").alias("db_name"), F.col("table_name").alias("t_name"),
-        _image_json(F.col("_text"), "$.before").alias("log_before"),
-        _image_json(F.col("_text"), "$.after").alias("log_after"),
+        _image_json(F.col("_json"), "$.before").alias("log_before"),
+        _image_json(F.col("_json"), "$.after").alias("log_after"),
         F.col("ts_ms").cast("string").alias("ts"))
 
 
@@ -132,14 +138,13 @@ def _first_delivery(rule_changes: DataFrame) -> DataFrame:
     return rule_changes.groupBy("value").agg(F.min("seq").alias("seq")).select("seq", "value")
 
 
-def rule_events(rule_changes: DataFrame, dedupe: bool = True) -> DataFrame:
+def rule_events(rule_changes: DataFrame) -> DataFrame:
     """Rule changes as events per source table: ``kind`` 'set' with the rule, or 'remove'.
 
     r, c and u set the image's source table; d removes it; an update whose ``before``
     names another source table also removes that one.
     """
-    src = _first_delivery(rule_changes) if dedupe else rule_changes.select("seq", "value")
-    s = slim_envelopes(src).filter(F.col("op").isin("r", "c", "u", "d"))
+    s = slim_envelopes(_first_delivery(rule_changes)).filter(F.col("op").isin("r", "c", "u", "d"))
     rule = F.struct(*[F.col("image")[f].alias(f) for f in RULE_FIELDS])
     main = F.struct(F.col("image")["source_table"].alias("source_table"),
                     F.when(F.col("op") == "d", F.lit("remove")).otherwise(F.lit("set")).alias("kind"),
@@ -174,14 +179,18 @@ def routing_rule_state(rule_changes: DataFrame) -> DataFrame:
 def rule_versions(rule_changes: DataFrame) -> DataFrame:
     """Rule versions per source table with their validity in change time.
 
-    A version starting at ``valid_from`` (its change's ``ts_ms``) holds until the next
-    change of the same source table.  Changes with equal times apply in ``seq`` order, so
-    the earlier one's interval is empty.  'remove' versions carry no rule.
+    The rules at a time are what all rule changes made up to then give in ``seq`` order; a
+    redelivered copy changes nothing.  So a change that arrives late, after a newer one made
+    before it, has no say from then on: it is a version only until a larger ``seq`` was there.
+    A version starting at ``valid_from`` (its change's ``ts_ms``) holds until the next one of
+    the same source table.  'remove' versions carry no rule.
     """
-    ev = rule_events(rule_changes, dedupe=False)
-    w = Window.partitionBy("source_table").orderBy("ts_ms", "seq")
+    in_time = Window.partitionBy("source_table").orderBy("ts_ms", "seq")
+    before = F.max("seq").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    ev = rule_events(rule_changes).withColumn("_before", before).filter(
+        F.col("_before").isNull() | (F.col("seq") >= F.col("_before")))
     return ev.select("source_table", "kind", "rule", "seq", F.col("ts_ms").alias("valid_from"),
-                     F.lead("ts_ms").over(w).alias("valid_to"))
+                     F.lead("ts_ms").over(in_time).alias("valid_to"))
 
 
 def rules_in_force(changes: DataFrame, versions: DataFrame, time_col: str = "ts_ms") -> DataFrame:
@@ -213,12 +222,32 @@ def table_lifecycle(rule_changes: DataFrame) -> DataFrame:
         "seq", "a.step", "a.action", "a.table_name", "ts_ms")
 
 
+def table_actions(rule_changes: DataFrame) -> DataFrame:
+    """The creates and drops to carry out: those of ``table_lifecycle`` without redelivered
+    rule changes, which would drop or create a table again."""
+    return table_lifecycle(_first_delivery(rule_changes))
+
+
 def last_drops(lifecycle: DataFrame) -> DataFrame:
     """Time of each table's last drop."""
     return (lifecycle.filter((F.col("action") == "drop") & F.col("table_name").isNotNull())
             .groupBy("table_name").agg(F.max("ts_ms").alias("_dropped_at")))
 
 
+def existing_tables(actions: DataFrame) -> DataFrame:
+    """``sink_table, created_ms`` of the tables that exist after all actions in ``seq`` order.
+
+    A table is as old as the create that made it; creating one that exists does nothing.
+    """
+    order = Window.partitionBy("table_name").orderBy("seq", "step")
+    made = (F.col("action") == "create") & (F.coalesce(F.lag("action").over(order), F.lit("drop")) == "drop")
+    steps = actions.filter(F.col("table_name").isNotNull()).withColumn("_made", F.when(made, F.struct("seq", "step", "ts_ms")))
+    last = steps.groupBy("table_name").agg(F.max_by("action", F.struct("seq", "step")).alias("_last"),
+                                           F.max("_made").alias("_made"))
+    return last.filter(F.col("_last") == "create").select(
+        F.col("table_name").alias("sink_table"), F.col("_made.ts_ms").alias("created_ms"))
+
+
 # ---------------------------------------------------------------------------------------
 # Dimension store
 # ---------------------------------------------------------------------------------------
@@ -248,11 +277,16 @@ def dim_row_deletes(captured: DataFrame, versions: DataFrame) -> DataFrame:
         .groupBy("sink_table", "row_key").agg(F.max("_deleted_seq").alias("_deleted_seq"))
 
 
+def undropped(cells: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """The cell writes that no later drop of their table took away."""
+    df = cells.join(last_drops(lifecycle).withColumnRenamed("table_name", "sink_table"), "sink_table", "left")
+    return df.filter(F.col("_dropped_at").isNull() | (F.col("ts_ms") >= F.col("_dropped_at"))).drop("_dropped_at")
+
+
 def dim_state(cells: DataFrame, lifecycle: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
     """The dimension rows: per cell the write with the largest seq, without cells written
     before their table's last drop (or, with ``deletes``, before their row's delete)."""
-    df = cells.join(last_drops(lifecycle).withColumnRenamed("table_name", "sink_table"), "sink_table", "left")
-    df = df.filter(F.col("_dropped_at").isNull() | (F.col("ts_ms") >= F.col("_dropped_at")))
+    df = undropped(cells, lifecycle)
     if deletes is not None:
         df = df.join(deletes, ["sink_table", "row_key"], "left").filter(
             F.col("_deleted_seq").isNull() | (F.col("seq") > F.col("_deleted_seq")))
@@ -346,15 +380,6 @@ def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFram
 FACT_COLUMNS = ["id", "user_id", "sku_id", "appraise", "appraise_name", "comment_txt", "create_time"]
 
 
-def enrich_comments(comments: DataFrame, captured: DataFrame, rule_changes: DataFrame,
-                    dim_table: str = "dim_base_dic") -> DataFrame:
-    """Comments enriched from the dictionary dimension rebuilt from the change history."""
-    versions = rule_versions(rule_changes)
-    life = table_lifecycle(rule_changes)
-    cells = dim_cell_writes(captured, versions)
-    return enrich_with_dictionary(comments, dim_field_versions(cells, life, dim_table, "dic_name"))
-
-
 # ---------------------------------------------------------------------------------------
 # Dimension reads
 # ---------------------------------------------------------------------------------------

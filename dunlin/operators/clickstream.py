@@ -4,7 +4,8 @@ Every function here is a projection, filter or explode, so it works on batch and
 streaming DataFrames alike; the only shuffles are the per-device anchor aggregate of
 ``visitor_flag_repair`` (a partial aggregate, so a device sending a third of all
 messages still pre-aggregates on the map side) and the small reports.  A message is
-parsed once with ``from_json`` into maps of text; numbers keep their JSON text.
+parsed once with ``from_json`` into maps of text; numbers keep the text that they have in the
+message.
 """
 
 from __future__ import annotations
@@ -12,21 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.functions.jsonx import has_key, is_json_object, strip_ws
+from dunlin.functions.jsonx import (fraction_texts, has_key, is_json_object, keep_fractions, object_elements,
+                                    strip_ws)
 from dunlin.functions.timex import CHINA, epoch_ms_auto, event_time_columns, local_date, local_time
 
 LOG_SCHEMA = ("common map<string,string>, start map<string,string>, page map<string,string>, "
               "err map<string,string>, displays array<map<string,string>>, "
               "actions array<map<string,string>>, ts double")
-_PARTS = ("common", "start", "page", "err", "displays", "actions")
+_MAPS, _LISTS = ("common", "start", "page", "err"), ("displays", "actions")
+_PARTS = _MAPS + _LISTS
+
+
+def _parse(messages: DataFrame, valid: Column) -> DataFrame:
+    """Add ``_m``, the parts of the messages with text ``_text`` that are ``valid``, and
+    ``_json``, the text that they were read from."""
+    marked = messages.withColumn("_json", F.when(valid, keep_fractions(F.col("_text"))))
+    return marked.withColumn("_m", F.from_json("_json", LOG_SCHEMA))
 
 
 def _message_parts() -> list[Column]:
-    """The parts of a parsed message ``_m`` with text ``_text``, its ``ts`` in whole epoch
-    milliseconds (NULL unless a JSON number), and ``mid``, the device id when it is text."""
-    ts, mid = F.col("_m.ts"), F.col("_m.common")["mid"]
+    """The parts of a parsed message, its ``ts`` in whole epoch milliseconds (NULL unless a
+    JSON number), and ``mid``, the device id when it is text."""
+    mid = F.col("_m.common")["mid"]
+    ts = F.coalesce("_m.ts", F.when(F.col("_json") != F.col("_text"), F.from_json("_text", "ts double")["ts"]))
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_text"), "$.common.mid", "variant"))
-    return [*[F.col(f"_m.{c}").alias(c) for c in _PARTS],
+    return [*[fraction_texts(F.col(f"_m.{c}")).alias(c) for c in _MAPS],
+            *[object_elements(F.col(f"_m.{c}"), F.col("_json"), c).alias(c) for c in _LISTS],
             F.when(F.abs(ts) < 2.0 ** 63, ts.cast("bigint")).alias("ts"),
             F.when(F.coalesce(kind == "STRING", F.lit(True)), mid).alias("mid")]
 
@@ -61,8 +73,7 @@ def parse_logs(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``common, start, page, err`` (maps), ``displays, actions`` (arrays of maps),
     ``ts`` (NULL when missing or not a number) and ``mid`` (NULL when missing or not text)."""
     v = classify_json(df, value_col).filter(F.col("_valid"))
-    v = v.withColumn("_m", F.from_json(F.col("_text"), LOG_SCHEMA))
-    return v.select("*", *_message_parts()).drop("_m", "_valid")
+    return _parse(v, F.lit(True)).select("*", *_message_parts()).drop("_m", "_json", "_valid")
 
 
 def time_normalize(logs: DataFrame, zone: str = CHINA) -> DataFrame:
@@ -147,10 +158,11 @@ def day_buckets(df: DataFrame, zone: str = CHINA, value_col: str = "value") -> D
 
     For a JSON object, t = top-level ts (0 if missing); below 10^10 it is seconds, else
     milliseconds; bucket = 'day=' + yyyyMMdd in ``zone``.  A NULL or non-object value, or
-    a ts that is not an integer, goes to 'error_bucket'.
+    a ts that is no number, goes to 'error_bucket'.
     """
     c = classify_json(df, value_col)
-    ts = F.from_json(F.col("_text"), "ts bigint")["ts"]
+    number = F.from_json(F.col("_text"), "ts double")["ts"]
+    ts = F.when(F.abs(number) < 2.0 ** 63, number.cast("bigint"))
     present = has_key(F.col("_text"), "ts")
     t = F.when(present, ts).otherwise(F.lit(0).cast("bigint"))
     day = F.date_format(local_time(epoch_ms_auto(t), zone), "yyyyMMdd")
@@ -266,8 +278,7 @@ def parse_all(raw: DataFrame) -> DataFrame:
     the others.  Written as a stage table, it lets several outputs read the columns they
     need instead of parsing the text again."""
     c = classify_json(raw.filter(F.col("value").isNotNull()))
-    df = c.withColumn("_m", F.when(F.col("_valid"), F.from_json(F.col("_text"), LOG_SCHEMA))).select(
-        "seq", "value", *_message_parts())
+    df = _parse(c, F.col("_valid")).select("seq", "value", *_message_parts())
     clean = F.col("mid").isNotNull() & F.col("ts").isNotNull()
     return df.select("seq", "mid", *_PARTS, "ts", clean.alias("clean"), F.when(~clean, F.col("value")).alias("raw"))
 

@@ -26,35 +26,11 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_changes").select("seq", "value")
 
 
-def capture_job(spark: SparkSession, data_dir: str, database: str = "shop_db", tables: list[str] | None = None,
-                startup: str = "initial", out_dir: str | None = None) -> DataFrame:
-    """Capture changes of chosen tables and relay the kept messages unchanged to a change
-    topic (batch run; the streaming form is ``dunlin.streaming.jobs.cdc_capture_stream``)."""
-    out_dir = out_dir or run_dir(spark, "cdc_capture")
-    df = _captured(spark, data_dir, startup, database, tables)
-    df.select("seq", "value").write.mode("overwrite").parquet(out_dir)
-    return select_typed(df, CAPTURE_SPEC)
-
-
 def envelope_slim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule change envelopes reduced to the operation and the image that matters."""
     return cdc.slim_envelopes(_rules(spark, data_dir)).select("seq", "op", "image")
 
 
-def row_change_filter_job(spark: SparkSession, data_dir: str, database: str = "shop_db") -> DataFrame:
-    """Well-formed row changes of one database from the second change feed."""
-    return cdc.filter_row_changes(read_table(spark, data_dir, "row_change_feed").select("seq", "value"), database)
-
-
-def audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten every change into an audit row and upsert the serving table by id."""
-    out_dir = out_dir or run_dir(spark, "cdc_audit")
-    rows = cdc.audit_rows(_captured(spark, data_dir))
-    serving = cdc.latest_by_key(rows, "id").select(*cdc.AUDIT_COLUMNS)
-    serving.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
-
-
 def routing_rule_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current routing rule per source table."""
     return cdc.routing_rule_state(_rules(spark, data_dir))
@@ -65,20 +41,6 @@ def dim_table_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.table_lifecycle(_rules(spark, data_dir))
 
 
-def dimension_rows(spark: SparkSession, data_dir: str, apply_deletes: bool = False,
-                   prune_columns: bool = False) -> DataFrame:
-    return cdc.dim_upsert(_captured(spark, data_dir), _rules(spark, data_dir), apply_deletes, prune_columns)
-
-
-def dim_upsert_job(spark: SparkSession, data_dir: str, apply_deletes: bool = False, prune_columns: bool = False,
-                   out_dir: str | None = None) -> DataFrame:
-    """The dimension store after the whole change stream, written partitioned by table."""
-    out_dir = out_dir or run_dir(spark, "dims")
-    dims = dimension_rows(spark, data_dir, apply_deletes, prune_columns)
-    dims.hint("rebalance", "sink_table").write.mode("overwrite").partitionBy("sink_table").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("sink_table", "row_key", "cells")
-
-
 def topic_router_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route ruled inserts and updates to per-table topics as compact JSON messages."""
     out_dir = out_dir or run_dir(spark, "cdc_topics")
@@ -92,33 +54,6 @@ def comment_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.comment_rows(_captured(spark, data_dir)).drop("ts_ms")
 
 
-def comment_fact_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Comments enriched with the rating name, appended to the comment fact table as JSON
-    lines (batch run; the streaming form is ``dunlin.streaming.jobs.comment_fact_stream``)."""
-    out_dir = out_dir or run_dir(spark, "comment_facts")
-    captured = _captured(spark, data_dir)
-    facts = cdc.enrich_comments(cdc.comment_rows(captured), captured, _rules(spark, data_dir))
-    facts.write.mode("append").json(out_dir)
-    return facts
-
-
-def dim_lookup_job(spark: SparkSession, data_dir: str, sink_table: str = "dim_user_info",
-                   keys: list[str] | None = None, n: int = 10) -> DataFrame:
-    """Get rows by key, list the first keys, and count the rows of a dimension table."""
-    return cdc.dim_lookup(dimension_rows(spark, data_dir), sink_table, keys, n)
-
-
-def dim_delete_keys_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite ``dim_user_info`` without the users deleted in the source database."""
-    out_dir = out_dir or run_dir(spark, "dim_user_info")
-    captured = _captured(spark, data_dir)
-    keys = captured.filter((F.col("table_name") == "user_info") & (F.col("op") == "d")).select(
-        F.col("before")["id"].alias("row_key")).filter(F.col("row_key").isNotNull())
-    out = cdc.dim_delete_keys(cdc.dim_upsert(captured, _rules(spark, data_dir)), "dim_user_info", keys)
-    out.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
-
-
 # Reference SQL (DuckDB) of the change jobs, used by the tests.
 _CHANGES = r"""
 WITH raw AS (SELECT seq, value, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t

@@ -78,8 +78,8 @@ CHECKS = {
     "rate_basis_load": (pricing.RATE_BASIS_LOAD_SQL, ["mortality_rates", "illness_rates"], pricing.rate_basis_job),
     "dim_upsert": (cdc.DIM_UPSERT_SQL, ["db_changes", "rule_changes"], streams.dim_sync_job),
     "cdc_topic_router": (cdc.CDC_TOPIC_ROUTER_SQL, ["db_changes", "rule_changes"], cdc.topic_router_job),
-    "dim_lookup": (cdc.DIM_LOOKUP_SQL, ["db_changes", "rule_changes"], cdc.dim_lookup_job),
-    "dim_delete_keys": (cdc.DIM_DELETE_KEYS_SQL, ["db_changes", "rule_changes"], cdc.dim_delete_keys_job),
+    "dim_lookup": (cdc.DIM_LOOKUP_SQL, ["db_changes", "rule_changes"], streams.dim_lookup_job),
+    "dim_delete_keys": (cdc.DIM_DELETE_KEYS_SQL, ["db_changes", "rule_changes"], streams.dim_delete_keys_job),
     "comment_fact_enrichment": (
         cdc.COMMENT_FACT_ENRICHMENT_SQL, ["db_changes", "rule_changes"], streams.comment_fact_job),
     "cdc_audit_upsert": (cdc.CDC_AUDIT_UPSERT_SQL, ["db_changes"], streams.cdc_audit_job),
