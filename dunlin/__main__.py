@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m dunlin JOB DATA_DIR [--out PATH] [--master URL] [--show N]
+    python -m dunlin JOB DATA_DIR [--out PATH] [--work FOLDER] [--master URL] [--show N]
 
 DATA_DIR holds the input tables as ``<table>.parquet``.  With ``--out`` the job's result is
 written there as parquet; otherwise its first rows are printed.  ``python -m dunlin
@@ -10,6 +10,7 @@ written there as parquet; otherwise its first rows are printed.  ``python -m dun
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 
 from dunlin.plans import cdc, clickstream, portfolio, pricing, profiling, quality
 from dunlin.session import build_session
@@ -67,6 +68,15 @@ JOBS = {
     "comment_fact_enrichment": streams.comment_fact_job,
     "dim_lookup": streams.dim_lookup_job,
     "dim_delete_keys": streams.dim_delete_keys_job,
+    "scenario_premiums": pricing.scenario_premiums_job,
+    "policy_event_timeline": portfolio.policy_events_job,
+    "policy_persistency": portfolio.persistency_job,
+    "cart_add_user_window": streams.cart_add_job,
+    "channel_traffic_daily": clickstream.channel_traffic_job,
+    "dim_table_inventory": streams.dim_inventory_job,
+    "user_version_history": cdc.user_history_job,
+    "daily_order_revenue": cdc.daily_revenue_job,
+    "brand_rating_summary": cdc.brand_ratings_job,
     "head_tail": profiling.head_tail_job,
     "numeric_profile": profiling.numeric_profile_job,
     "missing_profile": profiling.missing_profile_job,
@@ -98,6 +108,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder of the input tables")
     parser.add_argument("--out", help="write the result here as parquet")
+    parser.add_argument("--work", help="lasting folder of a stream job, which then goes on where it stopped")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -108,7 +119,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a job from --list and the folder of the input tables")
     spark = build_session(app_name=f"dunlin-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    if args.work and "work_dir" not in signature(JOBS[args.job]).parameters:
+        parser.error("--work is for stream jobs")
+    result = JOBS[args.job](spark, args.data_dir, **({"work_dir": args.work} if args.work else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -27,21 +27,32 @@ RATE = "decimal(17,12)"
 
 @dataclass(frozen=True)
 class Basis:
-    """Product assumptions.  The defaults are the product's own."""
+    """Product assumptions.  The defaults are the product's own.
 
-    pricing_rate: float = 0.035
+    To price many sets of assumptions in one plan, the rates, multipliers, sum assured and care
+    age can be columns of a table of scenarios; ``by`` then names the columns of that table.
+    They are part of the key of every cell, so all windows and sums keep scenarios apart.
+    """
+
+    pricing_rate: float | Column = 0.035
     cash_value_rate: float = 0.055
-    sa: float = 10000.0
+    sa: float | Column = 10000.0
     terminal_age: int = 106
-    mortality_multiplier: int = 1
-    disability_multiple: int = 1
-    care_ratio: float = 0.1
-    care_end_age: int = 75
+    mortality_multiplier: int | Column = 1
+    disability_multiple: int | Column = 1
+    care_ratio: float | Column = 0.1
+    care_end_age: int | Column = 75
     terms: tuple[int, ...] = (10, 15, 20, 30)
     sexes: tuple[str, ...] = ("M", "F")
     min_age: int = 18
     max_age: int = 60
     max_end_age: int = 70
+    by: tuple[str, ...] = ()
+
+    @property
+    def cell(self) -> list[str]:
+        """The key of a pricing cell."""
+        return [*self.by, *CELL]
 
 
 DEFAULT_BASIS = Basis()
@@ -55,9 +66,9 @@ def _year_window() -> Window:
     return Window.partitionBy(*CELL).orderBy("policy_year")
 
 
-def _suffix(col: Column, strict: bool = False) -> Column:
+def _suffix(col: Column, strict: bool = False, cell: list[str] = CELL) -> Column:
     """S(col) (years >= t) or, with ``strict``, S+(col) (years > t) within the cell."""
-    w = Window.partitionBy(*CELL).orderBy(F.desc("policy_year"))
+    w = Window.partitionBy(*cell).orderBy(F.desc("policy_year"))
     w = w.rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
     return F.sum(col).over(w)
 
@@ -74,19 +85,20 @@ def _dbl(name: str) -> Column:
 # Grid and rates
 # ---------------------------------------------------------------------------------------
 
-def pricing_grid(spark: SparkSession, basis: Basis = DEFAULT_BASIS) -> DataFrame:
-    """One row per cell and policy year.
+def pricing_grid(spark: SparkSession, basis: Basis = DEFAULT_BASIS, scenarios: DataFrame | None = None) -> DataFrame:
+    """One row per cell and policy year, for each of the ``scenarios`` if given.
 
     Cells: every sex, every payment term m and purchase age 18 <= age_buy <= min(60, 70 - m).
     Years run from 1 to bpp = terminal_age - age_buy.  ``ppp_flag`` = [t <= m] marks premium
     years and ``bpp_flag`` = [t <= bpp] marks covered years.  The cell list is generated
-    from the basis (a range joined to small literal lists), and years come from a
-    dependent ``sequence``, so no cross product of unbounded tables is formed.
+    from the basis, and years come from a dependent ``sequence``, so no cross product of
+    unbounded tables is formed.
     """
     terms = F.array(*[F.lit(int(m)) for m in basis.terms])
     sexes = F.array(*[F.lit(s) for s in basis.sexes])
     cells = (
-        spark.range(basis.min_age, basis.max_age + 1).select(F.col("id").cast("int").alias("age_buy"))
+        (spark.range(1) if scenarios is None else scenarios.select(*basis.by))
+        .withColumn("age_buy", F.explode(F.sequence(F.lit(basis.min_age), F.lit(basis.max_age))))
         .withColumn("sex", F.explode(sexes))
         .withColumn("ppp", F.explode(terms))
         .filter(F.col("age_buy") <= F.least(F.lit(basis.max_age), F.lit(basis.max_end_age) - F.col("ppp")))
@@ -97,7 +109,7 @@ def pricing_grid(spark: SparkSession, basis: Basis = DEFAULT_BASIS) -> DataFrame
         .withColumn("age", (F.col("age_buy") + F.col("policy_year") - 1).cast("int"))
         .withColumn("ppp_flag", (F.col("policy_year") <= F.col("ppp")).cast("int"))
         .withColumn("bpp_flag", (F.col("policy_year") <= F.col("bpp")).cast("int"))
-        .select(*CELL, "bpp", "policy_year", "age", "ppp_flag", "bpp_flag")
+        .select(*basis.cell, "bpp", "policy_year", "age", "ppp_flag", "bpp_flag")
     )
 
 
@@ -111,7 +123,7 @@ def decrement_rates(grid: DataFrame, mortality: DataFrame, illness: DataFrame,
     """Attach death, illness and death-without-illness rates by attained age and sex.
 
     Men take ``cl1, male, k_male``; women ``cl2, female, k_female``.
-    qx = rate * multiplier * bpp_flag; kx = k * bpp_flag; qx_ci = illness * bpp_flag;
+    qx = min(rate * multiplier, 1) * bpp_flag; kx = k * bpp_flag; qx_ci = illness * bpp_flag;
     qx_d = (qx - qx_ci at age 105, else qx * (1 - kx)) * bpp_flag.  qx and kx are 0 above
     age 105.  All four are decimal(17,12), rounded half-even.  The rate tables are keyed
     by age, so they are tiny and Spark broadcasts them on its own size check.
@@ -125,15 +137,15 @@ def decrement_rates(grid: DataFrame, mortality: DataFrame, illness: DataFrame,
     flag = F.col("bpp_flag").cast("decimal(1,0)")
     over = F.col("age") > 105
     df = grid.join(mort, "age", "left").join(ill, "age", "left")
-    qx = F.when(over, F.lit(0)).otherwise(
-        F.when(male, F.col("_q_m")).otherwise(F.col("_q_f")) * F.lit(basis.mortality_multiplier) * flag)
+    death = F.when(male, F.col("_q_m")).otherwise(F.col("_q_f")) * F.lit(basis.mortality_multiplier)
+    qx = F.when(over, F.lit(0)).otherwise(F.when(death > 1, F.lit(1)).otherwise(death) * flag)
     kx = F.when(over, F.lit(0)).otherwise(F.when(male, F.col("_k_m")).otherwise(F.col("_k_f")) * flag)
     qx_ci = F.when(male, F.col("_ci_m")).otherwise(F.col("_ci_f")) * flag
     df = df.withColumns({"qx": _r12(qx), "kx": _r12(kx), "qx_ci": _r12(qx_ci)})
     qx_d = F.when(F.col("age") == 105, F.col("qx") - F.col("qx_ci")).otherwise(
         F.col("qx") * (F.lit(1) - F.col("kx"))) * flag
     df = df.withColumn("qx_d", _r12(qx_d))
-    return df.select(*CELL, "bpp", "policy_year", "age", "ppp_flag", "bpp_flag",
+    return df.select(*basis.cell, "bpp", "policy_year", "age", "ppp_flag", "bpp_flag",
                      "qx", "kx", "qx_ci", "qx_d")
 
 
@@ -189,7 +201,7 @@ def life_table(rates: DataFrame, keys: list[str] | None = None) -> DataFrame:
 # Pricing factors and gross premium
 # ---------------------------------------------------------------------------------------
 
-def commutation_columns(df: DataFrame, rate: float) -> DataFrame:
+def commutation_columns(df: DataFrame, rate: float | Column) -> DataFrame:
     """Discounted exits and survivors at interest ``rate``.
 
     cx = dx_d / u^(x+1), cx_ = cx * u^0.5, dx = lx / u^x, ci_cx = dx_ci / u^(x+1),
@@ -228,14 +240,14 @@ def expense_benefit_factors(life: DataFrame, loadings: DataFrame, basis: Basis =
     df = df.withColumns({
         "expense": F.element_at(F.col("_load"), F.least(F.col("policy_year"), F.lit(6)))
         * F.col("ppp_flag"),
-        "db1": (F.lit(basis.disability_multiple) * F.col("bpp_flag")).cast("double"),
+        "db1": F.lit(basis.disability_multiple).cast("double") * F.col("bpp_flag"),
         "db2_factor": F.when(F.col("age") < basis.care_end_age, F.lit(basis.care_ratio)).otherwise(F.lit(0.0)),
         "db3": F.when(F.col("age") >= basis.care_end_age, F.lit(basis.care_ratio)).otherwise(F.lit(0.0)),
         "db4": F.least(F.col("ppp"), F.col("policy_year")).cast("double"),
     })
     return df.withColumns({
-        "db2": _div(_suffix(F.col("dx") * F.col("db2_factor")), F.col("dx")),
-        "db5": _div(F.coalesce(_suffix(F.col("dx") * F.col("ppp_flag"), strict=True), F.lit(0.0)),
+        "db2": _div(_suffix(F.col("dx") * F.col("db2_factor"), cell=basis.cell), F.col("dx")),
+        "db5": _div(F.coalesce(_suffix(F.col("dx") * F.col("ppp_flag"), True, basis.cell), F.lit(0.0)),
                     F.col("dx")) * F.lit(u ** 0.5),
     }).drop("_load")
 
@@ -253,7 +265,8 @@ FACTOR_TYPES.update({"db4": "decimal(5,2)", "policy_year": "int", "age": "int",
                      "age_buy": "int", "bpp": "int", "ppp_flag": "int", "bpp_flag": "int"})
 
 
-def premium_components(factors: DataFrame, rate: float, min_year: int = 1) -> DataFrame:
+def premium_components(factors: DataFrame, rate: float | Column, min_year: int = 1,
+                       cell: list[str] = CELL) -> DataFrame:
     """The nine present-value sums of the gross premium formula, per cell.
 
     h = 0.5 u^-0.25 in year 1, else 1.  t11 = sum h ci_cx_ db1, v11 = sum h ci_cx_ db2,
@@ -266,7 +279,7 @@ def premium_components(factors: DataFrame, rate: float, min_year: int = 1) -> Da
     h = F.when(F.col("policy_year") == 1, F.lit(0.5 * u ** -0.25)).otherwise(F.lit(1.0))
     first_ci = F.max(F.when(F.col("policy_year") == 1, d("ci_cx_")))
     return (
-        factors.filter(F.col("policy_year") >= min_year).groupBy(*CELL).agg(
+        factors.filter(F.col("policy_year") >= min_year).groupBy(*cell).agg(
             F.sum(h * d("ci_cx_") * d("db1")).alias("t11"),
             F.sum(h * d("ci_cx_") * d("db2")).alias("v11"),
             F.sum(d("dx") * d("db3")).alias("w11"),
@@ -286,11 +299,12 @@ def gross_premium(components: DataFrame, basis: Basis = DEFAULT_BASIS) -> DataFr
     c = F.col
     prem = _div(F.lit(basis.sa) * (c("t11") + c("v11") + c("w11")),
                 c("q11") - c("t9") - c("v9") - c("s11") - c("x11") - c("y11"))
+    rate = [] if "interest_rate" in basis.by else [F.lit(basis.pricing_rate).alias("interest_rate")]
     return components.select(
-        *CELL,
+        *basis.cell,
         (F.lit(basis.terminal_age) - c("age_buy")).cast("int").alias("bpp"),
         F.lit(basis.sa).alias("sa"),
-        F.lit(basis.pricing_rate).alias("interest_rate"),
+        *rate,
         prem.alias("prem"),
     )
 

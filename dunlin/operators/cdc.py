@@ -352,13 +352,27 @@ def dim_field_versions(cells: DataFrame, lifecycle: DataFrame, sink_table: str,
     return j.groupBy("row_key", "named", "value", "seq", "ts_ms").agg(F.min("_after").alias("killed_at"))
 
 
-def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFrame:
+def dictionary_names(captured: DataFrame, table: str = "base_dic", code: str = "dic_code",
+                     name: str = "dic_name") -> DataFrame:
+    """Versions of the names in a dictionary table, straight from its change topic.
+
+    As in ``dim_field_versions``, changes without the name show that the code exists.  Deletes
+    are left out, so a code that once existed stays known."""
+    rows = captured.filter((F.col("table_name") == table) & F.col("after")[code].isNotNull())
+    return rows.select(F.col("after")[code].alias("row_key"), F.map_contains_key("after", name).alias("named"),
+                       F.col("after")[name].alias("value"), "seq", "ts_ms", F.lit(None).cast("bigint").alias("killed_at"))
+
+
+def enrich_with_dictionary(comments: DataFrame, versions: DataFrame, latest: tuple[str, ...] = ("vseq",),
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Each comment with the dictionary name of its rating code as the dictionary stood at
     the comment's change time.
 
     ``versions`` are the dictionary's ``dic_name`` writes with their visibility
     (``dim_field_versions``).  A comment at time t sees the writes of its code made at or
-    before t and not dropped by t, and takes the one with the largest seq.  Each code's
+    before t and not dropped by t, and takes the one with the largest seq, or the last by the
+    ``latest`` fields (``vts`` is the time of a write).  ``keep`` names further columns of the
+    comments.  Each code's
     few versions are gathered into one array on the (size-checked, broadcast) dictionary
     side, so the comments are matched by a hash lookup and an array scan per row: the
     growing comment side is never shuffled.  Comments with an unknown or NULL code, or
@@ -370,10 +384,9 @@ def enrich_with_dictionary(comments: DataFrame, versions: DataFrame) -> DataFram
     c = comments.filter(F.col("appraise").isNotNull()).join(broadcast_if_small(per_code), "appraise")
     visible = F.filter("_versions", lambda v: (v["vts"] <= F.col("ts_ms"))
                        & (v["killed_at"].isNull() | (v["killed_at"] > F.col("ts_ms"))))
-    latest = F.array_max(F.transform(visible, lambda v: F.struct(
-        v["named"].alias("named"), v["vseq"].alias("vseq"), v["name"].alias("name"))))
-    out = c.withColumn("_best", latest).filter(F.col("_best").isNotNull())
-    return out.select("id", "user_id", "sku_id", "appraise", F.col("_best.name").alias("appraise_name"),
+    best = F.array_max(F.transform(visible, lambda v: F.struct(*[v[f].alias(f) for f in ("named", *latest, "name")])))
+    out = c.withColumn("_best", best).filter(F.col("_best").isNotNull())
+    return out.select(*keep, "id", "user_id", "sku_id", "appraise", F.col("_best.name").alias("appraise_name"),
                       "comment_txt", "create_time")
 
 

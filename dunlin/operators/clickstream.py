@@ -272,15 +272,16 @@ def log_fanout(raw: DataFrame, zone: str = CHINA) -> DataFrame:
     return log_fanout_staged(parse_all(raw), zone)
 
 
-def parse_all(raw: DataFrame) -> DataFrame:
+def parse_all(raw: DataFrame, *extra: Column) -> DataFrame:
     """Every non-NULL message parsed once: ``clean`` (a JSON object with a text device id
     and a numeric ts), the parsed parts for valid messages, and the raw text kept only for
     the others.  Written as a stage table, it lets several outputs read the columns they
-    need instead of parsing the text again."""
+    need instead of parsing the text again.  ``extra`` columns are made from ``value``."""
     c = classify_json(raw.filter(F.col("value").isNotNull()))
     df = _parse(c, F.col("_valid")).select("seq", "value", *_message_parts())
     clean = F.col("mid").isNotNull() & F.col("ts").isNotNull()
-    return df.select("seq", "mid", *_PARTS, "ts", clean.alias("clean"), F.when(~clean, F.col("value")).alias("raw"))
+    return df.select("seq", "mid", *_PARTS, "ts", clean.alias("clean"), F.when(~clean, F.col("value")).alias("raw"),
+                     *extra)
 
 
 def log_fanout_staged(parsed: DataFrame, zone: str = CHINA, first_days: DataFrame | None = None) -> DataFrame:
@@ -294,6 +295,58 @@ def log_fanout_staged(parsed: DataFrame, zone: str = CHINA, first_days: DataFram
     return fanout_clean(repaired).unionByName(dirty)
 
 
+def _json_number(message: Column, path: str) -> Column:
+    """A JSON number inside a parsed message as a double; NULL for text and other values."""
+    kind = F.schema_of_variant(F.try_variant_get(message, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(message, path, "double"))
+
+
+def cart_adds(raw: DataFrame, window_ms: int = 3_600_000, zone_hours: int = 8) -> DataFrame:
+    """``window_ms, uid``: who put something in the cart in which window, each once.
+
+    Only messages with actions and without an app start count.  The first action gives the
+    time of the whole message; windows follow each other from midnight at the given offset.
+    """
+    valid = classify_json(raw.filter(F.col("value").isNotNull())).filter("_valid")
+    m = valid.select(F.try_parse_json("_text").alias("m"), F.from_json(
+        "_text", "start map<string,string>")["start"].alias("start"))
+    ts = _json_number(F.col("m"), "$.actions[0].ts")
+    uid = F.try_variant_get("m", "$.common.uid", "variant")
+    actions = F.try_variant_get("m", "$.actions", "array<variant>")
+    added = F.exists(actions, lambda a: F.coalesce(
+        F.to_json(F.try_variant_get(a, "$.action_id", "variant")) == '"cart_add"', F.lit(False)))
+    found = m.filter(F.col("start").isNull() & added).select(
+        F.when(ts == F.floor(ts), ts.cast("bigint")).alias("ts"),
+        F.when(F.schema_of_variant(uid) == "STRING", uid.cast("string")).alias("uid")).filter(
+        "ts is not null and uid is not null")
+    offset = zone_hours * 3_600_000
+    start = F.floor((F.col("ts") + offset) / window_ms).cast("bigint") * window_ms - offset
+    return found.select(start.alias("window_ms"), "uid").distinct()
+
+
+def channel_traffic(raw: DataFrame, zone: str = CHINA) -> DataFrame:
+    """Page views, visitors, new visitors, sessions and time spent per day and download channel.
+
+    Resent copies of a message count once.  All distinct counts come from one chain of sums:
+    per session, per device, per channel; so no row is copied for a second distinct count.
+    """
+    logs = parse_all(raw, F.sha2("value", 256).alias("_copy")).filter("clean")
+    pages = visitor_flag_repair(logs, zone).filter(
+        F.col("start").isNull() & F.col("page").isNotNull())
+    stay = F.col("page")["during_time"].try_cast("decimal(30,3)")
+    views = pages.select(
+        "_copy", "mid", F.date_format(local_date(epoch_ms_auto(F.col("ts")), zone), "yyyy-MM-dd").alias("day"),
+        F.col("common")["ch"].alias("channel"), F.col("common")["sid"].alias("sid"),
+        (F.col("is_new") == "1").alias("new"), stay.alias("stay")).dropDuplicates(["_copy"])
+    sessions = views.groupBy("day", "channel", "mid", "sid").agg(
+        F.count("*").alias("views"), F.max("new").alias("new"), F.sum("stay").alias("stay"))
+    devices = sessions.groupBy("day", "channel", "mid").agg(
+        F.sum("views").alias("views"), F.max("new").alias("new"), F.count("sid").alias("sessions"), F.sum("stay").alias("stay"))
+    return devices.groupBy("day", "channel").agg(
+        F.sum("views").alias("page_views"), F.count("*").alias("visitors"), F.count_if("new").alias("new_visitors"),
+        F.sum("sessions").alias("sessions"), F.coalesce(F.sum("stay"), F.lit(0)).cast("bigint").alias("stay_ms"))
+
+
 def arrival_lateness(raw: DataFrame, delay_ms: int = 5000, zone: str = CHINA) -> DataFrame:
     """Per event day: messages with an integer ts, how many arrived more than ``delay_ms``
     after their own event time (what a watermark with that delay would call late), and

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import month_text, policy_year, text_date
+from dunlin.functions.timex import epoch_ms_at_offset
 
 VALUATION_COLUMNS = ["pol_no", "user_id", "sex", "age_buy", "ppp", "policy_year", "buy_datetime",
                      "insur_code", "insur_name", "direction", "cv_1a", "cv_1b", "sur_ben", "np",
@@ -195,3 +196,29 @@ def regional_summary(valued: DataFrame, month: str) -> DataFrame:
         F.sum("cv_1b").alias("sum_cv_1b"), F.sum("sur_ben").alias("sum_sur_ben"),
         F.sum("rsv2_re").alias("sum_rsv2_re")))
 
+
+def policy_events(policies: DataFrame, claims: DataFrame, hours: int = 8) -> DataFrame:
+    """Purchases, lapses and claims with their time in epoch milliseconds (``ts_ms``).
+
+    Dates are local text at a fixed offset from UTC.  A missing date gives no event, and text
+    that is no date an event without time."""
+    dates = F.array(*[F.struct(F.lit(e).alias("event"), F.col(c).alias("text"))
+                      for e, c in (("purchase", "buy_datetime"), ("lapse", "elapse_date"))])
+    own = policies.select("user_id", "pol_no", F.inline(dates))
+    events = own.unionByName(claims.select("user_id", "pol_no", F.lit("claim").alias("event"), F.col("claim_date").alias("text")))
+    return events.filter("text is not null").select(
+        "user_id", "pol_no", "event", epoch_ms_at_offset(F.col("text"), hours).alias("ts_ms"))
+
+
+def persistency(policies: DataFrame, months: int = 13, cut_off: str = "2024-12-31") -> DataFrame:
+    """Share of policies still in force so many months after purchase, by product and year.
+
+    A policy counts if its test day, as many months after purchase or the last day of a shorter
+    month, is not after ``cut_off``.  It is kept unless it lapsed before that day."""
+    df = policies.select("insur_code", "insur_name", text_date("buy_datetime").alias("buy"),
+                         text_date("elapse_date").alias("lapse")).withColumn("test", F.add_months("buy", months))
+    kept = F.col("lapse").isNull() | (F.col("lapse") >= F.col("test"))
+    return df.filter(F.col("test") <= F.lit(cut_off).cast("date")).groupBy(
+        "insur_code", "insur_name", F.year("buy").alias("buy_year")).agg(
+        F.count("*").alias("n_policies"), F.count_if(kept).alias("n_kept")).withColumn(
+        "persistency", F.col("n_kept") / F.col("n_policies"))

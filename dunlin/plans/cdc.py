@@ -7,15 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.operators import cdc
+from dunlin.operators import cdc, histories
 from dunlin.session import run_dir
-from dunlin.sources.tables import read_table, select_typed, spread
+from dunlin.sources.tables import read_table, spread, stage_table
 from dunlin.sources.topics import topic_sink
 
-CAPTURE_SPEC = ("seq bigint, op string, db string, table_name string, before map<string,string>, "
-                "after map<string,string>, ts_ms bigint")
-
-
 def _captured(spark: SparkSession, data_dir: str, startup: str = "initial", database: str = "shop_db",
               tables: list[str] | None = None) -> DataFrame:
     return cdc.capture_changes(spread(read_table(spark, data_dir, "db_changes").select("seq", "value")),
@@ -54,6 +50,22 @@ def comment_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.comment_rows(_captured(spark, data_dir)).drop("ts_ms")
 
 
+def user_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each shop user with the time in which it was valid."""
+    users = histories.version_history(_captured(spark, data_dir), "user_info", ["user_level", "nick_name", "email"])
+    return stage_table(users, out_dir or run_dir(spark, "user_versions"))
+
+
+def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers and revenue per day."""
+    return histories.daily_revenue(_captured(spark, data_dir))
+
+
+def brand_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ratings per brand."""
+    return histories.brand_ratings(_captured(spark, data_dir))
+
+
 # Reference SQL (DuckDB) of the change jobs, used by the tests.
 _CHANGES = r"""
 WITH raw AS (SELECT seq, value, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t

@@ -1,9 +1,9 @@
 """Monthly valuation and KPI jobs.
 
 Every job values the portfolio from the product table (built once per session, see
-``shared_product_tables``), writes its result into the ``month=<yyyy-MM>`` partition of
-its table and returns the rows of that month.  Rewriting a month replaces only that
-partition, so reruns are idempotent and other months stay as they are.
+``shared_product_tables``), publishes its result as that month of its table and returns
+it.  Tables of a month change together (see ``MonthlyRelease``), reruns are idempotent, and
+other months stay as they are.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from dunlin.functions.dates import month_start, previous_month
 from dunlin.operators import portfolio as pf
 from dunlin.plans.pricing import shared_product_tables
 from dunlin.session import run_dir
-from dunlin.sources.tables import overwrite_month, read_month_table, read_table, select_typed, stage_table
+from dunlin.sources.tables import (MonthlyRelease, overwrite_month, read_released, read_table, select_typed,
+                                   stage_table)
 
 DEFAULT_MONTH = "2024-10"
 
@@ -54,31 +55,30 @@ class Portfolio:
                                  report_day=month_start(month),
                                  include_new_business=include_new_business)
 
-    def publish_valuation(self, month: str) -> DataFrame:
-        """Value ``month``, replace its partition of the valuation table, read it back."""
-        overwrite_month(self.value_month(month), self.table("policy_valuation"), month)
-        return self.valuation(month)
-
-    def publish_valuations(self, months: list[str]) -> None:
-        """Value several months in one pass (one client-policy join) and replace exactly
-        their partitions; a month without rows is cleared."""
+    def value_months(self, months: list[str]) -> DataFrame:
+        """Value several months in one pass (one client-policy join) into a stage table."""
         df = pf.value_policies(self.holders, self.policies, self.product, self.premiums,
                                report_days=[month_start(m) for m in months])
-        valued = stage_table(df, run_dir(self.spark, "valued_months"))
+        return select_typed(stage_table(df, run_dir(self.spark, "valued_months")), pf.VALUATION_SPEC)
+
+    def publish_valuations(self, months: list[str]) -> DataFrame:
+        """Replace exactly these months of the valuation table, together; a month without
+        rows is cleared.  Returns the new rows."""
+        valued, release = self.value_months(months), MonthlyRelease(self.spark, self.warehouse)
         for m in months:
-            overwrite_month(valued, self.table("policy_valuation"), m)
+            release.write("policy_valuation", m, valued.filter(F.col("month") == m))
+        release.publish()
+        return valued
 
     def valuation(self, month: str) -> DataFrame:
-        df = read_month_table(self.spark, self.table("policy_valuation"), month)
-        return select_typed(df.withColumn("month", F.col("month").cast("string")), pf.VALUATION_SPEC)
+        return read_released(self.spark, self.warehouse, "policy_valuation", pf.VALUATION_SPEC, month)
 
-    def publish_kpi(self, name: str, df: DataFrame, month: str) -> DataFrame:
-        """Replace month ``month`` of KPI table ``name`` and return that month's rows."""
-        overwrite_month(df.withColumn("month", F.lit(month)) if "month" not in df.columns else df,
-                        self.table(name), month)
-        out = read_month_table(self.spark, self.table(name), month)
-        out = out.withColumn("month", F.col("month").cast("string"))
-        return select_typed(out, KPI_SPECS[name])
+    def published(self, name: str, month: str | None = None) -> DataFrame:
+        """A KPI table as readers see it; without ``month`` with that column."""
+        spec = KPI_SPECS[name]
+        if month is None and not spec.startswith("month "):
+            spec = f"month string, {spec}"
+        return read_released(self.spark, self.warehouse, name, spec, month)
 
     def kpi(self, name: str, month: str, valued: DataFrame, valued_last: DataFrame | None = None) -> DataFrame:
         """Compute one KPI for ``month`` from the month's valuation."""
@@ -102,33 +102,39 @@ class Portfolio:
 
 def publish_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                   warehouse: str | None = None) -> DataFrame:
-    """The monthly reporting job.
+    """The monthly reporting job: value the portfolio for ``month`` and publish it with the
+    seven KPI tables.  Returns one row per published table with its row count."""
+    return publish_portfolio(Portfolio(spark, data_dir, warehouse), month)
+
 
-    Values the portfolio for ``month`` and the month before, replaces those months in the
-    valuation table, then replaces ``month`` in each of the seven KPI tables (clearing it
-    where a KPI has no rows).  Returns one row per published table with its row count.
+def publish_portfolio(p: Portfolio, month: str) -> DataFrame:
+    """Replace ``month`` in the valuation and the seven KPI tables, all in one step.
+
+    A table without rows for the month is cleared there.  Other months stay as they are: the
+    month before is valued only to compare with it.
     """
-    p = Portfolio(spark, data_dir, warehouse)
     last = previous_month(month)
-    p.publish_valuations([last, month])
-    valued_last, valued = p.valuation(last), p.valuation(month)
+    both = p.value_months([last, month])
+    valued_last, valued = (both.filter(F.col("month") == m) for m in (last, month))
+    release = MonthlyRelease(p.spark, p.warehouse)
 
-    def publish(name: str) -> tuple[str, str, int]:
-        out = p.publish_kpi(name, p.kpi(name, month, valued, valued_last), month)
-        return name, month, out.count()
+    def write(name: str) -> tuple[str, str, int]:
+        return name, month, release.write(name, month, select_typed(
+            p.kpi(name, month, valued, valued_last), KPI_SPECS[name])).count()
 
-    # The seven KPIs read the published valuation and not each other, so their jobs run
-    # side by side; results keep the table order.
+    # The seven KPIs read the valuation and not each other, so their jobs run side by side;
+    # results keep the table order.
     with ThreadPoolExecutor(max_workers=len(KPI_SPECS), thread_name_prefix="kpi") as pool:
-        kpis = list(pool.map(publish, KPI_SPECS))
-    counts = [("policy_valuation_month", month, valued.count())] + kpis
-    return spark.createDataFrame(counts, "table_name string, month string, n_rows bigint")
+        kpis = list(pool.map(write, KPI_SPECS))
+    counts = [("policy_valuation_month", month, release.write("policy_valuation", month, valued).count())] + kpis
+    release.publish()
+    return p.spark.createDataFrame(counts, "table_name string, month string, n_rows bigint")
 
 
 def valuation_month_job(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                         warehouse: str | None = None) -> DataFrame:
     """Value every in-scope policy for one report month and publish that month."""
-    return Portfolio(spark, data_dir, warehouse).publish_valuation(month)
+    return Portfolio(spark, data_dir, warehouse).publish_valuations([month])
 
 
 def valuation_history_job(spark: SparkSession, data_dir: str, first: str = "2015-01", last: str = "2024-12",
@@ -156,19 +162,30 @@ def valuation_history_job(spark: SparkSession, data_dir: str, first: str = "2015
                         pf.VALUATION_SPEC)
 
 
+def policy_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, lapses and claims on the clock of the event streams."""
+    return pf.policy_events(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "claims"))
+
+
+def persistency_job(spark: SparkSession, data_dir: str, months: int = 13, cut_off: str = "2024-12-31") -> DataFrame:
+    """Share of policies in force 13 months after purchase, by product and year of purchase."""
+    return pf.persistency(read_table(spark, data_dir, "policies"), months, cut_off)
+
+
 def kpi_job(name: str):
     """The job that publishes one KPI for a month."""
 
     def run(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
             warehouse: str | None = None) -> DataFrame:
         p = Portfolio(spark, data_dir, warehouse)
-        if name == "premium_growth":
-            last = previous_month(month)
-            p.publish_valuations([last, month])
-            valued, valued_last = p.valuation(month), p.valuation(last)
-        else:
-            valued, valued_last = p.publish_valuation(month), None
-        return p.publish_kpi(name, p.kpi(name, month, valued, valued_last), month)
+        last = previous_month(month)
+        both = p.value_months([last, month] if name == "premium_growth" else [month])
+        valued_last, valued = (both.filter(F.col("month") == m) for m in (last, month))
+        release = MonthlyRelease(spark, p.warehouse)
+        release.write("policy_valuation", month, valued)
+        release.write(name, month, select_typed(p.kpi(name, month, valued, valued_last), KPI_SPECS[name]))
+        release.publish()
+        return p.published(name, month)
 
     run.__name__ = f"{name}_job"
     run.__doc__ = f"Publish the {name.replace('_', ' ')} KPI for a report month."

@@ -105,6 +105,32 @@ def price_product(spark: SparkSession, mortality: DataFrame, illness: DataFrame,
     return tables
 
 
+ASSUMPTIONS = ["interest_rate", "sum_assured", "mortality_multiplier", "disability_multiple", "care_ratio", "care_end_age"]
+SCENARIO_SPEC = ("scenario_id bigint, sex string, ppp int, age_buy int, bpp int, interest_rate decimal(6,4), "
+                 "sum_assured decimal(12,2), prem double")
+
+
+def price_scenarios(scenarios: DataFrame, mortality: DataFrame, illness: DataFrame, loadings: DataFrame) -> DataFrame:
+    """The gross premium of every cell under every row of ``scenarios``, in one plan.
+
+    Each scenario's assumptions take the place of the product's own in the same formulas."""
+    basis = Basis(**{name: F.col(column).cast("double") for name, column in (
+        ("pricing_rate", "interest_rate"), ("sa", "sum_assured"), ("disability_multiple", "disability_multiple"),
+        ("care_ratio", "care_ratio"))}, mortality_multiplier=F.col("mortality_multiplier"),
+        care_end_age=F.col("care_end_age"), by=("scenario_id", *ASSUMPTIONS))
+    grid = act.pricing_grid(scenarios.sparkSession, basis, scenarios)
+    life = act.life_table(act.decrement_rates(grid, mortality, illness, basis), basis.cell)
+    factors = act.expense_benefit_factors(life, loadings, basis)
+    return act.gross_premium(act.premium_components(factors, basis.pricing_rate, cell=basis.cell), basis)
+
+
+def scenario_premiums_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Price the product under every set of assumptions and write the premium table."""
+    premiums = price_scenarios(*[read_table(spark, data_dir, t) for t in (
+        "scenarios", "mortality_rates", "illness_rates", "expense_loadings")])
+    return stage_table(select_typed(premiums, SCENARIO_SPEC), out_dir or run_dir(spark, "scenario_premiums"))
+
+
 def value_product(tables: ProductTables, premiums: DataFrame, out_dir: str,
                   basis: Basis = DEFAULT_BASIS) -> ProductTables:
     """Cash values and reserves from the factor table and a premium table.

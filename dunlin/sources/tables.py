@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,61 @@ def read_month_table(spark: SparkSession, path: str, month: str | None = None,
     return df
 
 
+class MonthlyRelease:
+    """Monthly tables that change together.
+
+    A new version of a month is first written beside the old one, for every table.  Then one
+    small file is added to the log of releases, and from that moment all readers see the new
+    version in all tables: nobody ever sees half of it.  A run that stops before leaves the
+    month as it was.  Old versions stay until the storage's own clean-up.
+    """
+
+    LOG = "name string, month string, number bigint, version string"
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.spark, self.warehouse, self.version = spark, warehouse.rstrip("/"), uuid.uuid4().hex
+        self.written: list[tuple[str, str]] = []
+
+    def write(self, name: str, month: str, df: DataFrame) -> DataFrame:
+        """Write the new version of one table's month, also an empty one, and read it back."""
+        path = f"{self.warehouse}/{name}/month={month}/version={self.version}"
+        df.drop("month").write.mode("overwrite").parquet(path)
+        self.written.append((name, month))
+        return self.spark.read.schema(df.drop("month").schema).parquet(path).withColumn("month", F.lit(month))
+
+    def publish(self) -> None:
+        """Let all readers see what was written."""
+        log = released(self.spark, self.warehouse)
+        number = (log.agg(F.max("number")).first()[0] or 0) + 1
+        rows = [(name, month, number, self.version) for name, month in self.written]
+        self.spark.createDataFrame(rows, self.LOG).coalesce(1).write.mode("append").parquet(f"{self.warehouse}/releases")
+
+
+def released(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The version of each table's month that is published: ``name, month, number, version``."""
+    try:
+        log = spark.read.schema(MonthlyRelease.LOG).parquet(f"{warehouse.rstrip('/')}/releases")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], MonthlyRelease.LOG)
+    newest = log.groupBy("name", "month").agg(F.max(F.struct("number", "version")).alias("_r"))
+    return newest.select("name", "month", "_r.*")
+
+
+def read_released(spark: SparkSession, warehouse: str, name: str, schema: str, month: str | None = None) -> DataFrame:
+    """A monthly table as it is published, in all months or one, with the columns of ``schema``."""
+    versions = released(spark, warehouse).filter(F.col("name") == name)
+    # One row per month of the table.
+    paths = [f"{warehouse.rstrip('/')}/{name}/month={r.month}/version={r.version}" for r in versions.collect()
+             if month in (None, r.month)]
+    columns = ", ".join(f"{c} {t}" for c, t in split_spec(schema) if c != "month")
+    if not paths:
+        return select_typed(spark.createDataFrame([], f"{columns}, month string"), schema)
+    found = spark.read.schema(f"{columns}, month string").option("basePath", f"{warehouse.rstrip('/')}/{name}").parquet(*paths)
+    return select_typed(found, schema)
+
+
 def split_spec(spec: str) -> list[tuple[str, str]]:
     """Parse ``"a int, b decimal(17,0)"`` into ``[("a", "int"), ("b", "decimal(17,0)")]``."""
     parts, depth, cur = [], 0, ""

@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from dunlin.plans import portfolio
 
 
@@ -12,11 +10,13 @@ def _parts(path):
 def test_publish_replaces_only_its_month(spark, sf_small, scratch):
     wh = f"{scratch}/wh"
     first = {r.table_name: r.n_rows for r in portfolio.publish_month(spark, sf_small, "2024-10", wh).collect()}
-    before = spark.read.parquet(f"{wh}/regional_summary").filter("month = '2024-10'").count()
+    reports = portfolio.Portfolio(spark, sf_small, wh)
+    before = reports.published("regional_summary", "2024-10").count()
     portfolio.publish_month(spark, sf_small, "2024-09", wh)
     again = {r.table_name: r.n_rows for r in portfolio.publish_month(spark, sf_small, "2024-10", wh).collect()}
     assert first == again
-    assert spark.read.parquet(f"{wh}/regional_summary").filter("month = '2024-10'").count() == before
+    assert reports.published("regional_summary", "2024-10").count() == before
+    assert reports.published("regional_summary").filter("month = '2024-10'").count() == before
     assert _parts(f"{wh}/regional_summary") == ["month=2024-09", "month=2024-10"]
     assert list(first) == ["policy_valuation_month", "premium_growth", "first_year_premium_share",
                            "new_business_avg_premium", "claim_incidence", "new_business_margin",
@@ -29,7 +29,7 @@ def test_empty_month_is_cleared(spark, sf_small, scratch):
     assert counts["policy_valuation_month"] == 0 and counts["premium_growth"] == 1
     growth = portfolio.premium_growth_job(spark, sf_small, "1990-01", wh).first()
     assert growth.prem_this is None and growth.prem_last is None and growth.growth is None
-    assert spark.read.parquet(f"{wh}/policy_valuation").filter(F.col("month") == "1990-01").count() == 0
+    assert portfolio.Portfolio(spark, sf_small, wh).valuation("1990-01").count() == 0
 
 
 def test_history_restricted_to_a_month_equals_that_month(spark, sf_small, scratch):
