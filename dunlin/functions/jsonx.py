@@ -11,7 +11,7 @@ starts with ``{`` and is exactly one value is exactly one object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,15 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(one_object & one_element & one_value, F.lit(False))
 
 
+def parsed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    Filters on columns that come from parsing would otherwise repeat the parsing below the
+    projection; Spark does not move them past a generator, here of one row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 # Parsing into text turns numbers with a fraction or an exponent into doubles first: 1.10 comes
 # out as 1.1 and long ones lose digits.  Written as marked strings they keep their text.
 _MARK = "\x01"

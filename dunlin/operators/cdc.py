@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.functions.jsonx import fraction_text, fraction_texts, is_json_object, keep_fractions, strip_ws
+from dunlin.functions.jsonx import (fraction_text, fraction_texts, is_json_object, keep_fractions, parsed_once,
+                                    strip_ws)
 from dunlin.operators.joins import broadcast_if_small
 
 ENVELOPE_SCHEMA = ("before map<string,string>, after map<string,string>, source map<string,string>, "
@@ -44,9 +45,9 @@ def parse_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     after, ts_ms`` lifted out (``_json`` keeps the marked message)."""
     df = _marked_objects(df, value_col)
     m = F.from_json(F.col("_json"), ENVELOPE_SCHEMA)
-    return df.select("*", m["op"].alias("op"), m["source"]["db"].alias("db"),
-                     m["source"]["table"].alias("table_name"), fraction_texts(m["before"]).alias("before"),
-                     fraction_texts(m["after"]).alias("after"), m["ts_ms"].alias("ts_ms"))
+    return parsed_once(df, m["op"].alias("op"), m["source"]["db"].alias("db"), m["source"]["table"].alias("table_name"),
+                       fraction_texts(m["before"]).alias("before"), fraction_texts(m["after"]).alias("after"),
+                       m["ts_ms"].alias("ts_ms"))
 
 
 def capture_changes(changes: DataFrame, database: str | None = "shop_db", tables: list[str] | None = None,
@@ -85,8 +86,8 @@ def filter_row_changes(feed: DataFrame, database: str = "shop_db") -> DataFrame:
     inserts whose ``data`` is an object with at least one field (type is case-sensitive)."""
     df = _marked_objects(feed)
     m = F.from_json(F.col("_json"), ROW_CHANGE_SCHEMA)
-    df = df.select("seq", m["database"].alias("database"), m["table"].alias("table_name"),
-                   m["type"].alias("type"), fraction_texts(m["data"]).alias("data"), m["ts"].alias("ts"))
+    df = parsed_once(df.select("seq", "_json"), m["database"].alias("database"), m["table"].alias("table_name"),
+                     m["type"].alias("type"), fraction_texts(m["data"]).alias("data"), m["ts"].alias("ts"))
     ok = ((F.col("database") == F.lit(database))
           & F.col("type").isin("insert", "update", "delete", "bootstrap-insert")
           & (F.size(F.col("data")) > 0))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.jsonx import (fraction_texts, has_key, is_json_object, keep_fractions, object_elements,
-                                    strip_ws)
+                                    parsed_once, strip_ws)
 from dunlin.functions.timex import CHINA, epoch_ms_auto, event_time_columns, local_date, local_time
 
 LOG_SCHEMA = ("common map<string,string>, start map<string,string>, page map<string,string>, "
@@ -73,7 +73,7 @@ def parse_logs(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``common, start, page, err`` (maps), ``displays, actions`` (arrays of maps),
     ``ts`` (NULL when missing or not a number) and ``mid`` (NULL when missing or not text)."""
     v = classify_json(df, value_col).filter(F.col("_valid"))
-    return _parse(v, F.lit(True)).select("*", *_message_parts()).drop("_m", "_json", "_valid")
+    return parsed_once(_parse(v, F.lit(True)), *_message_parts()).drop("_m", "_json", "_valid")
 
 
 def time_normalize(logs: DataFrame, zone: str = CHINA) -> DataFrame:
@@ -324,20 +324,19 @@ def cart_adds(raw: DataFrame, window_ms: int = 3_600_000, zone_hours: int = 8) -
     return found.select(start.alias("window_ms"), "uid").distinct()
 
 
-def channel_traffic(raw: DataFrame, zone: str = CHINA) -> DataFrame:
+def channel_traffic(logs: DataFrame, zone: str = CHINA) -> DataFrame:
     """Page views, visitors, new visitors, sessions and time spent per day and download channel.
 
-    Resent copies of a message count once.  All distinct counts come from one chain of sums:
-    per session, per device, per channel; so no row is copied for a second distinct count.
+    ``logs`` are messages parsed by ``parse_all``, with a digest of their text as ``copy``:
+    resent copies of a message count once.  All distinct counts come from one chain of sums,
+    per session, per device, per channel, so no row is copied for a second distinct count.
     """
-    logs = parse_all(raw, F.sha2("value", 256).alias("_copy")).filter("clean")
-    pages = visitor_flag_repair(logs, zone).filter(
-        F.col("start").isNull() & F.col("page").isNotNull())
+    pages = visitor_flag_repair(logs.filter("clean"), zone).filter(F.col("start").isNull() & F.col("page").isNotNull())
     stay = F.col("page")["during_time"].try_cast("decimal(30,3)")
     views = pages.select(
-        "_copy", "mid", F.date_format(local_date(epoch_ms_auto(F.col("ts")), zone), "yyyy-MM-dd").alias("day"),
+        "copy", "mid", F.date_format(local_date(epoch_ms_auto(F.col("ts")), zone), "yyyy-MM-dd").alias("day"),
         F.col("common")["ch"].alias("channel"), F.col("common")["sid"].alias("sid"),
-        (F.col("is_new") == "1").alias("new"), stay.alias("stay")).dropDuplicates(["_copy"])
+        (F.col("is_new") == "1").alias("new"), stay.alias("stay")).dropDuplicates(["copy"])
     sessions = views.groupBy("day", "channel", "mid", "sid").agg(
         F.count("*").alias("views"), F.max("new").alias("new"), F.sum("stay").alias("stay"))
     devices = sessions.groupBy("day", "channel", "mid").agg(
