@@ -13,7 +13,7 @@ from dunlin.functions.timex import local_date
 from dunlin.functions.wire import decimal_of_base64
 
 DAY_MS = 86_400_000
-WHOLE = r"^-?[0-9]+$"
+WHOLE = r"^-?[0-9]+\z"
 
 
 def keyed_changes(captured: DataFrame, table: str, key: str = "id") -> DataFrame:

@@ -69,7 +69,7 @@ def test_policy_events_on_the_stream_clock(spark, zone):
     try:
         # The summer of 1988 had daylight saving time in China; a fixed offset ignores it.
         texts = ["2024-06-01", "1988-07-01", "2024-06-01 13:05:09", "2023-02-29", "2024-6-1", " 2024-06-01", "2024-06-01 24:00:00",
-                 "", "2024-06-01T00:00:00", "1960-01-01", None]
+                 "2024-06-01\n", "2024-06-01T00:00:00", "1960-01-01", None]
         policies = spark.createDataFrame([("u", f"p{i}", t, None) for i, t in enumerate(texts)],
                                          "user_id string, pol_no string, buy_datetime string, elapse_date string")
         claims = spark.createDataFrame([("u", "gone", "2024-03-10")] * 2, "user_id string, pol_no string, claim_date string")
