@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 PIECE_BYTES = 8 << 20
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into pieces of about ``PIECE_BYTES`` of one column (at least a row each)."""
-    rows = max(1, int(batch.num_rows * PIECE_BYTES / max(batch.column(column).nbytes, 1)))
+def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into pieces of about ``size`` bytes of one column (at least a row each)."""
+    rows = max(1, int(batch.num_rows * size / max(batch.column(column).nbytes, 1)))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 

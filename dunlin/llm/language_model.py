@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from dunlin.llm.arrow import pieces
-from dunlin.llm.tables import read_table, row_key, stage
+from dunlin.llm.tables import keeps_columns, read_table, row_key, stage
 
 BACKOFF = 0.4
+#: Text that a task takes apart at once; its words and pairs take many times as much memory.
+PIECE_BYTES = 2 << 20
 WORD_BITS = 32
 #: The number of the place before the first word.
 START = xxh32_intdigest(b"")
@@ -42,7 +44,7 @@ def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in pieces(batch, "text"):
+        for part in pieces(batch, "text", PIECE_BYTES):
             texts = [_grams(t) for t in part.column("text").to_pylist()]
             words = np.concatenate([np.zeros(0, np.int64), *(w for w, _ in texts)])
             starts = np.full(sum(len(w) > 0 for w, _ in texts), START)
@@ -85,7 +87,7 @@ def _explode(frequent: pa.Table, fallback: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", PIECE_BYTES):
                 sizes, grams, counts, owners = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
                 for text in part.column("text").to_pylist():
                     words, pairs = _grams(text)
@@ -114,6 +116,7 @@ def _explode(frequent: pa.Table, fallback: float):
     return run
 
 
+@keeps_columns("doc_id", "text")
 def score_texts(docs: DataFrame, backoff: float = BACKOFF, frequent: int = FREQUENT) -> DataFrame:
     """Add ``n_tokens`` and ``lm_score``, the mean natural logarithm per word.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlin.llm.components import connected_components
-from dunlin.llm.tables import bind, read_table, row_key, stage
+from dunlin.llm.tables import bind, keeps_columns, read_table, row_key, stage
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
@@ -179,6 +179,7 @@ def line_components(lines: DataFrame) -> DataFrame:
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
 
+@keeps_columns("doc_id", "text")
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Keep one line of every component of similar lines, the first by document id and place.
 

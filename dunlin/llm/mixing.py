@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrow import with_arrow_columns
-from dunlin.llm.tables import read_table, row_key, stage
+from dunlin.llm.tables import keeps_columns, read_table, row_key, stage
 
 LEVELS = ("domain", "language", "origin")
 SEED = 17
@@ -112,6 +112,7 @@ def plan_mix(sized: DataFrame, weights: Mapping[tuple[str, ...], float], budget_
     return plan.join(cuts, leaf, "left").select(*leaf, "supply", "budget", "whole", "cut")
 
 
+@keeps_columns("doc_id", "text", "lang", "source")
 def mix_sources(docs: DataFrame, weights: Mapping[tuple[str, ...], float] = WEIGHTS, budget_share: float = 1.0,
                 max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """Select and repeat whole documents so that their tokens follow the target weights.

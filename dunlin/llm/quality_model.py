@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrow import with_arrow_columns
-from dunlin.llm.tables import read_table, stage
+from dunlin.llm.tables import keeps_columns, read_table, stage
 
 SHRINKAGE = 0.3
 #: A score from here on counts as good.
@@ -152,6 +152,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                             (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+@keeps_columns("doc_id", "text")
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score reaches the threshold.
 

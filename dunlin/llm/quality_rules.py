@@ -42,7 +42,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """The counts that the rules judge, over every whole text (NULL: no word).
 
     ``word_chars`` counts code points in words; ``n_dup_lines`` lines with a word that
-    equal an earlier line.  Extra columns stay, except where these names replace them.
+    equal an earlier line; ``n_marked`` words that end with a symbol.  Other columns than
+    ``doc_id`` are left out.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\x0c\r")) != "")
@@ -55,6 +56,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_repeat_words": repeated_words(F.col("w")),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("w")),
+        "n_marked": F.regexp_count("text", F.lit(r"[#*$%&|<>](?=[\x20\x09-\x0D]|\z)")),
         "n_loud": F.regexp_count("text", F.lit("[A-Z!]")),
     }
     return parts.select("doc_id", *[c.cast("long").alias(name) for name, c in count.items()])
@@ -66,7 +68,11 @@ def base_failed() -> Column:
 
 
 def votes() -> dict[str, Column]:
-    """Each rule's vote: 1 good, 0 bad, NULL where it abstains."""
+    """Each rule's vote: 1 good, 0 bad, NULL where it abstains.
+
+    Every common defect should be seen by two rules or more: only where rules agree can their
+    accuracies be told from the votes.
+    """
     def rule(good: Column, bad: Column) -> Column:
         return F.when(bad, 0).when(good, 1).cast("int")
 
@@ -74,10 +80,12 @@ def votes() -> dict[str, Column]:
         return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
     symbols, loud = share("n_symbols", "n_words"), share("n_loud", "word_chars")
+    marked = share("n_marked", "n_words")
     repeats, lines = share("n_repeat_words", "n_words"), share("n_dup_lines", "n_lines")
     size, variety = share("word_chars", "n_words"), share("n_distinct_words", "n_words")
     return {
         "symbols": rule(symbols < 0.05, symbols > 0.2),
+        "marked": rule(marked < 0.03, marked > 0.15),
         "loud": rule(loud < 0.15, loud > 0.4),
         "repeats": rule(repeats < 0.1, repeats > 0.3),
         "lines": rule((lines < 0.2) & (F.col("n_lines") > 2), (lines > 0.5) & (F.col("n_lines") > 2)),

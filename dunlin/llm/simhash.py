@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from dunlin.llm.arrow import with_arrow_columns
 from dunlin.llm.components import connected_components
-from dunlin.llm.tables import keep_rows, read_table, row_key, stage
+from dunlin.llm.tables import keeps_columns, keep_rows, read_table, row_key, stage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -151,6 +151,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     return rows.join(labels, "fingerprint")
 
 
+@keeps_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one document of each component: the one with the smallest id.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from dunlin.llm.arrow import pieces, with_arrow_columns
-from dunlin.llm.tables import read_table, row_key, stage
+from dunlin.llm.tables import keeps_columns, read_table, row_key, stage
 
 WINDOW_WORDS = 35
 #: Strings of one bucket that a task sorts at once.
@@ -189,6 +189,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, limit: int =
     return sure.groupBy("row_a", "row_b").agg(F.collect_set(F.struct("start", "words")).alias("spans"))
 
 
+@keeps_columns("doc_id", "text")
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, limit: int = SORTED_STRINGS) -> DataFrame:
     """Remove every word covered by a window whose words also start anywhere else.
 

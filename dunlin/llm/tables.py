@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,25 @@ def stage(df: DataFrame, label: str) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def keeps_columns(*used: str) -> Callable:
+    """For steps that return the rows of their table: the caller's columns come through as they
+    are, whatever their names.
+
+    The step sees only the columns ``used`` by name.  Columns that it adds itself replace
+    those of the caller with the same name.
+    """
+    def wrap(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(step)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            outside = {c if c in used else f"column_{i}": c for i, c in enumerate(docs.columns)}
+            out = step(docs.toDF(*outside), *args, **kwargs)
+            added = {c for c in out.columns if c not in outside}
+            kept = [c for c in out.columns if outside.get(c) not in added]
+            return out.select(*kept).toDF(*(outside.get(c, c) for c in kept))
+        return run
+    return wrap
+
+
 def row_key() -> list[Column]:
     """Two hashes that identify a document row by its id and text, also when either is NULL."""
     return [F.xxhash64("doc_id", "text").alias("row_a"), F.xxhash64("text", "doc_id", F.lit(1)).alias("row_b")]

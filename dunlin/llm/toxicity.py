@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrow import pieces, with_arrow_columns
-from dunlin.llm.tables import read_table, stage
+from dunlin.llm.tables import keeps_columns, read_table, stage
 
 #: A score from here on counts as toxic.
 THRESHOLD = 0.3
@@ -230,11 +230,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_arrow_columns(docs, "text", lambda texts: [pa.array(model.score(texts.to_pylist()))], "toxicity double")
 
 
+@keeps_columns("doc_id", "text")
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below the threshold, with all their columns as they are."""
     model = fit(docs, labels)
-    inner = ["text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
-    return with_toxicity(docs.toDF(*inner), model).filter(F.col("toxicity") < threshold).select(*inner).toDF(*docs.columns)
+    return with_toxicity(docs, model).filter(F.col("toxicity") < threshold).select(*docs.columns)
 
 
 def held_out() -> F.Column:

@@ -2,6 +2,8 @@ import os
 import random
 import re
 
+import pytest
+
 from dunlin.llm import quality_rules as q
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -44,9 +46,10 @@ def test_estimates_the_accuracy_of_rules(spark):
     assert all(abs(model.on_good[n] - p) < 0.06 for n, p in zip("abcd", (0.95, 0.9, 0.8, 0.7)))
 
 
-def test_keeps_good_documents_and_drops_bad_ones(spark, data_root):
-    d = os.path.join(data_root, "sf0.1")
-    labels = spark.read.parquet(f"{d}/labels.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_keeps_good_documents_and_drops_bad_ones(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    labels = spark.read.parquet(f"{d}/labels.parquet").select("doc_id", "quality").dropna().distinct()
     rows = q.judge_documents(spark, d).filter("not base_failed").join(labels, "doc_id").toPandas()
     assert rows.kept[rows.quality == 1].mean() > 0.98
     assert rows.kept[rows.quality == 0].mean() < 0.1
