@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.tables import stage
+from dunlin.llm.tables import drop_staged, stage
 
 
 def _signature(links: DataFrame) -> tuple[int, int]:
@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = up.groupBy("node").agg(F.min("root").alias("low"))
         down = up.join(lowest, "node").filter("root <> low").select(
             F.col("root").alias("node"), F.col("low").alias("root"))
-        links = stage(down.unionByName(lowest.withColumnRenamed("low", "root")).distinct(), "links")
+        old, links = links, stage(down.unionByName(lowest.withColumnRenamed("low", "root")).distinct(), "links")
+        drop_staged(old, up)
         before, known = known, _signature(links)
         if known == before:
             break

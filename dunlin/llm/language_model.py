@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from dunlin.llm.arrow import pieces
-from dunlin.llm.tables import keeps_columns, read_table, row_key, stage
+from dunlin.llm.tables import drop_staged, keeps_columns, read_table, row_key, stage
 
 BACKOFF = 0.4
 #: Text that a task takes apart at once; its words and pairs take many times as much memory.
@@ -127,6 +127,7 @@ def score_texts(docs: DataFrame, backoff: float = BACKOFF, frequent: int = FREQU
     counts = stage(count_grams(docs).filter("total > 1 or gram = 0"), "gram-counts")
     size = (counts.filter("gram = 0").agg(F.sum("total")).first()[0]) or 1
     grams = stage(with_context(counts), "gram-contexts")
+    drop_staged(counts)
     fallback = math.log(backoff / size)
     is_frequent = F.col("total") * frequent >= size
     exploded = docs.select(row_key()[0].alias("doc"), "text").mapInArrow(
@@ -142,6 +143,7 @@ def score_texts(docs: DataFrame, backoff: float = BACKOFF, frequent: int = FREQU
     kept = [c for c in docs.columns if c not in ("n_tokens", "lm_score")]
     scores = stage(scores.select(F.col("doc").alias("row_a"), "n_tokens", F.when(
         F.col("n_tokens") > 0, F.col("gained") / F.col("all_tokens") + fallback).alias("lm_score")), "language-scores")
+    drop_staged(grams)
     return docs.select(*kept, row_key()[0].alias("row_a")).join(scores, "row_a", "left").select(
         *kept, "n_tokens", "lm_score")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlin.llm.components import connected_components
-from dunlin.llm.tables import bind, keeps_columns, read_table, row_key, stage
+from dunlin.llm.tables import bind, drop_staged, keeps_columns, read_table, row_key, stage
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
@@ -110,12 +110,14 @@ def _keyed(lines: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``pairs(a, b)`` whose lines are similar."""
+    """The pairs whose lines are similar, of a staged table ``pairs(a, b)`` that goes afterwards."""
     wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     texts = stage(lines.select("id", "line").join(wanted.withColumnRenamed("a", "id"), "id"), "line-texts")
     left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
-    return pairs.join(left, "a").join(right, "b").filter(
-        similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
+    found = stage(pairs.join(left, "a").join(right, "b").filter(
+        similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b"), "similar-lines")
+    drop_staged(texts, pairs)
+    return found
 
 
 def near_lines(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFrame:
@@ -161,9 +163,11 @@ def open_pairs(lines: DataFrame, crowd: DataFrame, roots: DataFrame) -> DataFram
     marked = stage(members.join(largest, "key").withColumn("outside", F.col("root") != F.col("main")).drop(
         "main"), "line-outsiders")
     a, b = marked.filter("outside").alias("a"), marked.alias("b")
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    found = stage(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
                   & (~F.col("b.outside") | (F.col("a.id") > F.col("b.id"))) & _may_be_similar("a", "b")).select(
-        F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
+        F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct(), "open-pairs")
+    drop_staged(members, marked)
+    return found
 
 
 def line_components(lines: DataFrame) -> DataFrame:
@@ -174,9 +178,12 @@ def line_components(lines: DataFrame) -> DataFrame:
     """
     shared = stage(_keyed(lines).groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "line-buckets")
     crowd = stage(_keyed(lines).join(shared.filter(F.col("size") > NEIGHBOURS + 1), "key"), "line-crowds")
-    roots = stage(connected_components(near_lines(lines, crowd, shared)), "near-components")
-    links = _similar(stage(open_pairs(lines, crowd, roots), "open-pairs"), lines)
-    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+    near = near_lines(lines, crowd, shared)
+    roots = stage(connected_components(near), "near-components")
+    links = _similar(open_pairs(lines, crowd, roots), lines)
+    found = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+    drop_staged(shared, crowd, near, roots, links)
+    return found
 
 
 @keeps_columns("doc_id", "text")
@@ -194,20 +201,24 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
         F.xxhash64("line").alias("id"), "line", bucket_keys(F.col("line")).alias("found")).select(
         "id", "line", "found.*"), "distinct-lines")
     roots = stage(line_components(lines).withColumnRenamed("node", "id"), "line-components")
+    drop_staged(lines)
 
     placed = stage(rows.select("doc_id", "row_a", "row_b", "at", F.xxhash64("line").alias("id")).join(
         roots, "id", "left").select("doc_id", "row_a", "row_b", "at", F.coalesce("root", "id").alias("root")), "line-places")
+    drop_staged(roots)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_a", "row_b", "at")
     first = placed.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     gone = placed.join(first, "root").filter(
         (F.col("row_a") != F.col("first.row_a")) | (F.col("row_b") != F.col("first.row_b"))
         | (F.col("at") != F.col("first.at"))).groupBy("row_a", "row_b").agg(F.collect_set("at").alias("gone"))
+    gone = stage(gone, "lines-to-drop")
+    drop_staged(placed)
 
     a, b = row_key()
     kept = bind(F.split("text", "\n"), lambda x: F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(x) - 1), "gone"), lambda i: F.get(x, i)))
     marked = docs.withColumns({"row_a": a, "row_b": b}).join(
-        stage(gone, "lines-to-drop"), ["row_a", "row_b"], "left").withColumn(
+        gone, ["row_a", "row_b"], "left").withColumn(
         "kept", F.when(F.col("gone").isNotNull(), kept))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))
     return marked.filter("gone is null or size(kept) > 0").withColumn("text", text).select(*docs.columns)

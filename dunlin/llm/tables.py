@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,18 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+#: Where ``stage`` wrote the tables of this run.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Delete tables that ``stage`` has returned, when nothing will read them any more."""
+    for df in tables:
+        spark = df.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(df))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
@@ -43,7 +56,9 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     try:
         path = run_dir(df.sparkSession, label)
         df.write.option("compression", "zstd").parquet(path)
-        return df.sparkSession.read.parquet(path)
+        staged = df.sparkSession.read.parquet(path)
+        _STAGED[staged] = path
+        return staged
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
