@@ -2,7 +2,7 @@
 
 Low-quality documents go, repeated lines and near duplicates stay once, the sources are
 mixed to their target weights, and the rest becomes tokens.  Each stage is written to a
-table that the next one reads, so a failed run can go on from the last finished stage.
+table that the next one reads, so a lost machine costs only the work of the stage at hand.
 """
 
 from __future__ import annotations
