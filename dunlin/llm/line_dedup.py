@@ -32,7 +32,7 @@ NEIGHBOURS = 8
 #: Central lines of a larger bucket that all its lines are compared with first.
 CENTRES = 3
 #: Longs in the sketch of a line's shingle set.
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -82,18 +82,18 @@ def _sizes_fit(shorter: Column, longer: Column) -> Column:
     return shorter >= F.floor(longer * SIMILARITY / 2)
 
 
-def set_sketch(shingles: Column) -> Column:
-    """Parities of a set of hashes in ``SKETCH_WORDS`` longs, as a struct.
+def shingle_sets(lines: DataFrame) -> DataFrame:
+    """``id, size, sketch`` of the shingle set of each of ``lines(id, line)``.
 
-    Two sets differ in at least as many members as their sketches differ in bits.
+    The sketch has the parities of the set's hashes in ``SKETCH_WORDS`` longs.  Two sets
+    differ in at least as many members as their sketches differ in bits.
     """
-    def word(i: int) -> Column:
-        return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, h: F.when(
-            F.pmod(F.shiftright(h, 6), F.lit(SKETCH_WORDS)) == i,
-            bits.bitwiseXOR(F.call_function(
-                "shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63).cast("long")).cast("int")))
-        ).otherwise(bits))
-    return F.struct(*(word(i).alias(f"w{i}") for i in range(SKETCH_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63).cast("long")).cast("int"))
+    word = F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS))
+    words = [F.coalesce(F.bit_xor(F.when(word == i, bit)), F.lit(0).cast("long")).alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    hashes = lines.select("id", F.explode(F.array_distinct(shingle_hashes(F.col("line")))).alias("h"))
+    return hashes.groupBy("id").agg(F.count("*").alias("size"), *words).select(
+        "id", "size", F.struct(*(f"w{i}" for i in range(SKETCH_WORDS))).alias("sketch"))
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -120,8 +120,8 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return found
 
 
-def near_lines(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFrame:
-    """Edges ``a, b`` between similar lines that stand close to each other in their buckets.
+def near_pairs(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of lines that stand close to each other in their buckets.
 
     In a bucket each line meets the ``NEIGHBOURS`` lines before it, ordered by size and
     then by id, so small buckets compare all pairs.  In a crowded one all lines also meet
@@ -141,22 +141,24 @@ def near_lines(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFra
     central = crowd.join(centres, "key").filter(
         (F.col("id") != F.col("b")) & _sizes_fit(F.least("n", "m"), F.greatest("n", "m"))).select(
         F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-    pairs = stage(close.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionByName(
-        central).distinct(), "line-pairs")
-    return _similar(pairs, lines)
+    return close.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionByName(central).distinct()
 
 
-def open_pairs(lines: DataFrame, crowd: DataFrame, roots: DataFrame) -> DataFrame:
+def likely_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` that sizes and sketches do not rule out, so that only these need their texts."""
+    x, y = sets.alias("x"), sets.alias("y")
+    return pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id")).filter(
+        _may_be_similar("x", "y")).select("a", "b")
+
+
+def open_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``a, b`` in crowded buckets that may be similar and are in different components.
 
     Lines of a bucket's largest component need no comparison with each other, so the
     others meet all lines of the bucket.  Sizes and sketches rule out most pairs in the join.
     """
-    sets = lines.join(crowd.select("id").distinct(), "id").select("id", bind(
-        F.array_distinct(shingle_hashes(F.col("line"))), lambda s: F.struct(
-            F.size(s).alias("size"), set_sketch(s).alias("sketch"))).alias("set"))
     placed = sets.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", F.coalesce("root", "id").alias("root"), "set.size", "set.sketch")
+        "id", F.coalesce("root", "id").alias("root"), "size", "sketch")
     members = stage(crowd.select("key", "id").join(placed, "id"), "line-members")
     largest = members.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max(F.struct("n", "root")).alias("top")).select("key", F.col("top.root").alias("main"))
@@ -178,11 +180,14 @@ def line_components(lines: DataFrame) -> DataFrame:
     """
     shared = stage(_keyed(lines).groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "line-buckets")
     crowd = stage(_keyed(lines).join(shared.filter(F.col("size") > NEIGHBOURS + 1), "key"), "line-crowds")
-    near = near_lines(lines, crowd, shared)
+    pairs = stage(near_pairs(lines, crowd, shared), "line-pairs")
+    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowd.select("id")).distinct()
+    sets = stage(shingle_sets(lines.select("id", "line").join(met, "id")), "line-sets")
+    near = _similar(stage(likely_pairs(pairs, sets), "likely-pairs"), lines)
     roots = stage(connected_components(near), "near-components")
-    links = _similar(open_pairs(lines, crowd, roots), lines)
+    links = _similar(open_pairs(crowd, roots, sets), lines)
     found = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
-    drop_staged(shared, crowd, near, roots, links)
+    drop_staged(shared, crowd, pairs, sets, near, roots, links)
     return found
 
 

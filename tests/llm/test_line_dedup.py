@@ -91,3 +91,17 @@ def test_missing_and_repeated_ids_and_empty_table(spark):
     got = line_dedup.drop_repeated_lines(df).collect()
     assert {r.text for r in got} == {line, None} and len(got) in (2, 3)
     assert line_dedup.drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_texts_are_fetched_only_for_pairs_that_may_be_similar(spark):
+    rng = random.Random(8)
+    # Made-up lines: each base line with a slightly and a half changed version.
+    lines = []
+    for _ in range(40):
+        base = "".join(rng.choices("abcdefgh ", k=rng.randrange(60, 900)))
+        cut = len(base) // 2
+        lines += [base, base[:-3] + "xyz", base[:cut] + "".join(rng.choices("ijklmnop ", k=cut))]
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    pairs = spark.createDataFrame([(b, a) for a in range(0, 120, 3) for b in (a + 1, a + 2)], "a long, b long")
+    kept = {(r.a, r.b) for r in line_dedup.likely_pairs(pairs, line_dedup.shingle_sets(table)).collect()}
+    assert kept == {(a + 1, a) for a in range(0, 120, 3)}
