@@ -1,7 +1,8 @@
 """Fuzzy line deduplication by MinHash over character shingles, in SQL functions only.
 
-Every distinct line is hashed into a few groups of shingles; the smallest hashes of each
-group form a bucket key, so lines that share most shingles almost surely share a bucket.
+The shingles of every distinct line are dealt into a few groups by their hashes; the smallest
+hashes of two groups form a bucket key, so lines that share most shingles almost surely share
+a bucket.
 The exact Jaccard similarity decides, union-find joins similar lines, and of each
 component only the first line in the corpus stays.
 """
@@ -18,15 +19,15 @@ SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 #: Shorter lines (blank ones, braces, headings) are structure and stay, unless asked otherwise.
 MIN_CHARS = 16
-#: Bits that number the groups of shingles, so eight groups per line.
-GROUP_BITS = 3
+#: Bucket keys per line, each made of two groups of shingles.
+KEYS = 8
 #: Buckets that two lines must share if both have a key for every group; else one is enough.  Lines at the least similarity share each of the
 #: eight with a probability of 0.64, so at least two with 0.996; more alike ones more surely.
 MEETINGS = 2
-#: Hashes looked at per line: the smallest ones, about six for each group.
-SAMPLE = 48
-#: With fewer different ones among them, all hashes of the line are looked at.
-ENOUGH = 36
+#: Hashes looked at per line: about so many, the smallest ones, six for each group.
+SAMPLE = 96
+#: With fewer groups that have one among them, all hashes of the line are looked at.
+ENOUGH = 14
 #: Lines before it in its bucket that a line is compared with first, in order of size.
 NEIGHBOURS = 8
 #: Central lines of a larger bucket that all its lines are compared with first.
@@ -42,44 +43,57 @@ def shingle_hashes(line: Column) -> Column:
         F.sequence(F.lit(1), F.greatest(F.length(b) - size + 1, F.lit(1)), F.lit(2)), lambda i: F.xxhash64(F.substring(b, i, size))))
 
 
-def bucket_keys(line: Column) -> Column:
-    """``keys, n``: a key per non-empty group of shingles, a hash of its two smallest hashes, and the line's size.
+def shingles(lines: DataFrame) -> DataFrame:
+    """``id, n, at, h``: the hash of every shingle of ``lines(id, line)``, as ``shingle_hashes`` has it, its place, and how many the line has."""
+    raw = lines.select("id", F.encode("line", "UTF-16BE").alias("raw")).select(
+        "id", "raw", F.greatest(F.length("raw") / 2 - SHINGLE_CHARS + 1, F.lit(1)).cast("int").alias("n"))
+    return raw.select("id", "n", "raw", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("at")).select(
+        "id", "n", "at", F.xxhash64(F.substring("raw", 2 * F.col("at") + 1, F.lit(2 * SHINGLE_CHARS))).alias("h"))
 
-    The size is the number of shingles, without repeats where a line has many.
-    """
-    value_bits = 64 - 2 * GROUP_BITS
 
-    def group(x: Column) -> Column:
-        return F.shiftright(x, value_bits)
+def different_shingles(lines: DataFrame) -> DataFrame:
+    """``id, n, h``: as ``shingles`` has them, without the repeats inside a line."""
+    hashes = lines.select("id", F.array_distinct(shingle_hashes(F.col("line"))).alias("hashes"))
+    return hashes.select("id", F.size("hashes").alias("n"), F.explode("hashes").alias("h"))
 
-    def keys(hashes: Column) -> Column:
-        # The low bits choose the group, the high bits give the order inside it.
-        placed = F.transform(hashes, lambda h: F.shiftleft(h.bitwiseAND(F.lit((1 << GROUP_BITS) - 1).cast("long")), value_bits)
-                             + F.shiftrightunsigned(h, 2 * GROUP_BITS))
-        return bind(F.array_sort(F.array_distinct(placed)), lambda s: F.filter(F.transform(s, lambda x, i: F.when(
-            F.coalesce(group(F.get(s, i - 1)) != group(x), F.lit(True)),
-            F.xxhash64(x, F.when(group(F.get(s, i + 1)) == group(x), F.get(s, i + 1))))), lambda k: k.isNotNull()))
 
-    def smallest(hashes: Column) -> Column:
-        limit = (F.lit(float(SAMPLE) * 2 ** value_bits) / F.greatest(F.size(hashes), F.lit(SAMPLE))).cast("long")
-        return F.array_distinct(bind(limit, lambda top: F.filter(
-            hashes, lambda h: F.shiftrightunsigned(h, 2 * GROUP_BITS) < top)))
+def _keys(hashes: DataFrame) -> DataFrame:
+    """``id, n, keys, groups`` from ``hashes(id, n, h)``: the bucket keys, and the number of groups that have a hash."""
+    groups = 2 * KEYS
+    value, group = F.shiftrightunsigned("h", 4), F.col("h").bitwiseAND(F.lit(groups - 1))
+    least = hashes.groupBy("id", "n").agg(
+        *(F.min(F.when(group == i, value)).alias(f"g{i}") for i in range(groups)))
+    pairs = [(F.col(f"g{i}"), F.col(f"g{i + 1}")) for i in range(0, groups, 2)]
+    keys = [F.when(a.isNotNull() | b.isNotNull(), F.xxhash64(F.lit(i), a, b)) for i, (a, b) in enumerate(pairs)]
+    return least.select("id", "n", F.array(*keys).alias("keys"),
+                        sum((F.col(f"g{i}").isNotNull().cast("int") for i in range(groups)), F.lit(0)).alias("groups"))
 
-    # A line that repeats itself has few different hashes, so all of them count.
-    return bind(shingle_hashes(line), lambda hashes: bind(smallest(hashes), lambda some: bind(
-        F.when(F.size(some) < ENOUGH, F.array_distinct(hashes)), lambda every: F.struct(
-            keys(F.coalesce(every, some)).alias("keys"), F.size(F.coalesce(every, hashes)).alias("n")))))
 
+def _repetitive() -> Column:
+    return (F.col("groups") < ENOUGH) & (F.col("n") > SAMPLE)
 
-def similarity(a: Column, b: Column) -> Column:
-    """Exact Jaccard similarity of the shingle sets of two lines."""
-    return bind(F.array_distinct(shingle_hashes(a)), lambda x: bind(F.array_distinct(shingle_hashes(b)), lambda y: bind(
-        F.size(F.array_intersect(x, y)), lambda both: both / (F.size(x) + F.size(y) - both))))
+
+def bucket_keys(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, n, keys, groups`` of the staged table ``lines(id, line)``, in two staged tables.
+
+    A key is NULL where both its groups are empty.  The second table has the lines that repeat
+    themselves anew: they have few different hashes, so all of them count, each once.
+    """
+    small = F.shiftrightunsigned("h", 4) < (F.least(F.lit(1.0), SAMPLE / F.col("n")) * float(1 << 60)).cast("long")
+    # The first shingle keeps the row of a line that has no small hash.
+    some = shingles(lines).filter(small | (F.col("at") == 0)).select("id", "n", F.when(small, F.col("h")).alias("h"))
+    every = stage(_keys(some), "line-keys")
+    ids = stage(every.filter(_repetitive()).select("id"), "repetitive-lines")
+    repetitive = stage(_keys(different_shingles(lines.join(ids, "id"))), "line-keys")
+    drop_staged(ids)
+    return every, repetitive
 
 
-def _sizes_fit(shorter: Column, longer: Column) -> Column:
-    """Whether lines of these sizes can be similar, with room for repeated shingles."""
-    return shorter >= F.floor(longer * SIMILARITY / 2)
+def similarity(a: Column, b: Column) -> Column:
+    """Exact Jaccard similarity of the shingle sets of two lines."""
+    x, y = F.array_distinct(shingle_hashes(a)), F.array_distinct(shingle_hashes(b))
+    both = F.size(F.array_intersect(x, y))
+    return both / (F.size(x) + F.size(y) - both)
 
 
 def shingle_sets(lines: DataFrame) -> DataFrame:
@@ -90,9 +104,8 @@ def shingle_sets(lines: DataFrame) -> DataFrame:
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63).cast("long")).cast("int"))
     word = F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS))
-    words = [F.coalesce(F.bit_xor(F.when(word == i, bit)), F.lit(0).cast("long")).alias(f"w{i}") for i in range(SKETCH_WORDS)]
-    hashes = lines.select("id", F.explode(F.array_distinct(shingle_hashes(F.col("line")))).alias("h"))
-    return hashes.groupBy("id").agg(F.count("*").alias("size"), *words).select(
+    words = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    return different_shingles(lines).groupBy("id", F.col("n").alias("size")).agg(*words).select(
         "id", "size", F.struct(*(f"w{i}" for i in range(SKETCH_WORDS))).alias("sketch"))
 
 
@@ -105,22 +118,22 @@ def _may_be_similar(a: str, b: str) -> Column:
     return (F.abs(size_a - size_b) <= most) & (apart <= most)
 
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    return lines.select(F.explode("keys").alias("key"), "id", "n", (F.size("keys") == 1 << GROUP_BITS).alias("full"))
+def _keyed(keys: DataFrame) -> DataFrame:
+    return keys.select(F.explode("keys").alias("key"), "id", "n", (F.col("groups") == 2 * KEYS).alias("full")).filter("key is not null")
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs whose lines are similar, of a staged table ``pairs(a, b)`` that goes afterwards."""
+    """``a, b, alike`` for a staged table ``pairs(a, b)`` that goes afterwards: whether the lines are similar."""
     wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     texts = stage(lines.select("id", "line").join(wanted.withColumnRenamed("a", "id"), "id"), "line-texts")
     left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
-    found = stage(pairs.join(left, "a").join(right, "b").filter(
-        similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b"), "similar-lines")
+    found = stage(pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).alias("alike")), "similar-lines")
     drop_staged(texts, pairs)
     return found
 
 
-def near_pairs(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFrame:
+def near_pairs(shared: DataFrame, crowd: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of lines that stand close to each other in their buckets.
 
     In a bucket each line meets the ``NEIGHBOURS`` lines before it, ordered by size and
@@ -129,17 +142,15 @@ def near_pairs(lines: DataFrame, crowd: DataFrame, shared: DataFrame) -> DataFra
     line are closer to it than to each other, so most join through it at a linear cost.
     """
     order = Window.partitionBy("key").orderBy("n", "id").rowsBetween(-NEIGHBOURS, -1)
-    met = _keyed(lines).join(shared, "key").withColumn("before", F.collect_list(F.struct("id", "n", "full")).over(order))
-    close = met.select("id", "n", "full", F.explode("before").alias("other")).filter(
-        _sizes_fit(F.col("other.n"), F.col("n"))).groupBy(
+    met = shared.withColumn("before", F.collect_list(F.struct("id", "n", "full")).over(order))
+    close = met.select("id", "n", "full", F.explode("before").alias("other")).groupBy(
         F.col("id").alias("a"), F.col("other.id").alias("b"), (F.col("full") & F.col("other.full")).alias("full")).agg(
         F.count("*").alias("met")).filter((F.col("met") >= MEETINGS) | ~F.col("full")).select("a", "b")
 
     company = crowd.groupBy("id").agg(F.sum("size").alias("company"))
     centres = crowd.join(company, "id").groupBy("key", F.pmod("id", F.lit(CENTRES)).alias("part")).agg(
-        F.max(F.struct("company", "id", "n")).alias("top")).select("key", F.col("top.id").alias("b"), F.col("top.n").alias("m"))
-    central = crowd.join(centres, "key").filter(
-        (F.col("id") != F.col("b")) & _sizes_fit(F.least("n", "m"), F.greatest("n", "m"))).select(
+        F.max(F.struct("company", "id")).alias("top")).select("key", F.col("top.id").alias("b"))
+    central = crowd.join(centres, "key").filter(F.col("id") != F.col("b")).select(
         F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
     return close.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionByName(central).distinct()
 
@@ -173,21 +184,28 @@ def open_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame
 
 
 def line_components(lines: DataFrame) -> DataFrame:
-    """``node, root`` for the distinct ``lines(id, line, keys, n)`` that have similar ones.
+    """``node, root`` for the distinct ``lines(id, line)`` that have similar ones; the staged table of lines goes.
 
     Near lines of each bucket are joined first.  In crowded buckets, every pair that is
     still in different components is then judged too, so no similar pair there stays apart.
     """
-    shared = stage(_keyed(lines).groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "line-buckets")
-    crowd = stage(_keyed(lines).join(shared.filter(F.col("size") > NEIGHBOURS + 1), "key"), "line-crowds")
-    pairs = stage(near_pairs(lines, crowd, shared), "line-pairs")
+    first, repetitive = bucket_keys(lines)
+    keyed = _keyed(first.filter(~_repetitive()).unionByName(repetitive))
+    several = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = stage(keyed.join(several, "key"), "line-buckets")
+    drop_staged(first, repetitive)
+    crowd = shared.filter(F.col("size") > NEIGHBOURS + 1)
+    pairs = stage(near_pairs(shared, crowd), "line-pairs")
     met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowd.select("id")).distinct()
-    sets = stage(shingle_sets(lines.select("id", "line").join(met, "id")), "line-sets")
-    near = _similar(stage(likely_pairs(pairs, sets), "likely-pairs"), lines)
-    roots = stage(connected_components(near), "near-components")
-    links = _similar(open_pairs(crowd, roots, sets), lines)
-    found = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
-    drop_staged(shared, crowd, pairs, sets, near, roots, links)
+    texts = stage(lines.join(met, "id"), "line-texts")
+    drop_staged(lines)
+    sets = stage(shingle_sets(texts), "line-sets")
+    near = _similar(stage(likely_pairs(pairs, sets), "likely-pairs"), texts)
+    roots = stage(connected_components(near.filter("alike")), "near-components")
+    links = _similar(open_pairs(crowd, roots, sets), texts)
+    found = stage(connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
+        links.filter("alike").select("a", "b"))), "line-components")
+    drop_staged(shared, pairs, texts, sets, near, roots, links)
     return found
 
 
@@ -202,14 +220,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """
     rows = docs.select("doc_id", *row_key(), F.posexplode(F.split("text", "\n")).alias("at", "line")).filter(
         F.length("line") >= min_chars)
-    lines = stage(rows.groupBy("line").agg(F.count("*").alias("n")).select(
-        F.xxhash64("line").alias("id"), "line", bucket_keys(F.col("line")).alias("found")).select(
-        "id", "line", "found.*"), "distinct-lines")
-    roots = stage(line_components(lines).withColumnRenamed("node", "id"), "line-components")
-    drop_staged(lines)
+    lines = stage(rows.select("line").distinct().select(F.xxhash64("line").alias("id"), "line"), "distinct-lines")
+    roots = line_components(lines)
 
     placed = stage(rows.select("doc_id", "row_a", "row_b", "at", F.xxhash64("line").alias("id")).join(
-        roots, "id", "left").select("doc_id", "row_a", "row_b", "at", F.coalesce("root", "id").alias("root")), "line-places")
+        roots.withColumnRenamed("node", "id"), "id", "left").select("doc_id", "row_a", "row_b", "at", F.coalesce("root", "id").alias("root")), "line-places")
     drop_staged(roots)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_a", "row_b", "at")
     first = placed.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")

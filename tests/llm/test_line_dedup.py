@@ -105,3 +105,15 @@ def test_texts_are_fetched_only_for_pairs_that_may_be_similar(spark):
     pairs = spark.createDataFrame([(b, a) for a in range(0, 120, 3) for b in (a + 1, a + 2)], "a long, b long")
     kept = {(r.a, r.b) for r in line_dedup.likely_pairs(pairs, line_dedup.shingle_sets(table)).collect()}
     assert kept == {(a + 1, a) for a in range(0, 120, 3)}
+
+
+def test_shingle_rows_have_the_hashes_of_each_line(spark):
+    lines = ["", "short", "exactly8", "nine char", "-" * 40, "é🙂" * 12, "a line with other words in it"]
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    want = {r.id: r.h for r in table.select("id", line_dedup.shingle_hashes(table.line).alias("h")).collect()}
+    for rows, once in ((line_dedup.shingles(table), False), (line_dedup.different_shingles(table), True)):
+        got = {i: [] for i in want}
+        for r in rows.collect():
+            got[r.id].append(r.h)
+            assert r.n == (len(set(want[r.id])) if once else len(want[r.id]))
+        assert {i: sorted(h) for i, h in got.items()} == {i: sorted(set(h) if once else h) for i, h in want.items()}
