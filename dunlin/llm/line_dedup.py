@@ -2,13 +2,16 @@
 
 The shingles of every distinct line are dealt into a few groups by their hashes; the smallest
 hashes of two groups form a bucket key, so lines that share most shingles almost surely share
-a bucket.
+a bucket.  Only ids, keys and a 64-bit signature travel; texts are read again for the few lines
+that may have a similar one.
 The exact Jaccard similarity decides, union-find joins similar lines, and of each
 component only the first line in the corpus stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +24,9 @@ SIMILARITY = 0.8
 MIN_CHARS = 16
 #: Bucket keys per line, each made of two groups of shingles.
 KEYS = 8
-#: Buckets that two lines must share if both have a key for every group; else one is enough.  Lines at the least similarity share each of the
-#: eight with a probability of 0.64, so at least two with 0.996; more alike ones more surely.
-MEETINGS = 2
+#: Of the ``2 * KEYS`` groups, those whose smallest hashes may differ between two lines that are compared.  Lines at the least similarity
+#: differ in more with a probability of 0.0003, and share no bucket with one of 0.0003; more alike ones more rarely.
+DIFFERENT_GROUPS = 9
 #: Hashes looked at per line: about so many, the smallest ones, six for each group.
 SAMPLE = 96
 #: With fewer groups that have one among them, all hashes of the line are looked at.
@@ -57,16 +60,29 @@ def different_shingles(lines: DataFrame) -> DataFrame:
     return hashes.select("id", F.size("hashes").alias("n"), F.explode("hashes").alias("h"))
 
 
-def _keys(hashes: DataFrame) -> DataFrame:
-    """``id, n, keys, groups`` from ``hashes(id, n, h)``: the bucket keys, and the number of groups that have a hash."""
+def _keys(hashes: DataFrame, *more: Column) -> DataFrame:
+    """``id, n, keys, signature, groups`` and ``more`` sums from ``hashes(id, n, h)``.
+
+    These are the bucket keys, four bits of the smallest hash of every group, and the number of groups that have a hash.
+    """
     groups = 2 * KEYS
     value, group = F.shiftrightunsigned("h", 4), F.col("h").bitwiseAND(F.lit(groups - 1))
     least = hashes.groupBy("id", "n").agg(
-        *(F.min(F.when(group == i, value)).alias(f"g{i}") for i in range(groups)))
+        *(F.min(F.when(group == i, value)).alias(f"g{i}") for i in range(groups)), *more)
     pairs = [(F.col(f"g{i}"), F.col(f"g{i + 1}")) for i in range(0, groups, 2)]
     keys = [F.when(a.isNotNull() | b.isNotNull(), F.xxhash64(F.lit(i), a, b)) for i, (a, b) in enumerate(pairs)]
-    return least.select("id", "n", F.array(*keys).alias("keys"),
-                        sum((F.col(f"g{i}").isNotNull().cast("int") for i in range(groups)), F.lit(0)).alias("groups"))
+    bits = [F.shiftleft(F.coalesce(f"g{i}", F.lit(0).cast("long")).bitwiseAND(F.lit(15).cast("long")), 4 * i) for i in range(groups)]
+    return least.select("id", "n", F.array(*keys).alias("keys"), reduce(Column.bitwiseOR, bits).alias("signature"),
+                        sum((F.col(f"g{i}").isNotNull().cast("int") for i in range(groups)), F.lit(0)).alias("groups"),
+                        *least.columns[2 + groups:])
+
+
+def _different_groups(a: Column, b: Column) -> Column:
+    """In how many groups two signatures differ."""
+    bits = a.bitwiseXOR(b)
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
 
 def _repetitive() -> Column:
@@ -74,21 +90,27 @@ def _repetitive() -> Column:
 
 
 def bucket_keys(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``id, n, keys, groups`` of the staged table ``lines(id, line)``, in two staged tables.
+    """``id, n, keys, signature, groups`` of every different line of ``lines(id, line)``, in two staged tables.
 
-    A key is NULL where both its groups are empty.  The second table has the lines that repeat
-    themselves anew: they have few different hashes, so all of them count, each once.
+    A key is NULL where both its groups are empty.  The first table also has the number of
+    ``copies`` of each line.  The second has the lines that repeat themselves anew: they have
+    few different hashes, so all of them count, each once.
     """
     small = F.shiftrightunsigned("h", 4) < (F.least(F.lit(1.0), SAMPLE / F.col("n")) * float(1 << 60)).cast("long")
     # The first shingle keeps the row of a line that has no small hash.
-    some = shingles(lines).filter(small | (F.col("at") == 0)).select("id", "n", F.when(small, F.col("h")).alias("h"))
-    every = stage(_keys(some), "line-keys")
+    some = shingles(lines).filter(small | (F.col("at") == 0)).select("id", "n", "at", F.when(small, F.col("h")).alias("h"))
+    every = stage(_keys(some, F.sum((F.col("at") == 0).cast("long")).alias("copies")), "line-keys")
     ids = stage(every.filter(_repetitive()).select("id"), "repetitive-lines")
-    repetitive = stage(_keys(different_shingles(lines.join(ids, "id"))), "line-keys")
+    repetitive = stage(_keys(different_shingles(_texts(lines, ids))), "line-keys")
     drop_staged(ids)
     return every, repetitive
 
 
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of ``lines(id, line)`` whose id is in ``wanted(id)``, each once."""
+    return lines.join(wanted, "id", "left_semi").distinct()
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Exact Jaccard similarity of the shingle sets of two lines."""
     x, y = F.array_distinct(shingle_hashes(a)), F.array_distinct(shingle_hashes(b))
@@ -105,7 +127,7 @@ def shingle_sets(lines: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63).cast("long")).cast("int"))
     word = F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS))
     words = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(SKETCH_WORDS)]
-    return different_shingles(lines).groupBy("id", F.col("n").alias("size")).agg(*words).select(
+    return different_shingles(lines).groupBy("id").agg(F.count("*").alias("size"), *words).select(
         "id", "size", F.struct(*(f"w{i}" for i in range(SKETCH_WORDS))).alias("sketch"))
 
 
@@ -118,23 +140,21 @@ def _may_be_similar(a: str, b: str) -> Column:
     return (F.abs(size_a - size_b) <= most) & (apart <= most)
 
 
-def _keyed(keys: DataFrame) -> DataFrame:
-    return keys.select(F.explode("keys").alias("key"), "id", "n", (F.col("groups") == 2 * KEYS).alias("full")).filter("key is not null")
+def _buckets(keys: DataFrame) -> DataFrame:
+    """``key, id, n, signature, size`` for the lines of every bucket that has several."""
+    keyed = keys.select(F.explode("keys").alias("key"), "id", "n", "signature").filter("key is not null")
+    return keyed.withColumn("size", F.count("*").over(Window.partitionBy("key"))).filter("size > 1")
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``a, b, alike`` for a staged table ``pairs(a, b)`` that goes afterwards: whether the lines are similar."""
-    wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
-    texts = stage(lines.select("id", "line").join(wanted.withColumnRenamed("a", "id"), "id"), "line-texts")
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b, alike`` for the lines ``pairs(a, b)``, staged: whether they are similar."""
     left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
-    found = stage(pairs.join(left, "a").join(right, "b").select(
+    return stage(pairs.join(left, "a").join(right, "b").select(
         "a", "b", (similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).alias("alike")), "similar-lines")
-    drop_staged(texts, pairs)
-    return found
 
 
 def near_pairs(shared: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of lines that stand close to each other in their buckets.
+    """Pairs ``a, b`` of lines that stand close to each other in their buckets, in how many groups they are ``different``, and whether they met in a ``crowded`` one.
 
     In a bucket each line meets the ``NEIGHBOURS`` lines before it, ordered by size and
     then by id, so small buckets compare all pairs.  In a crowded one all lines also meet
@@ -142,17 +162,19 @@ def near_pairs(shared: DataFrame, crowd: DataFrame) -> DataFrame:
     line are closer to it than to each other, so most join through it at a linear cost.
     """
     order = Window.partitionBy("key").orderBy("n", "id").rowsBetween(-NEIGHBOURS, -1)
-    met = shared.withColumn("before", F.collect_list(F.struct("id", "n", "full")).over(order))
-    close = met.select("id", "n", "full", F.explode("before").alias("other")).groupBy(
-        F.col("id").alias("a"), F.col("other.id").alias("b"), (F.col("full") & F.col("other.full")).alias("full")).agg(
-        F.count("*").alias("met")).filter((F.col("met") >= MEETINGS) | ~F.col("full")).select("a", "b")
+    met = shared.withColumn("before", F.collect_list(F.struct("id", "signature")).over(order))
+    close = met.select("id", "signature", "size", F.explode("before").alias("other")).select(
+        "id", "signature", F.col("other.id").alias("b"), F.col("other.signature").alias("signature_b"), "size")
 
     company = crowd.groupBy("id").agg(F.sum("size").alias("company"))
     centres = crowd.join(company, "id").groupBy("key", F.pmod("id", F.lit(CENTRES)).alias("part")).agg(
-        F.max(F.struct("company", "id")).alias("top")).select("key", F.col("top.id").alias("b"))
-    central = crowd.join(centres, "key").filter(F.col("id") != F.col("b")).select(
-        F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-    return close.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionByName(central).distinct()
+        F.max(F.struct("company", "id", "signature")).alias("top")).select(
+        "key", F.col("top.id").alias("b"), F.col("top.signature").alias("signature_b"))
+    central = crowd.join(centres, "key").filter(F.col("id") != F.col("b")).select(*close.columns)
+    return close.unionByName(central).select(
+        F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"),
+        _different_groups(F.col("signature"), F.col("signature_b")).alias("different"), "size").filter(
+        F.col("different") <= DIFFERENT_GROUPS).groupBy("a", "b", "different").agg((F.max("size") > NEIGHBOURS + 1).alias("crowded"))
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -183,30 +205,41 @@ def open_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame
     return found
 
 
-def line_components(lines: DataFrame) -> DataFrame:
-    """``node, root`` for the distinct ``lines(id, line)`` that have similar ones; the staged table of lines goes.
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` whose lines are in different components."""
+    return pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left").filter(
+        F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
 
-    Near lines of each bucket are joined first.  In crowded buckets, every pair that is
-    still in different components is then judged too, so no similar pair there stays apart.
+def line_components(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, root`` for those of ``lines(id, line)`` that have similar ones, and ``id`` of those that have copies; both staged.
+
+    Each line is first compared with the near one that it differs least from, and with all
+    near ones of crowded buckets.  Of the other near pairs, and of all pairs in crowded
+    buckets, those that are still in different components are judged then, so no similar
+    pair there stays apart.
     """
     first, repetitive = bucket_keys(lines)
-    keyed = _keyed(first.filter(~_repetitive()).unionByName(repetitive))
-    several = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = stage(keyed.join(several, "key"), "line-buckets")
+    copied = stage(first.filter("copies > 1").select("id"), "copied-lines")
+    shared = stage(_buckets(first.filter(~_repetitive()).drop("copies").unionByName(repetitive)), "line-buckets")
     drop_staged(first, repetitive)
     crowd = shared.filter(F.col("size") > NEIGHBOURS + 1)
     pairs = stage(near_pairs(shared, crowd), "line-pairs")
-    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowd.select("id")).distinct()
-    texts = stage(lines.join(met, "id"), "line-texts")
-    drop_staged(lines)
-    sets = stage(shingle_sets(texts), "line-sets")
-    near = _similar(stage(likely_pairs(pairs, sets), "likely-pairs"), texts)
+    ids = stage(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowd.select("id")).distinct(), "near-lines")
+    texts = stage(_texts(lines, ids), "line-texts")
+    sets = stage(shingle_sets(texts.join(crowd, "id", "left_semi")), "line-sets")
+    few = pairs.filter("not crowded")
+    closest = few.groupBy("a").agg(F.min(F.struct("different", "b")).alias("top")).select("a", F.col("top.b").alias("b"))
+    likely = stage(closest.union(likely_pairs(pairs.filter("crowded"), sets)), "likely-pairs")
+    near = _similar(likely, texts)
     roots = stage(connected_components(near.filter("alike")), "near-components")
-    links = _similar(open_pairs(crowd, roots, sets), texts)
-    found = stage(connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
-        links.filter("alike").select("a", "b"))), "line-components")
-    drop_staged(shared, pairs, texts, sets, near, roots, links)
-    return found
+
+    crowded = open_pairs(crowd, roots, sets)
+    others = stage(_apart(few, roots).union(crowded).distinct().join(near, ["a", "b"], "left_anti"), "other-pairs")
+    links = _similar(others, texts)
+    found = stage(connected_components(roots.toDF("a", "b").unionByName(links.filter("alike").select("a", "b"))), "line-components")
+    drop_staged(shared, pairs, ids, texts, sets, likely, near, roots, crowded, others, links)
+    return found, copied
 
 
 @keeps_columns("doc_id", "text")
@@ -218,16 +251,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     document that loses its last line goes; one that had no text stays as it is.  Lines
     are identified by a 64-bit hash of their text.
     """
-    rows = docs.select("doc_id", *row_key(), F.posexplode(F.split("text", "\n")).alias("at", "line")).filter(
-        F.length("line") >= min_chars)
-    lines = stage(rows.select("line").distinct().select(F.xxhash64("line").alias("id"), "line"), "distinct-lines")
-    roots = line_components(lines)
+    rows = docs.select("doc_id", "text", *row_key()).select(
+        "doc_id", "row_a", "row_b", F.posexplode(F.split("text", "\n")).alias("at", "line")).filter(F.length("line") >= min_chars)
+    roots, copied = line_components(rows.select(F.xxhash64("line").alias("id"), "line"))
 
+    # Only lines with a copy or a similar line can go.
+    known = roots.withColumnRenamed("node", "id").join(copied, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
     placed = stage(rows.select("doc_id", "row_a", "row_b", "at", F.xxhash64("line").alias("id")).join(
-        roots.withColumnRenamed("node", "id"), "id", "left").select("doc_id", "row_a", "row_b", "at", F.coalesce("root", "id").alias("root")), "line-places")
-    drop_staged(roots)
+        known, "id").drop("id"), "line-places")
+    drop_staged(roots, copied)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_a", "row_b", "at")
-    first = placed.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = placed.groupBy("root").agg(F.min(place).alias("first"))
     gone = placed.join(first, "root").filter(
         (F.col("row_a") != F.col("first.row_a")) | (F.col("row_b") != F.col("first.row_b"))
         | (F.col("at") != F.col("first.at"))).groupBy("row_a", "row_b").agg(F.collect_set("at").alias("gone"))

@@ -117,3 +117,21 @@ def test_shingle_rows_have_the_hashes_of_each_line(spark):
             got[r.id].append(r.h)
             assert r.n == (len(set(want[r.id])) if once else len(want[r.id]))
         assert {i: sorted(h) for i, h in got.items()} == {i: sorted(set(h) if once else h) for i, h in want.items()}
+
+
+def test_only_lines_with_a_near_one_have_their_text_stored(spark, monkeypatch):
+    rng = random.Random(4)
+    # Made-up lines: unrelated ones, some of them twice, and one slightly changed.
+    lines = ["".join(rng.choices("abcdefgh ", k=200)) for _ in range(60)]
+    rows = list(enumerate(lines + lines[:20] + [lines[30][:-3] + "xyz"]))
+    stored, stage = [], line_dedup.stage
+
+    def watched(df, label):
+        out = stage(df, label)
+        if "line" in out.columns:
+            stored.append({r.line for r in out.select("line").collect()})
+        return out
+    monkeypatch.setattr(line_dedup, "stage", watched)
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == slow(rows)
+    assert stored == [{lines[30], rows[-1][1]}]
