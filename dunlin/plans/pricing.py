scenario_premiums: deal out scenarios before their years are made

Symptom: Pricing 304 scenarios spilled 91 MB to disk from a table of 304 short rows.
Evidence: One task turned all scenarios into 5.9 million policy years and gathered them by cell, which spilled; another 132 MB of gathered years were then shuffled.
Fix: Shuffle the scenarios themselves by id, about eight to a task, so that their cells and years are made, gathered and summed in the same task.
Effect: at 1 GB of input CPU 955 -> 1096 s, shuffle 1.74 -> 0.00 GB, spill 1.38 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 538 -> 143 MB; at 6 GB of input CPU 5391 -> 4799 s, shuffle 10.46 -> 0.00 GB, spill 9.71 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 111 -> 7 s, peak JVM execution memory of a task 505 -> 185 MB; with hot keys, at 1 GB of input CPU 985 -> 970 s, shuffle 1.74 -> 0.00 GB, spill 1.38 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 538 -> 143 MB.

@@ -9,6 +9,7 @@ stage's table as a DataFrame.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -108,17 +109,21 @@ def price_product(spark: SparkSession, mortality: DataFrame, illness: DataFrame,
 ASSUMPTIONS = ["interest_rate", "sum_assured", "mortality_multiplier", "disability_multiple", "care_ratio", "care_end_age"]
 SCENARIO_SPEC = ("scenario_id bigint, sex string, ppp int, age_buy int, bpp int, interest_rate decimal(6,4), "
                  "sum_assured decimal(12,2), prem double")
+SCENARIOS_PER_TASK = 8  # on average, with 19,338 policy years each
 
 
 def price_scenarios(scenarios: DataFrame, mortality: DataFrame, illness: DataFrame, loadings: DataFrame) -> DataFrame:
     """The gross premium of every cell under every row of ``scenarios``, in one plan.
 
-    Each scenario's assumptions take the place of the product's own in the same formulas."""
+    Each scenario's assumptions take the place of the product's own in the same formulas.
+    Scenarios are dealt out before their cells and years are made: every scenario becomes thousands
+    of rows, which then stay in its task, and more scenarios give more tasks, not larger ones."""
     basis = Basis(**{name: F.col(column).cast("double") for name, column in (
         ("pricing_rate", "interest_rate"), ("sa", "sum_assured"), ("disability_multiple", "disability_multiple"),
         ("care_ratio", "care_ratio"))}, mortality_multiplier=F.col("mortality_multiplier"),
         care_end_age=F.col("care_end_age"), by=("scenario_id", *ASSUMPTIONS))
-    grid = act.pricing_grid(scenarios.sparkSession, basis, scenarios)
+    tasks = max(1, math.ceil(scenarios.count() / SCENARIOS_PER_TASK))
+    grid = act.pricing_grid(scenarios.sparkSession, basis, scenarios.repartition(tasks, "scenario_id"))
     life = act.life_table(act.decrement_rates(grid, mortality, illness, basis), basis.cell)
     factors = act.expense_benefit_factors(life, loadings, basis)
     return act.gross_premium(act.premium_components(factors, basis.pricing_rate, cell=basis.cell), basis)

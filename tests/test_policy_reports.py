@@ -1,6 +1,8 @@
 import calendar
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,28 @@ def test_scenario_premium_by_a_plain_loop(spark, sf_small):
     assert got[2, "M", m, age] == pytest.approx(2 * prem, rel=1e-6)
 
 
+def test_scenarios_are_dealt_out_before_they_grow(spark, sf_small):
+    """Only the scenarios themselves move between tasks, and more of them give more tasks."""
+    own = (Decimal("0.0350"), Decimal(10000), Decimal(1), Decimal(1), Decimal("0.1000"), 75)
+    spec = ("scenario_id bigint, interest_rate decimal(6,4), sum_assured decimal(12,2), mortality_multiplier decimal(6,4), "
+            "disability_multiple decimal(6,4), care_ratio decimal(6,4), care_end_age smallint")
+    rates = [read_table(spark, sf_small, t) for t in ("mortality_rates", "illness_rates", "expense_loadings")]
+
+    def priced(rows):
+        return pricing.price_scenarios(spark.createDataFrame(rows, spec), *rates)
+
+    many = priced([(i, *own) for i in range(3 * pricing.SCENARIOS_PER_TASK)])
+    plan = re.sub(r"#\d+L?", "", many._jdf.queryExecution().executedPlan().toString())
+    assert re.findall(r"(?<!Broadcast)Exchange (.*?\))", plan) == ["hashpartitioning(scenario_id, 3)"]
+
+    # An id that comes again with other assumptions is priced apart; a missing rate gives no premium.
+    odd = priced([(1, *own), (1, own[0], Decimal(20000), *own[2:]), (2, None, *own[1:]), (None, *own)])
+    prem = {(r.scenario_id, r.sa): r.prem for r in odd.filter("sex = 'M' and ppp = 20 and age_buy = 40").collect()}
+    assert len(prem) == 4 and odd.count() == 4 * 274 and prem[2, 10000] is None
+    assert prem[1, 20000] == pytest.approx(2 * prem[1, 10000]) and prem[None, 10000] == prem[1, 10000]
+    assert priced([]).count() == 0
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Shanghai", "America/New_York"])
 def test_policy_events_on_the_stream_clock(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
