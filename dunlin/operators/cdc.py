@@ -43,11 +43,11 @@ def _marked_objects(df: DataFrame, value_col: str = "value") -> DataFrame:
 def parse_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Row-image envelopes that are JSON objects, with ``op, db, table_name, before,
     after, ts_ms`` lifted out (``_json`` keeps the marked message)."""
-    df = _marked_objects(df, value_col)
-    m = F.from_json(F.col("_json"), ENVELOPE_SCHEMA)
+    df = _marked_objects(df, value_col).withColumn("_m", F.from_json("_json", ENVELOPE_SCHEMA))
+    m = F.col("_m")
     return parsed_once(df, m["op"].alias("op"), m["source"]["db"].alias("db"), m["source"]["table"].alias("table_name"),
                        fraction_texts(m["before"]).alias("before"), fraction_texts(m["after"]).alias("after"),
-                       m["ts_ms"].alias("ts_ms"))
+                       m["ts_ms"].alias("ts_ms")).drop("_m")
 
 
 def capture_changes(changes: DataFrame, database: str | None = "shop_db", tables: list[str] | None = None,

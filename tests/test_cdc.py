@@ -72,3 +72,17 @@ def test_audit_rows_sorted_json_and_upsert(spark):
     r = serving[0]
     assert r.id == "7_5" and r.op == "CREATE" and r.log_before is None
     assert r.log_after == '{"a":"x","id":7,"z":1}'
+
+
+def test_envelopes_are_parsed_once(spark):
+    """One pass over the text gives all fields; one of another type leaves the others alone.  The messages are made up."""
+    source = '"source":{"db":"d","table":"t"}'
+    texts = [f'{{"op":"u","before":{{"id":1,"p":1.10}},"after":{{"id":2,"o":{{"x":[1.50]}}}},{source},"ts_ms":7}}',
+             f'{{"op":"c","before":"none","after":[1],{source},"ts_ms":"soon"}}',
+             f'{{"ts_ms":1.5,"op":5,"after":{{"id":1,"id":2}},{source},"after":{{}}}}',
+             '{"op":"c","source":"t","before":null,"after":{"id":null}}', "{}", "[]", "", None]
+    got = cdc.parse_envelopes(spark.createDataFrame(list(enumerate(texts)), "seq int, value string"))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert {r.seq: tuple(r)[3:] for r in got.collect()} == {
+        0: ("u", "d", "t", {"id": "1", "p": "1.10"}, {"id": "2", "o": '{"x":[1.50]}'}, 7), 1: ("c", "d", "t", None, None, None),
+        2: ("5", "d", "t", None, {}, None), 3: ("c", None, None, None, {"id": None}, None), 4: (None,) * 6}
