brand_rating_summary: read the change messages once for all three tables

Symptom: The brand ratings used 1777 JVM CPU seconds per input GB even with one parse per message and pass.
Evidence: Comments, products and brands each went through all 168,496 messages again, in three stages of the same cost.
Fix: Store the parsed changes of the three tables once and read each table from there, as other jobs with several outputs do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 257 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 170 -> 102 MB; at 6 GB of input CPU 2846 -> 800 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.56 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 600 -> 292 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -62,8 +62,11 @@ def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ratings per brand."""
-    return histories.brand_ratings(_captured(spark, data_dir))
+    """Customer ratings per brand.
+
+    The changes of the three tables are stored once they are parsed, since each table is read from them."""
+    changes = _captured(spark, data_dir, tables=["comment_info", "sku_info", "base_trademark"])
+    return histories.brand_ratings(stage_table(changes.select(*cdc.CAPTURE_COLUMNS), run_dir(spark, "brand_ratings")))
 
 
 # Reference SQL (DuckDB) of the change jobs, used by the tests.

@@ -133,6 +133,27 @@ def test_brand_ratings(spark, folder):
     assert _sorted(cdc_jobs.brand_ratings_job(spark, folder).collect()) == _sorted(want) and want
 
 
+def test_brand_ratings_read_each_message_once(spark, scratch):
+    """The messages are made up: keys that come twice, missing and NULL ids, a deleted product, text that is no JSON."""
+    def change(table, op, ts, image):
+        before, after = (image, "null") if op == "d" else ("null", image)
+        return f'{{"op":"{op}","ts_ms":{ts},"before":{before},"after":{after},"source":{{"db":"shop_db","table":"{table}"}}}}'
+
+    texts = [change("base_trademark", "c", 1, '{"id":7,"id":8,"tm_name":"A"}'), change("base_trademark", "c", 1, '{"id":9,"tm_name":null}'),
+             *[change("sku_info", "c", 2, f'{{"id":{i},"tm_id":{7 if i < 3 else 9}}}') for i in range(1, 5)],
+             change("sku_info", "d", 3, '{"id":2}'), change("sku_info", "c", 3, '{"tm_id":7}'),
+             *[change("comment_info", "r", 4, f'{{"id":{i},"sku_id":{i % 6},"appraise":"{1200 + i % 5}"}}') for i in range(12)],
+             change("comment_info", "u", 5, '{"id":1,"sku_id":null,"appraise":1201}'), change("comment_info", "u", 5, '{"id":null}'),
+             change("comment_info", "d", 6, "null"), change("comment_info", "u", 6, "{}"), "", "{", None]
+    feed = spark.createDataFrame(list(enumerate(texts)), "seq bigint, value string")
+    feed.write.parquet(f"{scratch}/db_changes.parquet")
+    got = cdc_jobs.brand_ratings_job(spark, scratch)
+    assert "from_json" not in got._jdf.queryExecution().optimizedPlan().toString()
+    rows = _sorted(got.collect())
+    assert rows == _sorted(histories.brand_ratings(cdc.capture_changes(feed)).collect())
+    assert {r[0]: r[1:3] for r in rows} == {"7": ("A", 1), "9": (None, 4), None: (None, 7)}
+
+
 def _logs(spark, folder):
     return _objects(spark, f"{folder}/app_log.parquet")
 
