@@ -38,17 +38,21 @@ def file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     line's number is its offset inside the split plus the line counts of the file's
     earlier splits.  Those counts come from a small aggregate over the splits (one row
     per split), never from gathering a file's lines in one place.
+
+    The files are read once: lines and counts come from the same shuffle, which Spark reuses
+    as long as both need all of its columns (hence the count of ``value``).  A second reading
+    could be split otherwise if the cluster has grown meanwhile, and would get wrong numbers.
     """
     df = (spark.read.option("lineSep", "\n").text(paths)
-          .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"),
-                  F.col("_metadata.file_block_start").alias("block"),
-                  F.monotonically_increasing_id().alias("_row"), "value"))
-    splits = df.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+          .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                  F.monotonically_increasing_id().alias("_row"), "value")
+          .repartition("path", "block"))
+    splits = df.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count("value").alias("_n"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     out = df.join(splits, ["path", "block"])
-    return out.select("path", "file", (F.col("_row") - F.col("_first") + F.col("_before") + 1)
-                      .alias("line_no"), "value")
+    return out.select("path", F.substring_index("path", "/", -1).alias("file"),
+                      (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.timex import event_time
 from dunlin.operators import quality as q
-from dunlin.sources.files import load_delimited
+from dunlin.sources.files import file_lines, load_delimited
 from dunlin.sources.tables import overwrite_month, read_month_table
 
 
@@ -27,6 +27,27 @@ def test_csv_with_header_infers_types_and_keeps_spaces(spark, scratch):
     assert [r.flag for r in df.orderBy("id").collect()] == [" Yes", "No"]
 
 
+def test_lines_are_numbered_in_one_reading(spark, scratch):
+    """Files of many splits; blank and repeated lines, no line break at the end, an empty file, a name with a space."""
+    texts = {"a b.jsonl": [f"{i % 50}" * (i % 9) for i in range(9000)], "c.jsonl": ["", "", "x"] * 4000 + [""], "d.jsonl": [], "e.jsonl": ["one"]}
+    for name, lines in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n" * (name == "c.jsonl"))
+    sizes = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        df = file_lines(spark, [os.path.join(scratch, name) for name in texts])
+        got = sorted((r.file, r.line_no, r.value) for r in df.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == [(name.replace(" ", "%20"), i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan text") == 1 and "ReusedExchange" in final
+
+
 def test_month_partition_replace(spark, scratch):
     path = os.path.join(scratch, "t")
     df = spark.createDataFrame([("a", "2024-01"), ("b", "2024-02")], "v string, month string")
